@@ -46,11 +46,11 @@ class Featurizer:
 
     def transform(self, df: DataFrame, key: str, out: str) -> DataFrame:
         """Add the vector ``out``. It never depends on other rows, seen in fitting or not."""
-        parts = self.text.transform(df, key, self.tokens, "_text")
+        parts = self.text.transform(df, key, self.tokens, "_text") if self.text.width else df
         for column, index in self.categories.items():
             parts = index.transform(parts, column, f"_{column}_index")
-        columns = ["_text", *(f"_{column}_index" for column in self.categories), *self.numeric]
-        return assemble_features(parts, columns, out).select(*df.columns, out)
+        added = parts.columns[len(df.columns) :]
+        return assemble_features(parts, [*added, *self.numeric], out).select(*df.columns, out)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.text.save(spark, f"{folder}/text")

@@ -135,6 +135,8 @@ def approx_frequent_terms(
             F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
             F.count("term").alias("words"),
         )
+        # With a constant key, an empty table gives no group; combining no sketches would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("words").alias("total_words"),

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +89,8 @@ class Vocabulary:
         self, df: DataFrame, tokens: str, out: str, min_count: int = 1
     ) -> DataFrame:
         """Add each row's sparse vector of term counts, leaving out those below ``min_count``."""
-        if not self.width:
-            return df.withColumn(out, array_to_vector(F.array().cast("array<double>")))
-        terms = self.terms["term"].to_pylist()
+        # Spark has no vectors of width 0, so an empty vocabulary counts a term that cannot occur.
+        terms = self.terms["term"].to_pylist() or [" "]
         return CountVectorizerModel.from_vocabulary(terms, tokens, out, min_count).transform(df)
 
     def transform(self, df: DataFrame, key: str, tokens: str, out: str) -> DataFrame:

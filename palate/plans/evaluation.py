@@ -119,7 +119,7 @@ def roc_micro(spark: SparkSession, source: str) -> DataFrame:
 
 def roc_macro(spark: SparkSession, source: str) -> DataFrame:
     """Give the average of the classes' ROC curves, and its area, per model and split."""
-    return roc.roc_macro(roc_per_class(spark, source), MODEL_AND_SPLIT)
+    return roc.roc_macro(checkpoint(roc_per_class(spark, source)), MODEL_AND_SPLIT)
 
 
 def approx_auc_per_class(spark: SparkSession, source: str) -> DataFrame:

@@ -32,10 +32,9 @@ from palate.sources.workspace import Workspace, checkpoint
 
 @dataclass(frozen=True)
 class Experiment:
-    """Stored rows with ``key``, ``label``, ``features``, ``split_name`` and ``fold``."""
+    """Stored rows with the column ``label``, ``features``, ``split_name`` and ``fold``."""
 
     rows: DataFrame
-    key: str
     label: str
     labels: Sequence[str]
 
@@ -85,7 +84,7 @@ class ReviewExperiment(Experiment):
             rows = axes.transform(rows, "features", "features")
         rows = split_rows(rows.select("review_id", "variety", "features"), "review_id", settings)
         labels = labels_by_size(corpus, "variety")
-        return cls(checkpoint(rows), "review_id", "variety", labels, featurizer, axes)
+        return cls(checkpoint(rows), "variety", labels, featurizer, axes)
 
     def model(self, source: str, classifier: Classifier) -> ReviewModel:
         """Complete a classifier of this experiment so that it can score raw reviews."""
