@@ -11,6 +11,7 @@ word from right to left, starting just before the suffix.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from os.path import commonprefix
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 _FINISHED = "\x01"
 _CHANGED_IN_STEP = "\x02"
 
+# A stand-in word at both ends of a document, so that every real word has a space on both sides.
+_EDGE = "\x03"
+
 _VOWEL = "[aeiouy]"
 _NON_VOWEL = "[^aeiouy ]"
 _SYLLABLE_END = "[^aeiouywxY ]"
-_NOTHING_BEFORE = "(?![^ ])"
+_NOTHING_BEFORE = "(?= )"
 _HAS_VOWEL = f"(?={_NON_VOWEL}*+{_VOWEL})"
 _REGION = f"{_VOWEL}*+{_NON_VOWEL}++{_VOWEL}"
 _IN_R1 = f"(?={_REGION})"
@@ -50,8 +54,15 @@ _IRREGULAR = {
 }
 _INVARIANT = "sky news howe atlas cosmos bias andes"
 _INVARIANT_SINGULARS = "inning outing canning herring earring proceed exceed succeed"
-
-# R1 starts after these beginnings. A capital counts as a non-vowel, which moves R1 there.
+_EXCEPTIONS = (
+    _IRREGULAR
+    | {word: word for word in _INVARIANT.split()}
+    | {word + plural: word for word in _INVARIANT_SINGULARS.split() for plural in ("", "s")}
+)
+
+# Capitals count as non-vowels. They mark a y that starts a word or follows a vowel, and they move
+# the start of R1 to the end of the special beginnings.
+_CONSONANT_Y = r"y(?<=[aeiouy ]y)(?<!\Gy)"
 _SPECIAL_BEGINNINGS = {"gener": "gEner", "commun": "cOmmun", "arsen": "Arsen"}
 
 
@@ -65,22 +76,16 @@ def _rules(suffixes: str, replacement: str, condition: str = "") -> list[_Rule]:
     return [_Rule(suffix, replacement, condition) for suffix in suffixes.split()]
 
 
-def _whole_words(stems: dict[str, str]) -> list[_Rule]:
-    return [_Rule(word, stem + _FINISHED, _NOTHING_BEFORE) for word, stem in stems.items()]
-
-
 _VERB_ENDINGS = "ed edly ing ingly"
 
 # The suffix tables of the published algorithm, in the order in which they apply.
 _STEPS = {
-    "exceptions": _whole_words(_IRREGULAR | {word: word for word in _INVARIANT.split()}),
     "1a": [
         *_rules("sses", "ss"),
         *_rules("ied ies", "ie", f"[^ ]?{_NOTHING_BEFORE}"),
         *_rules("ied ies", "i", "[^ ]{2}"),
         *_rules("s", "", f"[^us ]{_HAS_VOWEL}"),
     ],
-    "exceptions after 1a": _whole_words({word: word for word in _INVARIANT_SINGULARS.split()}),
     "1b": [
         *_rules("eed eedly", "ee", _IN_R1),
         *_rules(_VERB_ENDINGS, "e", f"{_HAS_VOWEL}(?:ta|lb|zi|{_SHORT_WORD})"),
@@ -164,24 +169,28 @@ def _apply_step(mirrored: Column, rules: Sequence[_Rule]) -> Column:
     return mirrored
 
 
-def _stem_spaced(text: Column) -> Column:
-    """Stem a string in which every word has a space on both sides."""
-    text = F.regexp_replace(text, "y(?<=[aeiouy ]y)(?<!\\Gy)", "Y")
-    for beginning, masked in _SPECIAL_BEGINNINGS.items():
-        text = F.replace(text, F.lit(f" {beginning}"), F.lit(f" {masked}"))
+def _settle_exception(word: Column) -> Column:
+    finished = {exception: result + _FINISHED for exception, result in _EXCEPTIONS.items()}
+    stems = F.from_json(F.lit(json.dumps(finished)), "map<string,string>")
+    return F.when(word.isin(*finished), stems[word]).otherwise(word)
+
+
+def stem_each(words: Column) -> Column:
+    """The stems of an array of words of lower-case letters and digits, in the same order."""
+    edge = F.array(F.lit(_EDGE))
+    text = F.array_join(F.concat(edge, F.transform(words, _settle_exception), edge), " ")
+    text = F.regexp_replace(text, _CONSONANT_Y, "Y")
+    for beginning, marked in _SPECIAL_BEGINNINGS.items():
+        text = F.replace(text, F.lit(f" {beginning}"), F.lit(f" {marked}"))
+
     mirrored = F.reverse(text)
     for rules in _STEPS.values():
         mirrored = _apply_step(mirrored, rules)
-    return F.lower(F.reverse(F.replace(mirrored, F.lit(_FINISHED))))
-
 
-def stem(word: Column) -> Column:
-    """The stem of one word of lower-case letters and digits."""
-    return F.trim(_stem_spaced(F.concat(F.lit(" "), word, F.lit(" "))))
+    text = F.lower(F.reverse(F.replace(mirrored, F.lit(_FINISHED))))
+    return F.array_remove(F.split(text, " "), _EDGE)
 
 
-def stem_each(words: Column) -> Column:
-    """The stems of an array of such words, in the same order."""
-    edge = F.array(F.lit(""))
-    spaced = F.array_join(F.concat(edge, words, edge), " ")
-    return F.regexp_extract_all(_stem_spaced(spaced), F.lit(" ([^ ]*+)(?= )"), 1)
+def stem(word: Column) -> Column:
+    """The stem of one such word."""
+    return F.get(stem_each(F.array(word)), 0)

@@ -31,6 +31,17 @@ def first_maximum(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
+def rearranged(values: Column, positions: Iterable[int]) -> Column:
+    """The values at ``positions``, from 0; a position outside the array gives 0."""
+    order = array_literal(positions, "int")
+
+    def pick(array: Column) -> Column:
+        return F.transform(order, lambda position: F.coalesce(F.get(array, position), F.lit(0.0)))
+
+    # Spark would inline ``values`` into the inner function and compute it anew for each position.
+    return F.transform(F.array(values), pick)[0]
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call; ``lit`` needs several per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

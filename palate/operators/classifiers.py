@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.errors import NothingToFitError
-from palate.functions.vectors import array_literal, first_maximum, stored_values
+from palate.functions.vectors import array_literal, first_maximum, rearranged, stored_values
 from palate.operators.classes import class_sizes
 from palate.operators.sizing import collect_bounded
 from palate.operators.vectors import as_vector
@@ -123,13 +123,10 @@ class Classifier:
         kept = df.select(F.struct(*df.columns).alias("_row"), F.col(features).alias("_input"))
         scored = self.stages.transform(as_vector(kept, "_input", "_input"))
         position = {label: index for index, label in enumerate(self.trained_labels)}
-        probability = F.transform(
-            array_literal((position.get(label, -1) for label in self.labels), "int"),
-            lambda index: F.coalesce(F.get("probability", index), F.lit(0.0)),
-        )
+        order = [position.get(label, -1) for label in self.labels]
         return (
             probability_array(scored, "probability")
-            .select("_row.*", probability.alias("probability"))
+            .select("_row.*", rearranged(F.col("probability"), order).alias("probability"))
             .withColumn("prediction", first_maximum(F.col("probability")))
             .withColumn("predicted_label", F.get(array_literal(self.labels, "string"), "prediction"))
             .withColumn("confidence", F.array_max("probability"))
