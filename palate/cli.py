@@ -22,7 +22,7 @@ from palate.plans import (
     text,
     tuning,
 )
-from palate.settings import DEFAULTS, Settings
+from palate.settings import CHOICES, DEFAULTS, Settings
 from palate.streaming import jobs as streams
 
 _JOB_MODULES = (
@@ -69,8 +69,13 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
             command.add_argument("--model-dir", help="a saved model; else one is trained first")
         if "settings" in options:
             for setting, default in dataclasses.asdict(DEFAULTS).items():
-                flag = "--" + setting.replace("_", "-")
-                command.add_argument(flag, type=type(default), default=default, help=f"({default})")
+                command.add_argument(
+                    "--" + setting.replace("_", "-"),
+                    type=type(default),
+                    default=default,
+                    choices=CHOICES.get(setting),
+                    help=f"default: {default}",
+                )
     return parser
 
 

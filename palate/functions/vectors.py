@@ -17,13 +17,12 @@ def stored_values(vector: Column) -> Column:
 def stored_slots(vector: Column) -> Column:
     """The slots of ``stored_values``, ascending."""
     parts = F.unwrap_udt(vector)
-    return F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, slot: slot))
+    return F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
 
 
 def stored_entries(vector: Column) -> Column:
     """An array of ``(slot, value)``, without ever making a sparse vector dense."""
-    pairs = F.arrays_zip(stored_slots(vector), stored_values(vector))
-    return pairs.cast("array<struct<slot:int,value:double>>")
+    return F.arrays_zip(stored_slots(vector).alias("slot"), stored_values(vector).alias("value"))
 
 
 def first_maximum(values: Column) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palate.functions.vectors import array_literal
 from palate.operators.classes import class_sizes
 from palate.operators.ordering import number_rows
 from palate.operators.sizing import BROADCAST_KEYS, KeyLookup
@@ -74,10 +75,7 @@ class CategoryIndex:
         return cls._of(spark.read.parquet(path))
 
 
-def decode_labels(df: DataFrame, index: str, labels: DataFrame, out: str) -> DataFrame:
-    """Add the name of each row's ``index``; a null or unknown index gives null.
-
-    ``labels`` has two columns, a unique index and its name. Spark broadcasts it if it is small.
-    """
-    names = labels.toDF("_index", out)
-    return df.join(names, F.col(index) == F.col("_index"), "left").drop("_index")
+def decode_labels(df: DataFrame, index: str, labels: Mapping[int, str], out: str) -> DataFrame:
+    """Add the name that ``labels`` has for each row's ``index``, or null if it has none."""
+    position = F.array_position(array_literal(labels, "int"), F.col(index)).cast("int") - 1
+    return df.withColumn(out, F.get(array_literal(labels.values(), "string"), position))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +58,18 @@ def frequent_classes(
     )
 
 
+def threshold_sweep(df: DataFrame, label: str, thresholds: Sequence[int]) -> DataFrame:
+    """Per ``threshold``, the larger classes, their rows and their ``share`` of labelled rows."""
+    sizes = class_sizes(df, label).withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    is_kept = F.col("frequency") > F.col("threshold")
+    kept_rows = F.sum(F.when(is_kept, F.col("frequency")).otherwise(0))
+    return sizes.groupBy("threshold").agg(
+        F.count_if(is_kept).alias("class_count"),
+        kept_rows.alias("row_count"),
+        (kept_rows / F.sum("frequency")).alias("share"),
+    )
+
+
 def keep_frequent_classes(
     df: DataFrame, label: str, threshold: int = 3000, share: float | None = None
 ) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -20,18 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.errors import NothingToFitError
-from palate.functions.vectors import array_literal, first_maximum, rearranged, stored_values
+from palate.functions.vectors import array_literal, first_maximum, rearranged
+from palate.operators.categories import decode_labels
 from palate.operators.classes import class_sizes
 from palate.operators.sizing import collect_bounded
 from palate.operators.vectors import as_vector
 from palate.settings import SEED
 from palate.sources.artifacts import read_manifest, write_manifest
+from palate.sources.workspace import checkpoint
 
 # A model holds numbers for every class and travels to every task.
 MAX_CLASSES = 10_000
 
-# A fit makes many passes. With fewer values than this, a task costs more to launch than to run.
-_MIN_VALUES_PER_TASK = 1_000_000
+# A fit makes many passes. With fewer rows than this, a task costs more to launch than to run.
+_MIN_ROWS_PER_TASK = 3000
 
 # A split that gains less than this gains nothing but rounding error.
 _MIN_GAIN = 1e-12
@@ -80,10 +81,15 @@ def naive_bayes(smoothing: float = 1.0) -> Estimator:
     return NaiveBayes(smoothing=smoothing)
 
 
+def _class_rows(df: DataFrame, label: str) -> dict[str, int]:
+    sizes = collect_bounded(class_sizes(df, label), MAX_CLASSES, "classes").sort_by(label)
+    return dict(zip(sizes[label].to_pylist(), sizes["frequency"].to_pylist()))
+
+
 def labels_by_size(df: DataFrame, label: str) -> list[str]:
     """The labels with most rows first, ties in code point order."""
-    sizes = collect_bounded(class_sizes(df, label), MAX_CLASSES, "classes")
-    return sizes.sort_by([("frequency", "descending"), (label, "ascending")])[label].to_pylist()
+    class_rows = _class_rows(df, label)
+    return sorted(class_rows, key=class_rows.get, reverse=True)
 
 
 def label_index(label: str, labels: Sequence[str]) -> Column:
@@ -128,72 +134,69 @@ class Classifier:
             probability_array(scored, "probability")
             .select("_row.*", rearranged(F.col("probability"), order).alias("probability"))
             .withColumn("prediction", first_maximum(F.col("probability")))
-            .withColumn("predicted_label", F.get(array_literal(self.labels, "string"), "prediction"))
+            .transform(decode_labels, "prediction", dict(enumerate(self.labels)), "predicted_label")
             .withColumn("confidence", F.array_max("probability"))
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.stages.save(f"{folder}/stages")
-        write_manifest(spark, {"trained_labels": self.trained_labels, "labels": self.labels}, folder)
+        manifest = {"trained_labels": self.trained_labels, "labels": self.labels}
+        write_manifest(spark, manifest, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         return cls(PipelineModel.load(f"{folder}/stages"), **read_manifest(spark, folder))
 
 
+def _unchanged(df: DataFrame, features: str, out: str) -> Transformer:
+    return SQLTransformer(statement=f"SELECT *, {features} AS {out} FROM __THIS__")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared and cached training rows, on which any number of models can be fitted."""
+    """Prepared and stored training rows, on which any number of models can be fitted."""
 
     rows: DataFrame
     preparation: Transformer
-    trained_labels: Sequence[str]
+    class_rows: Mapping[str, int]
     labels: Sequence[str]
 
-    def fit(self, estimator: Estimator) -> Classifier:
-        stages = PipelineModel([self.preparation, estimator.fit(self.rows)])
-        return Classifier(stages, self.trained_labels, self.labels)
-
-
-@contextmanager
-def training_set(
-    df: DataFrame,
-    features: str,
-    label: str,
-    prepare: Preparation | None = None,
-    labels: Sequence[str] | None = None,
-) -> Iterator[TrainingSet]:
-    """Prepare labelled rows for fitting, and release their cache afterwards.
-
-    Args:
-        df: The training rows only. A ``fold`` column is kept for cross-validation.
-        features: A vector or array column.
-        label: A string column without nulls.
-        prepare: Fits a preparation of the slots, such as ``index_vector`` or ``min_max_scale``.
-        labels: The order in which to report probabilities; by default code point order.
-
-    Raises:
-        NothingToFitError: ``df`` is empty.
-    """
-    folds = [column for column in df.columns if column == "fold"]
-    inputs = df.select(F.col(features).alias("_input"), F.col(label).alias("_label"), *folds)
-    vectors = as_vector(inputs, "_input", "_input").persist()
-    try:
-        values = F.sum(F.size(stored_values(F.col("_input")))).alias("values")
-        classes = collect_bounded(vectors.groupBy("_label").agg(values), MAX_CLASSES, "classes")
-        if not classes.num_rows:
+    @classmethod
+    def of(
+        cls,
+        df: DataFrame,
+        features: str,
+        label: str,
+        prepare: Preparation | None = None,
+        labels: Sequence[str] | None = None,
+    ) -> TrainingSet:
+        """Index the labels, prepare the features and cut the lineage, which every pass would ship.
+
+        Args:
+            df: The training rows only. A ``fold`` column is kept for cross-validation.
+            features: A vector or array column.
+            label: A string column without nulls.
+            prepare: Fits a preparation of the slots, such as ``index_vector`` or ``min_max_scale``.
+            labels: The order in which to report probabilities; by default code point order.
+
+        Raises:
+            NothingToFitError: ``df`` is empty.
+        """
+        class_rows = _class_rows(df, label)
+        if not class_rows:
             raise NothingToFitError("there are no training rows")
-        trained = sorted(classes["_label"].to_pylist())
-        tasks = max(2, math.ceil(sum(classes["values"].to_pylist()) / _MIN_VALUES_PER_TASK))
-
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(class_rows))}}
+        indexed = df.select(
+            F.col(features).alias("_input"),
+            label_index(label, list(class_rows)).cast("double").alias("label", metadata=nominal),
+            *(column for column in df.columns if column == "fold"),
+        )
+        vectors = as_vector(indexed, "_input", "_input")
         preparation = (prepare or _unchanged)(vectors, "_input", "features")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(trained))}}
-        index = label_index("_label", trained).cast("double").alias("label", metadata=nominal)
-        rows = preparation.transform(vectors).select("features", index, *folds).coalesce(tasks)
-        yield TrainingSet(rows, preparation, trained, list(labels or trained))
-    finally:
-        vectors.unpersist()
-
+        rows = checkpoint(preparation.transform(vectors).drop("_input"))
+        tasks = max(2, math.ceil(sum(class_rows.values()) / _MIN_ROWS_PER_TASK))
+        return cls(rows.coalesce(tasks), preparation, class_rows, list(labels or class_rows))
 
-def _unchanged(df: DataFrame, features: str, out: str) -> Transformer:
-    return SQLTransformer(statement=f"SELECT *, {features} AS {out} FROM __THIS__")
+    def fit(self, estimator: Estimator) -> Classifier:
+        stages = PipelineModel([self.preparation, estimator.fit(self.rows)])
+        return Classifier(stages, list(self.class_rows), self.labels)

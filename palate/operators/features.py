@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,14 @@ class Featurizer:
     def width(self) -> int:
         return self.text.width + len(self.categories) + len(self.numeric)
 
+    def narrowed(self, columns: Collection[str]) -> tuple[Featurizer, list[int]]:
+        """The stages for the text and ``columns`` only, and the slots that those have here."""
+        categories = {name: index for name, index in self.categories.items() if name in columns}
+        numeric = [name for name in self.numeric if name in columns]
+        extras = enumerate([*self.categories, *self.numeric], start=self.text.width)
+        slots = [*range(self.text.width), *(slot for slot, name in extras if name in columns)]
+        return Featurizer(self.tokens, self.text, categories, numeric), slots
+
     def transform(self, df: DataFrame, key: str, out: str) -> DataFrame:
         """Add the vector ``out``. It never depends on other rows, seen in fitting or not."""
         parts = self.text.transform(df, key, self.tokens, "_text") if self.text.width else df

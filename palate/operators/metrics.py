@@ -59,8 +59,9 @@ def overfit_check(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``row_count`` of each occurring ``label`` and ``prediction``, and its ``share_of_class``."""
-    cells = labelled(scored).groupBy(*by, "label", "prediction").agg(F.count("*").alias("row_count"))
+    """The ``row_count`` of each occurring ``label`` and ``prediction``, and its share."""
+    pairs = labelled(scored).groupBy(*by, "label", "prediction")
+    cells = pairs.agg(F.count("*").alias("row_count"))
     class_rows = F.sum("row_count").over(Window.partitionBy(*by, "label"))
     return cells.withColumn("share_of_class", F.col("row_count") / class_rows)
 
@@ -93,7 +94,7 @@ def class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def weighted_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count``, ``accuracy`` and the class metrics averaged with true rows as weights."""
-    rows = F.sum("true_rows")
+    weight, rows = F.col("true_rows"), F.sum("true_rows")
     return (
         class_metrics(scored, by)
         .groupBy(*by)
@@ -101,7 +102,7 @@ def weighted_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             rows.alias("row_count"),
             (F.sum("correct_rows") / rows).alias("accuracy"),
             *(
-                (F.sum(F.col(f"class_{name}") * F.col("true_rows")) / rows).alias(f"weighted_{name}")
+                (F.sum(F.col(f"class_{name}") * weight) / rows).alias(f"weighted_{name}")
                 for name in ("precision", "recall", "f1")
             ),
         )

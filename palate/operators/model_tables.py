@@ -14,7 +14,7 @@ from palate.operators.classifiers import Classifier, TrainingSet
 from palate.operators.sparse_rows import as_lists
 
 
-def logistic_objective(classifier: Classifier, training: TrainingSet) -> float:
+def _objective(classifier: Classifier, training: TrainingSet) -> float:
     """The mean log loss on the training rows plus the penalty on standardised coefficients."""
     model = classifier.model
     truth = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
@@ -29,14 +29,18 @@ def logistic_objective(classifier: Classifier, training: TrainingSet) -> float:
     return float(loss + model.getRegParam() * net)
 
 
-def logistic_coefficients(spark: SparkSession, classifier: Classifier) -> DataFrame:
-    """One row per ``label`` with its ``intercept`` and its ``coefficients`` on the raw features."""
-    model, classes = classifier.model, len(classifier.trained_labels)
-    # A lone class is fitted with an infinite intercept, although any intercept does the same.
-    intercepts = np.nan_to_num(model.interceptVector.toArray()[:classes], posinf=0.0)
-    coefficients = as_lists(model.coefficientMatrix.toArray()[:classes])
-    columns = [classifier.trained_labels, intercepts, coefficients]
-    return spark.createDataFrame(pa.table(columns, ["label", "intercept", "coefficients"]))
+def logistic_coefficients(classifier: Classifier, training: TrainingSet) -> DataFrame:
+    """One row per ``label`` with its coefficients on the raw features and the objective reached."""
+    model, classes = classifier.model, len(training.class_rows)
+    columns = {
+        "label": list(training.class_rows),
+        "training_rows": list(training.class_rows.values()),
+        # A lone class is fitted with an infinite intercept, although any intercept does the same.
+        "intercept": np.nan_to_num(model.interceptVector.toArray()[:classes], posinf=0.0),
+        "coefficients": as_lists(model.coefficientMatrix.toArray()[:classes]),
+        "objective": [_objective(classifier, training)] * classes,
+    }
+    return training.rows.sparkSession.createDataFrame(pa.table(columns))
 
 
 def naive_bayes_weights(spark: SparkSession, classifier: Classifier) -> DataFrame:

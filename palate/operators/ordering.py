@@ -14,10 +14,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from palate.operators.sizing import shuffle_partitions
+from palate.settings import SEED
 from palate.sources.workspace import checkpoint
 
 RANGE = "_range"
 _RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 100
 
 
 def number_rows(
@@ -50,18 +53,21 @@ def number_rows(
 
 def range_count(spark: SparkSession) -> int:
     """How many ranges fill the session's shuffle partitions evenly."""
-    return _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _RANGES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def quantile_ranges(df: DataFrame, value: str) -> Bucketizer:
-    """A transformer that adds ``RANGE``, ascending with ``value``, in about equally full ranges.
+def with_quantile_ranges(df: DataFrame, value: str) -> DataFrame:
+    """Add ``RANGE``, which ascends with ``value`` and cuts ``df`` into about equally full ranges.
 
-    The range depends on the value alone, so a task that runs again assigns the same ones.
+    As in Spark's own sort, a sample places the cuts; every row is kept. Unlike there, a range
+    depends on the value alone, so a task that runs again assigns the same ones.
     """
     count = range_count(df.sparkSession)
-    cuts = df.approxQuantile(value, [i / count for i in range(1, count)], 0.5 / count)
+    sample = df.sample(min(1.0, _SAMPLES_PER_RANGE * count / max(df.count(), 1)), SEED)
+    cuts = sample.approxQuantile(value, [i / count for i in range(1, count)], 0.5 / count)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
-    return Bucketizer(splits=splits, inputCol=value, outputCol=RANGE)
+    ranged = Bucketizer(splits=splits, inputCol=value, outputCol=RANGE).transform(df)
+    return ranged.select(*df.columns, F.col(RANGE).cast("int").alias(RANGE, metadata={}))
 
 
 def running_sums(
@@ -98,7 +104,8 @@ def running_sums(
 
     within = Window.partitionBy(*cell).orderBy(direction(order))
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.join(surroundings, cell).select(
+    # The join and the window have the same key, so the rows are shuffled once for both.
+    return df.join(surroundings.hint("shuffle_hash"), cell).select(
         *df.columns,
         *((F.col(f"_base_{c}") + F.sum(c).over(so_far)).alias(f"{c}_so_far") for c in sums),
         *(f"{c}_total" for c in sums),

@@ -99,7 +99,11 @@ class PrincipalAxes:
         cls, df: DataFrame, features: str, k: int = 500, width: int | None = None
     ) -> PrincipalAxes:
         """Find the first ``k`` axes, or all if there are fewer. Slots are not standardised."""
-        matrix = covariance(df, features, width)
+        return cls.of_covariance(covariance(df, features, width), k)
+
+    @classmethod
+    def of_covariance(cls, matrix: np.ndarray, k: int) -> PrincipalAxes:
+        """The same from a covariance matrix, such as a part of that of wider vectors."""
         eigenvalues, eigenvectors = np.linalg.eigh(matrix)
         axes = eigenvectors[:, ::-1][:, :k]
         # A sign is arbitrary; fixing it makes runs comparable.
@@ -137,7 +141,7 @@ class PrincipalAxes:
         return df.withColumn(out, project_dense(column))
 
     def table(self) -> pa.Table:
-        """One row per ``component``, from 1, with the variance that it explains and its ``axis``."""
+        """One row per ``component``, from 1, with the variance it explains and its ``axis``."""
         return pa.table(
             {
                 "component": pa.array(range(1, len(self.eigenvalues) + 1), pa.int32()),

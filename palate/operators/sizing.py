@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.errors import TooLargeError
@@ -25,6 +25,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a scan over all cores by its unique ``key`` if it has fewer splits than there are cores.
 

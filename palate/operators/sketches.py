@@ -29,7 +29,7 @@ def _merge_group() -> Column:
 
 
 def _sketched_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Thresholds as for an exact curve, from quantiles. Counts are in units of 1 / ``_QUANTILES``."""
+    """Thresholds as for an exact curve, from quantiles. A row counts ``_QUANTILES`` times."""
     curve = [*by, "class_index"]
     levels = array_literal(((i + 0.5) / _QUANTILES for i in range(_QUANTILES)), "double")
     sides = []

@@ -7,6 +7,7 @@ with Spark ML's transformers, so the corpus itself is never shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -85,13 +86,17 @@ class Vocabulary:
     def width(self) -> int:
         return self.terms.num_rows
 
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # Spark has no vectors of width 0, so an empty vocabulary counts a term that cannot occur.
+        return CountVectorizerModel.from_vocabulary(self.terms["term"].to_pylist() or [" "], "")
+
     def count_vectorize(
         self, df: DataFrame, tokens: str, out: str, min_count: int = 1
     ) -> DataFrame:
         """Add each row's sparse vector of term counts, leaving out those below ``min_count``."""
-        # Spark has no vectors of width 0, so an empty vocabulary counts a term that cannot occur.
-        terms = self.terms["term"].to_pylist() or [" "]
-        return CountVectorizerModel.from_vocabulary(terms, tokens, out, min_count).transform(df)
+        counter = self._counter.copy().setInputCol(tokens).setOutputCol(out).setMinTF(min_count)
+        return counter.transform(df)
 
     def transform(self, df: DataFrame, key: str, tokens: str, out: str) -> DataFrame:
         """Add each row's sparse TF-IDF vector. Tokens outside the vocabulary are ignored."""
@@ -173,12 +178,13 @@ def top_terms_per_class(df: DataFrame, tokens: str, label: str, n: int = 20) ->
         F.sum("documents").over(Window.partitionBy("term")),
         class_rows.agg(F.sum("class_rows")).scalar(),
     )
-    ranking = Window.partitionBy(label).orderBy(F.desc("mean_weight"), "term")
+    ranking = Window.partitionBy(label).orderBy(F.desc("weight"), "term")
+    mean_weight = F.col("weight") / F.col("class_rows")
     return (
         statistics.where(F.col("term").isNotNull())
         .withColumn("weight", F.col("occurrences") * idf)
-        .join(class_rows, label)
-        .withColumn("mean_weight", F.col("weight") / F.col("class_rows"))
-        .select(label, F.row_number().over(ranking).alias("term_rank"), "term", "mean_weight")
+        .withColumn("term_rank", F.row_number().over(ranking))
         .where(F.col("term_rank") <= n)
+        .join(class_rows, label)
+        .select(label, "term_rank", "term", mean_weight.alias("mean_weight"))
     )

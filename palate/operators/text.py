@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from palate.functions.stemming import stem, stem_each
 from palate.functions.text import clean_words, split_tokens, strip_special
+from palate.operators.sizing import shuffle_partitions
 
 
 def strip_special_chars(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def prepare_text(
 
 
 def word_stems(df: DataFrame, tokens: str) -> DataFrame:
-    """One row per distinct ``word`` with its ``stem``, its ``occurrences`` and the stem's ``forms``.
+    """One row per distinct ``word`` with ``stem``, ``occurrences`` and the stem's ``forms``.
 
     Only distinct words are stemmed. A stem has at most as many forms as there are chains of
     suffixes, so its window is small whatever the size of the corpus.
@@ -74,6 +75,8 @@ def word_stems(df: DataFrame, tokens: str) -> DataFrame:
     counts = df.select(F.explode_outer(tokens).alias("word")).groupBy("word").count()
     return (
         counts.where(F.col("word").isNotNull())
+        # Words are few bytes but much work, so Spark must not merge their partitions by size.
+        .repartition(shuffle_partitions(df.sparkSession))
         .select("word", stem(F.col("word")).alias("stem"), F.col("count").alias("occurrences"))
         .withColumn("forms", F.count("*").over(Window.partitionBy("stem")))
     )

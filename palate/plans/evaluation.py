@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from palate.operators import ensemble, metrics, roc, sketches
 from palate.operators.categories import decode_labels
 from palate.operators.selection import TEST, drop_null_rows, in_split
+from palate.operators.sizing import spread
 from palate.plans import inputs
-from palate.sources.workspace import checkpoint
 
 MODEL_AND_SPLIT = ("model_name", "split_name")
+_POINT_COLUMNS = ("point_index", "threshold", "fpr", "tpr")
 
 
 def _with_variety_names(spark: SparkSession, source: str, scores: DataFrame) -> DataFrame:
@@ -20,6 +21,10 @@ def _with_variety_names(spark: SparkSession, source: str, scores: DataFrame) ->
     return decode_labels(named, "prediction", labels, "predicted_variety")
 
 
+def _spread_scores(spark: SparkSession, source: str) -> DataFrame:
+    return spread(inputs.logged_scores(spark, source), "review_id")
+
+
 def decode_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Turn the logged class indices back into variety names."""
     named = _with_variety_names(spark, source, inputs.logged_scores(spark, source))
@@ -90,6 +95,11 @@ def ensemble_gain(spark: SparkSession, source: str) -> DataFrame:
     return ensemble.ensemble_gain(scores, "review_id", judged=F.col("split_name") == TEST)
 
 
+def confidence_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """Check on the test rows whether each model is right as often as its confidence says."""
+    return ensemble.calibration(in_split(inputs.logged_scores(spark, source), TEST))
+
+
 def compare_models(spark: SparkSession, source: str) -> DataFrame:
     """Compare the logged models and their ensemble on the test rows."""
     everyone = ensemble.with_ensemble(inputs.logged_scores(spark, source), "review_id")
@@ -104,29 +114,32 @@ def one_vs_rest_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def roc_per_class(spark: SparkSession, source: str) -> DataFrame:
     """Give the exact one-versus-rest ROC curve of every class, per model and split."""
-    return roc.roc_per_class(inputs.logged_scores(spark, source), MODEL_AND_SPLIT).drop("auc")
+    points = roc.roc_per_class(_spread_scores(spark, source), MODEL_AND_SPLIT)
+    return points.select(*MODEL_AND_SPLIT, "class_index", *_POINT_COLUMNS)
 
 
 def auc_per_class(spark: SparkSession, source: str) -> DataFrame:
     """Give the exact area under each class's ROC curve, per model and split."""
-    return roc.auc_per_class(inputs.logged_scores(spark, source), MODEL_AND_SPLIT)
+    return roc.auc_per_class(_spread_scores(spark, source), MODEL_AND_SPLIT)
 
 
 def roc_micro(spark: SparkSession, source: str) -> DataFrame:
     """Give the exact ROC curve that pools all classes, and its area, per model and split."""
-    return roc.roc_micro(inputs.logged_scores(spark, source), MODEL_AND_SPLIT)
+    points = roc.roc_micro(_spread_scores(spark, source), MODEL_AND_SPLIT)
+    return roc.with_auc(points, MODEL_AND_SPLIT).select(*MODEL_AND_SPLIT, *_POINT_COLUMNS, "auc")
 
 
 def roc_macro(spark: SparkSession, source: str) -> DataFrame:
     """Give the average of the classes' ROC curves, and its area, per model and split."""
-    return roc.roc_macro(checkpoint(roc_per_class(spark, source)), MODEL_AND_SPLIT)
+    class_curves = roc.roc_per_class(_spread_scores(spark, source), MODEL_AND_SPLIT)
+    return roc.roc_macro(class_curves, MODEL_AND_SPLIT)
 
 
 def approx_auc_per_class(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each class's area in one pass, well enough for a report with two decimals."""
-    return sketches.approx_auc_per_class(inputs.logged_scores(spark, source), MODEL_AND_SPLIT)
+    return sketches.approx_auc_per_class(_spread_scores(spark, source), MODEL_AND_SPLIT)
 
 
 def approx_roc_curves(spark: SparkSession, source: str) -> DataFrame:
     """Reduce each class's ROC curve to 101 points that can be plotted."""
-    return sketches.approx_roc_curves(inputs.logged_scores(spark, source), MODEL_AND_SPLIT)
+    return sketches.approx_roc_curves(_spread_scores(spark, source), MODEL_AND_SPLIT)

@@ -14,8 +14,8 @@ named AS (
 def _pairs(table: str) -> str:
     return f"""
 pairs AS (
-    SELECT review_id, model_name, split_name, class_index, class_index = variety_index AS is_positive,
-           score
+    SELECT review_id, model_name, split_name, class_index,
+           class_index = variety_index AS is_positive, score
     FROM (SELECT *, (generate_subscripts(probability, 1) - 1)::INTEGER AS class_index,
                  unnest(probability) AS score
           FROM {table} WHERE variety_index IS NOT NULL)
@@ -137,12 +137,22 @@ contests AS (
 SELECT model_name, count(*) AS row_count, count(*) FILTER (won) AS wins,
        count(*) FILTER (winner_right AND NOT member_right) AS repaired,
        count(*) FILTER (member_right AND NOT winner_right) AS spoiled,
-       avg(member_right::INTEGER) AS member_accuracy, avg(winner_right::INTEGER) AS ensemble_accuracy,
+       avg(member_right::INTEGER) AS member_accuracy,
+       avg(winner_right::INTEGER) AS ensemble_accuracy,
        (repaired - spoiled) / row_count AS gain
 FROM contests
 GROUP BY model_name
 """
 
+CALIBRATION_BANDS = """
+SELECT model_name, least(floor(10 * list_max(probability)), 9)::INTEGER AS band,
+       count(*) AS row_count, avg(list_max(probability)) AS mean_confidence,
+       avg((prediction = variety_index)::INTEGER) AS accuracy
+FROM model_scores
+WHERE split_name = 'test' AND variety_index IS NOT NULL
+GROUP BY ALL
+"""
+
 MODEL_COMPARISON = f"""
 WITH {WINNERS},
 tested AS (

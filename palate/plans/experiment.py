@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,16 +15,13 @@ from palate.operators.classifiers import (
     TrainingSet,
     label_index,
     labels_by_size,
-    training_set,
 )
-from palate.operators.features import Featurizer
 from palate.operators.metrics import overfit_check, weighted_metrics
-from palate.operators.pca import PrincipalAxes
-from palate.operators.selection import TEST, TRAIN, in_split, train_test_split
+from palate.operators.selection import TEST, TRAIN, in_split
 from palate.operators.vectors import index_vector
 from palate.plans import inputs
-from palate.plans.features import TF_IDF, Recipe, fit_featurizer, rated_corpus
-from palate.plans.review_model import ReviewModel
+from palate.plans.preparation import rated, split_rows, stored_corpus
+from palate.plans.review_model import REDUCED_TF_IDF, FeatureStages, Recipe
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, checkpoint
 
@@ -38,12 +34,10 @@ class Experiment:
     label: str
     labels: Sequence[str]
 
-    def training(
-        self, prepare: Preparation | None = index_vector
-    ) -> AbstractContextManager[TrainingSet]:
+    def training(self, prepare: Preparation | None = index_vector) -> TrainingSet:
         """The training rows, ready to fit on. No test row is among them."""
         rows = in_split(self.rows, TRAIN)
-        return training_set(rows, "features", self.label, prepare, self.labels)
+        return TrainingSet.of(rows, "features", self.label, prepare, self.labels)
 
     def predictions(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
         """Score both splits once per ``model_name``; ``label`` is the true class's index."""
@@ -61,40 +55,44 @@ class Experiment:
 class ReviewExperiment(Experiment):
     """An experiment on the reviews, with the fitted stages that made its features."""
 
-    featurizer: Featurizer
-    axes: PrincipalAxes | None
+    stages: FeatureStages
 
     @classmethod
     def of_source(
-        cls, spark: SparkSession, source: str, settings: Settings, recipe: Recipe = TF_IDF
+        cls, spark: SparkSession, source: str, settings: Settings, recipe: Recipe = REDUCED_TF_IDF
     ) -> ReviewExperiment:
-        """Start from the raw reviews, publishing the corpus on the way."""
-        return cls.of_corpus(rated_corpus(spark, source, settings), settings, recipe)
+        """Start from the raw reviews, or from as late a published stage as the settings allow."""
+        if settings.start_from == "components" and recipe == REDUCED_TF_IDF:
+            workspace = Workspace(spark)
+            stages = FeatureStages.load(spark, workspace.locate("reduction_stages")).informative()
+            features = F.slice("components", 1, stages.axes.rank)
+            rows = workspace.read("reduced_reviews").withColumn("features", features)
+            return cls._of_rows(rows.drop("components"), settings, stages)
+        corpus = rated(stored_corpus(spark, source, settings))
+        seen = rows_for_features(split_rows(corpus, "review_id", settings), settings)
+        stages = FeatureStages.fit(seen, inputs.stop_words(spark, source), recipe, settings)
+        return cls.of_stages(corpus, settings, stages)
 
     @classmethod
-    def of_corpus(cls, corpus: DataFrame, settings: Settings, recipe: Recipe) -> ReviewExperiment:
-        """Split a stored corpus and compute its features once, for all later passes."""
-        featurizer = fit_featurizer(corpus, recipe, settings)
-        rows = featurizer.transform(corpus, "review_id", "features")
-        axes = None
-        if recipe.reduced:
-            axes = PrincipalAxes.fit(rows, "features", settings.components, featurizer.width)
-            # A model that standardises its input would blow up the noise along the other axes.
-            axes = axes.first(axes.rank)
-            rows = axes.transform(rows, "features", "features")
-        rows = split_rows(rows.select("review_id", "variety", "features"), "review_id", settings)
-        labels = labels_by_size(corpus, "variety")
-        return cls(checkpoint(rows), "variety", labels, featurizer, axes)
-
-    def model(self, source: str, classifier: Classifier) -> ReviewModel:
-        """Complete a classifier of this experiment so that it can score raw reviews."""
-        stop_words = inputs.stop_words(self.rows.sparkSession, source)
-        return ReviewModel(stop_words, self.featurizer, self.axes, classifier)
-
-
-def split_rows(rows: DataFrame, key: str, settings: Settings) -> DataFrame:
-    """Add ``split_name`` and ``fold`` as the settings ask."""
-    return train_test_split(rows, key, settings.train_share, settings.folds, settings.seed)
+    def of_stages(
+        cls, corpus: DataFrame, settings: Settings, stages: FeatureStages
+    ) -> ReviewExperiment:
+        """Compute the features of a corpus once, for all later passes."""
+        stages = stages.informative()
+        rows = stages.transform(corpus, "review_id").select("review_id", "variety", "features")
+        return cls._of_rows(checkpoint(rows), settings, stages)
+
+    @classmethod
+    def _of_rows(
+        cls, rows: DataFrame, settings: Settings, stages: FeatureStages
+    ) -> ReviewExperiment:
+        labels = labels_by_size(rows, "variety")
+        return cls(split_rows(rows, "review_id", settings), "variety", labels, stages)
+
+
+def rows_for_features(split: DataFrame, settings: Settings) -> DataFrame:
+    """The rows on which the feature stages may be fitted."""
+    return split if settings.fit_features_on == "all" else in_split(split, TRAIN)
 
 
 def report_metrics(name: str, predictions: DataFrame) -> DataFrame:
@@ -105,14 +103,7 @@ def report_metrics(name: str, predictions: DataFrame) -> DataFrame:
     return Workspace(predictions.sparkSession).report(f"{name}_metrics", metrics)
 
 
-def publish_test_predictions(model_name: str, predictions: DataFrame) -> DataFrame:
+def publish_test_predictions(predictions: DataFrame, model_name: str) -> DataFrame:
     """Publish one model's test rows, with their probabilities, as ``<model>_test_predictions``."""
     rows = in_split(predictions, TEST).where(F.col("model_name") == model_name)
     return Workspace(predictions.sparkSession).publish(f"{model_name}_test_predictions", rows)
-
-
-def publish_model(spark: SparkSession, model_name: str, model: ReviewModel) -> str:
-    """Publish a model as ``<model>_model`` and return its folder."""
-    with Workspace(spark).publishing(f"{model_name}_model") as folder:
-        model.save(spark, folder)
-    return folder

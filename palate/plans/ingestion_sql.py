@@ -31,7 +31,8 @@ FROM split
 MERGED_REVIEWS = f"""
 WITH {LATEST_MESSAGES}
 SELECT review_id, {_TEXT_COLUMNS}, message_id,
-       if(review_id IN (SELECT review_id FROM tasting_reviews), 'updated', 'inserted') AS change_kind
+       if(review_id IN (SELECT review_id FROM tasting_reviews), 'updated', 'inserted')
+           AS change_kind
 FROM latest
 UNION ALL
 SELECT review_id, {_TEXT_COLUMNS}, NULL, 'kept'

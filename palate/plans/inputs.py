@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palate.errors import NothingToFitError
 from palate.operators.classes import keep_frequent_classes
+from palate.operators.classifiers import MAX_CLASSES
 from palate.operators.selection import drop_null_rows, project_columns
 from palate.operators.sizing import collect_bounded, spread
 from palate.operators.text import prepare_text
@@ -73,14 +74,16 @@ def stored_features(spark: SparkSession, source: str) -> DataFrame:
 
 def logged_scores(spark: SparkSession, source: str) -> DataFrame:
     """The logged predictions, with the true class as ``label``."""
-    columns = ("review_id", "model_name", "split_name", "variety_index", "prediction", "probability")
-    scores = read_table(spark, source, "model_scores", *columns)
+    columns = ("model_name", "split_name", "variety_index", "prediction", "probability")
+    scores = read_table(spark, source, "model_scores", "review_id", *columns)
     return project_columns(scores, rename={"variety_index": "label"})
 
 
-def class_labels(spark: SparkSession, source: str) -> DataFrame:
+def class_labels(spark: SparkSession, source: str) -> dict[int, str]:
     """The logged models' dictionary from class index to variety."""
-    return read_table(spark, source, "class_labels", "class_index", "variety")
+    table = read_table(spark, source, "class_labels", "class_index", "variety")
+    labels = collect_bounded(table, MAX_CLASSES, "class labels")
+    return dict(zip(labels["class_index"].to_pylist(), labels["variety"].to_pylist()))
 
 
 def empty_without_rows(schema: str) -> Callable[[Job], Job]:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from palate.operators import model_tables
-from palate.operators.classes import class_sizes
 from palate.operators.classifiers import (
+    Preparation,
+    TrainingSet,
     decision_tree,
     logistic_regression,
     naive_bayes,
     random_forest,
-    training_set,
 )
 from palate.operators.selection import drop_null_rows
 from palate.operators.sizing import spread
@@ -27,8 +26,9 @@ _NODE_COLUMNS = (
 )
 
 
-def _labelled_features(spark: SparkSession, source: str) -> DataFrame:
-    return spread(drop_null_rows(inputs.stored_features(spark, source), ["variety"]), "review_id")
+def _training(spark: SparkSession, source: str, prepare: Preparation | None = None) -> TrainingSet:
+    labelled = drop_null_rows(inputs.stored_features(spark, source), ["variety"])
+    return TrainingSet.of(spread(labelled, "review_id"), "features", "variety", prepare)
 
 
 @inputs.empty_without_rows(
@@ -39,22 +39,14 @@ def fit_logistic_coefficients(
     spark: SparkSession, source: str, penalty: float = 0.1, l1_share: float = 0.1
 ) -> DataFrame:
     """Fit an elastic-net logistic regression to convergence and return its coefficients."""
-    rows = _labelled_features(spark, source)
-    with training_set(rows, "features", "variety") as training:
-        classifier = training.fit(logistic_regression(penalty, l1_share, max_iterations=1000))
-        objective = model_tables.logistic_objective(classifier, training)
-    return (
-        class_sizes(rows, "variety")
-        .toDF("label", "training_rows")
-        .join(model_tables.logistic_coefficients(spark, classifier), "label")
-        .withColumnRenamed("label", "variety")
-        .withColumn("objective", F.lit(objective))
-    )
+    training = _training(spark, source)
+    classifier = training.fit(logistic_regression(penalty, l1_share, max_iterations=1000))
+    coefficients = model_tables.logistic_coefficients(classifier, training)
+    return coefficients.withColumnRenamed("label", "variety")
 
 
 def _nodes(spark: SparkSession, source: str, name: str, estimator: Estimator) -> DataFrame:
-    with training_set(_labelled_features(spark, source), "features", "variety") as training:
-        classifier = training.fit(estimator)
+    classifier = _training(spark, source).fit(estimator)
     with Workspace(spark).publishing(name) as folder:
         nodes = model_tables.tree_nodes(spark, classifier, folder)
     return nodes.withColumnRenamed("predicted_label", "predicted_variety")
@@ -75,7 +67,5 @@ def fit_forest_nodes(spark: SparkSession, source: str) -> DataFrame:
 @inputs.empty_without_rows("variety string, slot int, prior double, weight double")
 def fit_naive_bayes_weights(spark: SparkSession, source: str) -> DataFrame:
     """Fit naive Bayes on the rescaled vectors and return its priors and weights."""
-    rows = _labelled_features(spark, source)
-    with training_set(rows, "features", "variety", min_max_scale) as training:
-        classifier = training.fit(naive_bayes())
+    classifier = _training(spark, source, min_max_scale).fit(naive_bayes())
     return model_tables.naive_bayes_weights(spark, classifier).withColumnRenamed("label", "variety")

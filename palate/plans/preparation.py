@@ -13,6 +13,7 @@ from palate.operators.classes import (
     frequent_classes,
     keep_frequent_classes,
     sort_by_frequency,
+    threshold_sweep,
 )
 from palate.operators.selection import cast_to_int, drop_null_rows, train_test_split
 from palate.operators.sizing import KeyLookup, spread
@@ -51,6 +52,23 @@ def prepare_review_corpus(
     return Workspace(spark).publish("review_corpus", review_corpus(spark, source, settings))
 
 
+def stored_corpus(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    """The published corpus, which is prepared first unless the settings start after that."""
+    if settings.start_from == "raw":
+        return prepare_review_corpus(spark, source, settings)
+    return Workspace(spark).read("review_corpus")
+
+
+def rated(corpus: DataFrame) -> DataFrame:
+    """The reviews whose points are a number. Only they get a feature vector."""
+    return drop_null_rows(corpus, ["points"])
+
+
+def split_rows(rows: DataFrame, key: str, settings: Settings) -> DataFrame:
+    """Add ``split_name`` and ``fold`` as the settings ask."""
+    return train_test_split(rows, key, settings.train_share, settings.folds, settings.seed)
+
+
 def preparation_counts(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -77,6 +95,14 @@ def list_frequent_varieties(
     return frequent_classes(rows, "variety", settings.class_rows, settings.class_share)
 
 
+def sweep_class_threshold(
+    spark: SparkSession, source: str, thresholds: Sequence[int] = (10, 100, 300, 1000, 2000, 3000)
+) -> DataFrame:
+    """Show how many varieties and reviews each class threshold would keep, to choose one."""
+    kept = threshold_sweep(inputs.reviews(spark, source, "variety"), "variety", thresholds)
+    return kept.withColumnRenamed("class_count", "variety_count")
+
+
 def attach_variety_frequency(spark: SparkSession, source: str) -> DataFrame:
     """Attach the size of its variety to every review."""
     return class_frequency(inputs.reviews(spark, source, "variety", "description"), "variety")
@@ -98,8 +124,7 @@ def drop_incomplete_reviews(spark: SparkSession, source: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the split and the validation fold of every review, as all model jobs use them."""
-    rows = inputs.reviews(spark, source, "variety")
-    return train_test_split(rows, "review_id", settings.train_share, settings.folds, settings.seed)
+    return split_rows(inputs.reviews(spark, source, "variety"), "review_id", settings)
 
 
 def strip_special_characters(spark: SparkSession, source: str) -> DataFrame:

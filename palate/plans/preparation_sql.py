@@ -36,6 +36,15 @@ WITH {FREQUENT_VARIETIES}
 SELECT *, frequency / (SELECT count(*) FROM tasting_reviews) AS share FROM frequent
 """
 
+THRESHOLD_SWEEP = """
+SELECT threshold, count(DISTINCT variety) FILTER (frequency > threshold) AS variety_count,
+       count(*) FILTER (frequency > threshold) AS row_count, row_count / count(*) AS share
+FROM (SELECT variety, count(*) OVER (PARTITION BY variety) AS frequency,
+             unnest([10, 100, 300, 1000, 2000, 3000]) AS threshold
+      FROM tasting_reviews WHERE variety IS NOT NULL)
+GROUP BY threshold
+"""
+
 REVIEWS_WITH_FREQUENCY = """
 SELECT review_id, variety, description, count(variety) OVER (PARTITION BY variety) AS frequency
 FROM tasting_reviews

@@ -1,19 +1,22 @@
-"""A trained variety classifier together with everything it needs to score a raw review."""
+"""The fitted stages that lead from a raw review to its vector, and on to its predicted variety."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.functions.numbers import parse_int
 from palate.operators.classifiers import Classifier
-from palate.operators.features import Featurizer
+from palate.operators.features import Featurizer, TextModel
 from palate.operators.pca import PrincipalAxes
 from palate.operators.selection import cast_to_int
+from palate.operators.terms import HashedTerms, Vocabulary
 from palate.operators.text import prepare_text
+from palate.operators.word_vectors import WordVectors
+from palate.settings import Settings
 from palate.sources.artifacts import read_manifest, write_manifest
 
 SCORING_COLUMNS = ("description", "country", "points")
@@ -28,19 +31,88 @@ def is_scorable() -> Column:
     )
 
 
-def prepare_for_scoring(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Give the scorable raw reviews the ``stems`` and ``points`` that the corpus has."""
-    rated = cast_to_int(reviews.where(is_scorable()), ["points"])
-    return prepare_text(rated, "description", "stems", stop_words).drop("description")
+def _fit_vocabulary(corpus: DataFrame, settings: Settings) -> TextModel:
+    return Vocabulary.fit(corpus, "stems", settings.vocabulary_size)
+
+
+def _fit_hashed_terms(corpus: DataFrame, settings: Settings) -> TextModel:
+    return HashedTerms.fit(corpus, "stems", settings.vocabulary_size)
+
+
+def _fit_word_vectors(corpus: DataFrame, settings: Settings) -> TextModel:
+    return WordVectors.fit(
+        corpus, "stems", settings.word_vector_size, settings.min_word_occurrences, settings.seed
+    )
 
 
 @dataclass(frozen=True)
-class ReviewModel:
-    """The stop list, the feature stages, the principal axes if any, and the classifier."""
+class Recipe:
+    """How a review's stems become numbers, and whether its vector is then reduced."""
+
+    fit_text: Callable[[DataFrame, Settings], TextModel]
+    reduced: bool
+
+
+TF_IDF = Recipe(_fit_vocabulary, reduced=False)
+REDUCED_TF_IDF = Recipe(_fit_vocabulary, reduced=True)
+REDUCED_HASHED_TERMS = Recipe(_fit_hashed_terms, reduced=True)
+WORD_AVERAGES = Recipe(_fit_word_vectors, reduced=False)
+
+
+@dataclass(frozen=True)
+class FeatureStages:
+    """The stop list, the featurizer for text, country and points, and the principal axes if any."""
 
     stop_words: Sequence[str]
     featurizer: Featurizer
-    axes: PrincipalAxes | None
+    axes: PrincipalAxes | None = None
+
+    @classmethod
+    def fit(
+        cls, corpus: DataFrame, stop_words: Sequence[str], recipe: Recipe, settings: Settings
+    ) -> FeatureStages:
+        """Fit on a corpus that was prepared with ``stop_words``. No label is looked at."""
+        text = recipe.fit_text(corpus, settings)
+        stages = cls(stop_words, Featurizer.fit(corpus, "stems", text, ["country"], ["points"]))
+        if not recipe.reduced:
+            return stages
+        vectors = stages.transform(corpus, "review_id")
+        axes = PrincipalAxes.fit(vectors, "features", settings.components, stages.featurizer.width)
+        return replace(stages, axes=axes)
+
+    def informative(self) -> FeatureStages:
+        """Without the axes of no variance, whose noise a standardising model would blow up."""
+        return replace(self, axes=self.axes.first(self.axes.rank)) if self.axes else self
+
+    def transform(self, corpus: DataFrame, key: str) -> DataFrame:
+        """Add ``features`` to prepared reviews: a vector or, if it is reduced, an array."""
+        vectors = self.featurizer.transform(corpus, key, "features")
+        return self.axes.transform(vectors, "features", "features") if self.axes else vectors
+
+    def transform_raw(self, reviews: DataFrame, key: str) -> DataFrame:
+        """Prepare the scorable ones of raw reviews as the corpus was, and add ``features``."""
+        rated = cast_to_int(reviews.where(is_scorable()), ["points"])
+        prepared = prepare_text(rated, "description", "stems", self.stop_words)
+        return self.transform(prepared.drop("description"), key)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.featurizer.save(spark, f"{folder}/featurizer")
+        if self.axes:
+            self.axes.save(spark, f"{folder}/axes")
+        write_manifest(spark, {"stop_words": self.stop_words, "reduced": bool(self.axes)}, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FeatureStages:
+        manifest = read_manifest(spark, folder)
+        axes = PrincipalAxes.load(spark, f"{folder}/axes") if manifest["reduced"] else None
+        return cls(manifest["stop_words"], Featurizer.load(spark, f"{folder}/featurizer"), axes)
+
+
+@dataclass(frozen=True)
+class ReviewModel:
+    """A classifier together with everything that it needs to score a raw review."""
+
+    stages: FeatureStages
     classifier: Classifier
 
     def predict(self, reviews: DataFrame, key: str, *keep: str) -> DataFrame:
@@ -48,29 +120,16 @@ class ReviewModel:
 
         A review's result depends on no other review, so a stream gets the same as a batch.
         """
-        prepared = prepare_for_scoring(reviews, self.stop_words)
-        vectors = self.featurizer.transform(prepared, key, "features")
-        if self.axes is not None:
-            vectors = self.axes.transform(vectors, "features", "features")
-        scored = self.classifier.predict(vectors.select(key, *keep, "features"), "features")
-        return scored.select(
+        vectors = self.stages.transform_raw(reviews, key).select(key, *keep, "features")
+        return self.classifier.predict(vectors, "features").select(
             key, *keep, F.col("predicted_label").alias("predicted_variety"), "confidence"
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.featurizer.save(spark, f"{folder}/featurizer")
-        if self.axes is not None:
-            self.axes.save(spark, f"{folder}/axes")
+        self.stages.save(spark, f"{folder}/features")
         self.classifier.save(spark, f"{folder}/classifier")
-        manifest = {"stop_words": list(self.stop_words), "reduced": self.axes is not None}
-        write_manifest(spark, manifest, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReviewModel:
-        manifest = read_manifest(spark, folder)
-        return cls(
-            manifest["stop_words"],
-            Featurizer.load(spark, f"{folder}/featurizer"),
-            PrincipalAxes.load(spark, f"{folder}/axes") if manifest["reduced"] else None,
-            Classifier.load(spark, f"{folder}/classifier"),
-        )
+        stages = FeatureStages.load(spark, f"{folder}/features")
+        return cls(stages, Classifier.load(spark, f"{folder}/classifier"))

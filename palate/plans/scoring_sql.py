@@ -21,7 +21,8 @@ WITH {CLASS_WORDS}, {vocabulary("words", "described")}, {MESSAGES},
 {words("message_words", "messages", "message_id")},
 weights AS (
     SELECT variety, word,
-           (coalesce(uses, 0) + 1) / sum(coalesce(uses, 0) + 1) OVER (PARTITION BY variety) AS weight
+           (coalesce(uses, 0) + 1) / sum(coalesce(uses, 0) + 1) OVER (PARTITION BY variety)
+               AS weight
     FROM (SELECT word, unnest((SELECT list(variety) FROM classes)) AS variety FROM vocabulary)
     LEFT JOIN class_words USING (variety, word)
 ),

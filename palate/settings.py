@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 SEED = 12345
 
+CHOICES = {"fit_features_on": ("all", "train"), "start_from": ("raw", "corpus", "components")}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,6 +22,10 @@ class Settings:
             must occur to get one.
         train_share, folds, seed: How rows are split into training and test rows, and the training
             rows into validation folds.
+        fit_features_on: ``all`` fits the vocabulary, the weights and the axes on the text of both
+            splits; ``train`` keeps test text out of them too. Test labels are never used.
+        start_from: Where a review job starts: at the ``raw`` table, or at the ``corpus`` or the
+            ``components`` that an earlier job published in the workspace.
         files_per_batch: How many new files a stream takes into one batch.
     """
 
@@ -32,7 +38,16 @@ class Settings:
     train_share: float = 0.7
     folds: int = 3
     seed: int = SEED
+    fit_features_on: str = "all"
+    start_from: str = "raw"
     files_per_batch: int = 10_000
 
+    def __post_init__(self) -> None:
+        for name, allowed in CHOICES.items():
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"{name} must be one of {', '.join(allowed)}")
+        if (self.start_from, self.fit_features_on) == ("components", "train"):
+            raise ValueError("the published components were fitted on all rows")
+
 
 DEFAULTS = Settings()

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Savable(Protocol):
+    """A fitted model that can write itself to a new folder."""
+
+    def save(self, spark: SparkSession, folder: str) -> None: ...
+
+
 class Workspace:
     """Named results that later jobs and later sessions read.
 
@@ -80,6 +87,12 @@ class Workspace:
             df.write.parquet(folder)
         return stage_view(self.spark.read.schema(df.schema).parquet(folder), name)
 
+    def publish_model(self, name: str, model: Savable) -> str:
+        """Save a fitted model as ``name`` and return the folder to load it from."""
+        with self.publishing(name) as folder:
+            model.save(self.spark, folder)
+        return folder
+
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Publish a small table and write its first rows to the log."""
         table = self.publish(name, df)

@@ -44,6 +44,7 @@ CURRENT_WINNERS = f"""
 WITH {WINNERS}
 SELECT review_id, winners.model_name, variety AS predicted_variety, winners.confidence,
        count(*)::INTEGER AS member_count, max(members.scored_at) AS last_scored_at
-FROM winners JOIN members USING (review_id) LEFT JOIN class_labels ON class_index = winners.prediction
+FROM winners JOIN members USING (review_id)
+LEFT JOIN class_labels ON class_index = winners.prediction
 GROUP BY ALL
 """

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from palate.errors import NothingToFitError
 from palate.operators import classifiers
-from palate.operators.classifiers import Classifier, training_set
+from palate.operators.classifiers import Classifier, TrainingSet
 from palate.operators.selection import train_test_split
 from palate.operators.tuning import LogisticGrid, cross_validate
 from palate.operators.vectors import index_vector, min_max_scale
-from palate.plans import classification, preparation_sql, scoring, study, tuning
-from palate.plans.experiment import Experiment
+from palate.plans import classification, features, preparation_sql, scoring, study, tuning
+from palate.plans.experiment import Experiment, ReviewExperiment
 from palate.plans.review_model import ReviewModel
 from palate.settings import Settings
-from tests.support import column, run_sql
+from tests.support import assert_same_rows, column, run_sql
 
 # For the jobs that fit dozens of models. The others run with the full-sized defaults.
 NARROW = Settings(vocabulary_size=400, components=60)
@@ -59,7 +59,8 @@ def test_logistic_regression(spark, workspace, request, tables):
     if tables == "medium_tables":
         _assert_beats_commonest(rows, 0.2)
 
-    report, wrong = workspace.read("logistic_metrics").first(), rows.variety != rows.predicted_variety
+    report = workspace.read("logistic_metrics").first()
+    wrong = rows.variety != rows.predicted_variety
     assert report.train_error == pytest.approx(wrong[trained].mean())
     assert report.test_error == pytest.approx(wrong[~trained].mean())
     assert report.weighted_recall == pytest.approx(1 - report.test_error)
@@ -78,7 +79,8 @@ def test_tree_probabilities_are_the_shares_in_its_leaves(spark, medium_tables):
 
 
 def test_random_forest(spark, workspace, medium_tables):
-    rows, _, _ = _checked_predictions(classification.classify_by_random_forest, spark, medium_tables)
+    job = classification.classify_by_random_forest
+    rows, _, _ = _checked_predictions(job, spark, medium_tables)
     _assert_beats_commonest(rows, 0.15)
     assert column(workspace.read("forest_preview"), "split_name", "review_id") == 20 * ["test"]
 
@@ -107,7 +109,7 @@ def test_ensemble_follows_its_most_confident_member(spark, workspace, medium_tab
     confidences = np.stack(rows.member_confidences)
     winners = confidences.argmax(axis=1)
     assert len(set(confidences[:, 1])) <= 32
-    np.testing.assert_array_equal(rows.model_name, np.array(["logistic", "tree", "forest"])[winners])
+    np.testing.assert_array_equal(rows.model_name, np.take(["logistic", "tree", "forest"], winners))
     answers = np.stack(rows.member_varieties)[np.arange(len(rows)), winners]
     np.testing.assert_array_equal(rows.predicted_variety, answers)
 
@@ -126,8 +128,8 @@ def test_roc_report_agrees_with_the_published_predictions(spark, workspace, medi
         np.testing.assert_allclose(curve.auc, np.trapezoid(curve.tpr, curve.fpr))
     micro, macro = curves.pop(("micro", "micro")), curves.pop(("macro", "macro"))
     assert min(micro.auc.min(), macro.auc.min()) >= 0.65
-    mean = np.mean([np.interp(macro.fpr, curve.fpr, curve.tpr) for curve in curves.values()], axis=0)
-    np.testing.assert_allclose(macro.tpr, mean)
+    heights = [np.interp(macro.fpr, curve.fpr, curve.tpr) for curve in curves.values()]
+    np.testing.assert_allclose(macro.tpr, np.mean(heights, axis=0))
 
     tested = workspace.read("logistic_test_predictions").toPandas()
     for (variety, label), _ in tested.groupby(["variety", "label"]):
@@ -189,17 +191,17 @@ def test_search_with_reused_fits_agrees_with_spark_ml(spark, medium_tables):
     values = {"penalty": (0.0, 0.1), "l1_share": (0.0, 0.3), "max_iterations": (2, 60, 90)}
     grid = LogisticGrid(classifiers.logistic_regression, values)
     rows = _stored_rows(spark, medium_tables).where("split_name = 'train'")
-    with training_set(rows, "features", "variety") as training:
-        search = cross_validate(training, grid)
-        estimator = classifiers.logistic_regression()
-        knobs = (estimator.regParam, estimator.elasticNetParam, estimator.maxIter)
-        stock = CrossValidator(
-            estimator=estimator,
-            estimatorParamMaps=[dict(zip(knobs, s.values())) for s in grid.settings()],
-            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-            foldCol="fold",
-            parallelism=8,
-        ).fit(training.rows)
+    training = TrainingSet.of(rows, "features", "variety")
+    search = cross_validate(training, grid)
+    estimator = classifiers.logistic_regression()
+    knobs = (estimator.regParam, estimator.elasticNetParam, estimator.maxIter)
+    stock = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=[dict(zip(knobs, s.values())) for s in grid.settings()],
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        foldCol="fold",
+        parallelism=8,
+    ).fit(training.rows)
     np.testing.assert_allclose(search.table()["mean_accuracy"], stock.avgMetrics)
 
 
@@ -218,7 +220,8 @@ def test_full_study_publishes_every_result(spark, workspace, medium_tables):
     assert workspace.read("study_roc").select("curve_name").distinct().count() == len(varieties) + 2
     confusion = workspace.read("study_confusion").toPandas().groupby("model_name").row_count.sum()
     for name, model in rows.iterrows():
-        assert workspace.read(f"{name}_test_predictions").count() == confusion[name] == model.test_rows
+        assert workspace.read(f"{name}_test_predictions").count() == model.test_rows
+        assert confusion[name] == model.test_rows
 
 
 def test_saved_model_scores_the_feed(spark, workspace, medium_tables):
@@ -255,21 +258,20 @@ def test_test_labels_never_reach_the_fit(spark, small_tables, estimator, prepare
     results = []
     for variant in (rows, rows.withColumn("variety", hidden)):
         experiment = Experiment(variant, "variety", labels)
-        with experiment.training(prepare) as training:
-            predictions = experiment.predictions({"model": training.fit(estimator())})
+        training = experiment.training(prepare)
+        predictions = experiment.predictions({"model": training.fit(estimator())})
         results.append(column(predictions, "probability", "review_id"))
     np.testing.assert_allclose(*results)
 
 
 @pytest.mark.parametrize("estimator, prepare", MODELS)
 @pytest.mark.parametrize("trained", [["b"], ["b", "d"]])
-def test_missing_classes_and_unseen_values_survive_saving(spark, tmp_path, estimator, prepare, trained):
+def test_missing_classes_and_unseen_values(spark, tmp_path, estimator, prepare, trained):
     schema = "id int, name string, features array<double>"
     rows = [(key, name, [float(key), 5.0 - key]) for key, name in enumerate(trained)]
-    with training_set(
-        spark.createDataFrame(10 * rows, schema), "features", "name", prepare, list("dcba")
-    ) as training:
-        training.fit(estimator()).save(spark, str(tmp_path))
+    df = spark.createDataFrame(10 * rows, schema)
+    training = TrainingSet.of(df, "features", "name", prepare, labels=list("dcba"))
+    training.fit(estimator()).save(spark, str(tmp_path))
     later = spark.createDataFrame([*rows, (9, None, [-100.0, 100.0])], schema)
     scored = Classifier.load(spark, str(tmp_path)).predict(later, "features")
     assert column(scored, "predicted_label")[:-1] == trained
@@ -278,6 +280,31 @@ def test_missing_classes_and_unseen_values_survive_saving(spark, tmp_path, estim
     assert not probability[:, [1, 3]].any()
 
 
+def test_a_job_can_start_from_the_published_components(spark, awkward_tables, empty_tables):
+    job = classification.classify_by_naive_bayes
+    from_raw = job(spark, awkward_tables).toArrow()
+    features.reduce_review_features(spark, awkward_tables)
+    staged = job(spark, empty_tables, Settings(start_from="components")).toArrow()
+    assert_same_rows(staged, from_raw)
+
+
+@pytest.mark.parametrize("rows, sees_test_text", [("all", True), ("train", False)])
+def test_feature_stages_can_be_kept_from_the_test_text(spark, small_tables, rows, sees_test_text):
+    experiment = ReviewExperiment.of_source(spark, small_tables, Settings(fit_features_on=rows))
+    trained = experiment.rows.where("split_name = 'train'").select("review_id")
+    stems = spark.table("review_corpus").join(trained, "review_id").select(F.explode("stems"))
+    vocabulary = set(experiment.stages.featurizer.text.terms["term"].to_pylist())
+    assert bool(vocabulary - {row.col for row in stems.collect()}) == sees_test_text
+
+
+def test_classifiers_on_stored_features(spark, medium_tables):
+    rows = classification.classify_stored_features(spark, medium_tables).toPandas()
+    stored = pd.read_parquet(f"{medium_tables}/review_features.parquet").dropna()
+    assert len(rows) == 5 and set(rows.train_rows + rows.test_rows) == {len(stored)}
+    commonest = stored.variety.value_counts(normalize=True).max()
+    assert rows[rows.model_name != "bayes"].accuracy.min() >= commonest + 0.2
+
+
 def test_training_without_reviews_fails_clearly(spark, empty_tables):
     with pytest.raises(NothingToFitError):
         classification.classify_by_decision_tree(spark, empty_tables)

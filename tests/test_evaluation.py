@@ -35,7 +35,8 @@ def test_tied_scores_and_a_class_that_is_never_predicted(spark):
             (2, [0.3, 0.4, 0.3]),
         ],
     )
-    assert tuple(metrics.weighted_metrics(scored).first()) == pytest.approx((6, 0.5, 4 / 9, 0.5, 7 / 15))
+    weighted = metrics.weighted_metrics(scored).first()
+    assert tuple(weighted) == pytest.approx((6, 0.5, 4 / 9, 0.5, 7 / 15))
     areas = column(roc.auc_per_class(scored, MODEL), "auc", "class_index")
     assert areas == pytest.approx([7 / 9, 0.6875, 1.0])
     assert roc.auc_micro(scored, MODEL).first().auc == pytest.approx(0.819444, abs=1e-6)
@@ -46,7 +47,7 @@ def test_tied_scores_and_a_class_that_is_never_predicted(spark):
 def test_macro_curve_takes_the_top_of_a_vertical_step(spark):
     rows = [(label, [score, 1 - score]) for label, score in zip([0, 1, 0, 1], [0.9, 0.8, 0.4, 0.2])]
     curves = roc.roc_per_class(_scored(spark, rows), MODEL)
-    assert {row.auc for row in curves.collect()} == {0.75}
+    assert {row.auc for row in roc.with_auc(curves, ["class_index"]).collect()} == {0.75}
     macro = roc.roc_macro(curves, MODEL).orderBy("point_index").select("fpr", "tpr", "auc")
     assert macro.collect() == [(0, 0.5, 0.875), (0.5, 1, 0.875), (1, 1, 0.875)]
 
@@ -85,7 +86,8 @@ def test_macro_curves_never_fall_and_end_exactly_at_one(spark, medium_tables):
 def test_estimated_areas_stay_within_their_bound(spark, request, tables):
     source = request.getfixturevalue(tables)
     exact = run_sql(evaluation_sql.CLASS_AREAS, source).to_pandas().set_index(CURVE).sort_index()
-    estimated = evaluation.approx_auc_per_class(spark, source).toPandas().set_index(CURVE).sort_index()
+    estimated = evaluation.approx_auc_per_class(spark, source).toPandas()
+    estimated = estimated.set_index(CURVE).sort_index()
     assert estimated.index.tolist() == exact.index.tolist()
     np.testing.assert_array_equal(estimated.iloc[:, :2], exact.iloc[:, :2])
     np.testing.assert_allclose(estimated.auc_estimate, exact.auc, atol=0.003)
@@ -95,7 +97,8 @@ def test_estimated_areas_stay_within_their_bound(spark, request, tables):
 def test_estimated_curves_stay_within_their_bound(spark, request, tables):
     source = request.getfixturevalue(tables)
     exact = run_sql(evaluation_sql.CLASS_CURVES, source).to_pandas().sort_values("point_index")
-    estimated = evaluation.approx_roc_curves(spark, source).orderBy("step").toPandas().groupby(CURVE)
+    points = evaluation.approx_roc_curves(spark, source).orderBy("step")
+    estimated = points.toPandas().groupby(CURVE)
     assert estimated.groups.keys() == exact.groupby(CURVE).groups.keys()
     for name, truth in exact.groupby(CURVE):
         curve = estimated.get_group(name)

@@ -13,6 +13,8 @@ from palate.operators.pca import PrincipalAxes
 from palate.operators.terms import HashedTerms, Vocabulary
 from palate.operators.word_vectors import WordVectors
 from palate.plans import features, text, text_sql
+from palate.plans.review_model import FeatureStages
+from palate.settings import Settings
 from tests.support import assert_same_rows, column, run_sql
 
 
@@ -50,7 +52,8 @@ def test_hashed_weights(spark, request, tables):
 
     rows = text.hashed_tf_idf(spark, source).collect()
     assert sorted((row[:2], row.occurrences) for row in rows) == sorted(counts.items())
-    expected = [row.occurrences * np.log((len(reviews) + 1) / (users[row.bucket] + 1)) for row in rows]
+    idf = {bucket: np.log((len(reviews) + 1) / (count + 1)) for bucket, count in users.items()}
+    expected = [row.occurrences * idf[row.bucket] for row in rows]
     np.testing.assert_allclose([row.weight for row in rows], expected)
 
 
@@ -69,7 +72,7 @@ def _assert_principal(vectors, components):
 def test_reduced_reviews(spark, workspace, request, tables):
     source = request.getfixturevalue(tables)
     built = features.build_review_features(spark, source).orderBy("review_id").collect()
-    vectors = np.array([Vectors.sparse(row.width, row.slots, row.weights).toArray() for row in built])
+    vectors = np.array([Vectors.sparse(r.width, r.slots, r.weights).toArray() for r in built])
     report = workspace.read("unrated_reviews").first()
     assert report.reviews - report.left_out == len(built)
 
@@ -77,10 +80,14 @@ def test_reduced_reviews(spark, workspace, request, tables):
     components = np.array(column(reduced, "components", "review_id"))
     assert components.shape == (len(built), min(500, built[0].width))
     _assert_principal(vectors, components)
-    kept = PrincipalAxes.load(spark, workspace.locate("tf_idf_axes"))
+    kept = FeatureStages.load(spark, workspace.locate("reduction_stages")).axes
     np.testing.assert_allclose(vectors @ kept.axes, components, atol=1e-9)
     assert workspace.read("reduced_reviews").count() == len(built)
 
+    variances = features.review_component_variance(spark, source, Settings(start_from="corpus"))
+    shares = components.var(axis=0) / vectors.var(axis=0).sum()
+    np.testing.assert_allclose(column(variances, "explained_share", "component"), shares, atol=1e-9)
+
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_principal_axes_of_stored_vectors_despite_a_large_offset(spark, request, tables):
@@ -176,7 +183,8 @@ def test_words_beyond_the_broadcast_head_get_vectors_too(spark):
     np.testing.assert_allclose(vectors["alone"], centre, atol=1e-7)
     near_rare = 6 * (vectors["red"] + vectors["plum"])
     np.testing.assert_allclose(vectors["rare"], (near_rare + centre) / 13, atol=1e-7)
-    _assert_averages(documents, vectors, model.average(df, "id", "tokens", "vector").collect(), "id")
+    averages = model.average(df, "id", "tokens", "vector").collect()
+    _assert_averages(documents, vectors, averages, "id")
 
 
 @pytest.mark.parametrize("text_model", [Vocabulary, HashedTerms, WordVectors])

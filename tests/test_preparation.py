@@ -13,7 +13,7 @@ from palate.errors import TooLargeError
 from palate.operators import text
 from palate.operators.categories import CategoryIndex
 from palate.operators.classes import class_frequency, class_sizes, keep_frequent_classes
-from palate.operators.ordering import number_rows, quantile_ranges, running_sums
+from palate.operators.ordering import number_rows, running_sums, with_quantile_ranges
 from palate.operators.selection import (
     cast_to_int,
     drop_null_rows,
@@ -88,7 +88,8 @@ def test_lookup_joins_alike_within_and_beyond_the_broadcast_size(spark, how, bro
     lookup = KeyLookup(sizes, "value", "frequency", broadcast_keys)
     assert not lookup.is_whole and lookup.head.num_rows <= broadcast_keys
     joined = lookup.join(rows, how)
-    assert_same_rows(joined.toArrow(), rows.join(sizes, "value", how).select(joined.columns).toArrow())
+    plain = rows.join(sizes, "value", how).select(joined.columns)
+    assert_same_rows(joined.toArrow(), plain.toArrow())
 
 
 @pytest.mark.parametrize("broadcast_keys", [2, 100])
@@ -123,11 +124,11 @@ def test_numbering_continues_across_partitions(spark, many_partitions):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_sums_continue_across_ranges(spark, many_partitions, descending):
     rng = np.random.default_rng(5)
-    frame = pd.DataFrame(
-        {"kind": rng.integers(3, size=500), "x": rng.random(500) ** 9, "n": rng.integers(9, size=500)}
-    ).sort_values(["kind", "x"], ascending=not descending, ignore_index=True)
+    frame = pd.DataFrame(rng.integers(4, size=(500, 2)), columns=["kind", "n"])
+    frame["x"] = rng.random(500) ** 9
+    frame = frame.sort_values(["kind", "x"], ascending=not descending, ignore_index=True)
     df = spark.createDataFrame(frame.reset_index(names="id"))
-    ranged = quantile_ranges(df, "x").transform(df)
+    ranged = with_quantile_ranges(df, "x")
     result = running_sums(ranged, ["kind"], "x", ["n"], ["n"], descending).orderBy("id").toPandas()
     grouped = frame.groupby("kind").n
     np.testing.assert_array_equal(result.n_so_far, grouped.cumsum())
@@ -148,8 +149,8 @@ def test_split_and_folds_are_even_in_every_large_group(spark, medium_tables):
     split = preparation.split_train_test(spark, medium_tables).orderBy("review_id").toPandas()
     assert (split.fold.isna() == (split.split_name == "test")).all()
     tenths = split.groupby(split.index * 10 // len(split))
-    groups = [split, *(rows for _, rows in [*split.groupby("variety"), *tenths] if len(rows) >= 200)]
-    for rows in groups:
+    groups = [rows for _, rows in [*split.groupby("variety"), *tenths] if len(rows) >= 200]
+    for rows in [split, *groups]:
         trained = (rows.split_name == "train").sum()
         assert abs(trained - 0.7 * len(rows)) <= 5 * math.sqrt(0.21 * len(rows))
         for fold in range(3):
