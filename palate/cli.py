@@ -90,7 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("palate").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"palate {name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"palate {name}").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = jobs[name](spark, source, **options)
     if output:
         result.write.parquet(output)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 # The characters are spelled out because Java tests a plain list with one table look-up. The same
 # class written with ranges is a chain of calls, and about eight times slower on a busy executor.
-_SPECIAL_CHARACTERS = f"[^{string.ascii_letters}{string.digits}{string.whitespace}]+"
+_PLAIN_RUN = f"[{string.ascii_letters}{string.digits}{string.whitespace}]+"
 _WORD = f"[{string.ascii_lowercase}{string.digits}]+"
 
 
 def strip_special(text: Column) -> Column:
     """Delete all but ASCII letters, digits and white space."""
-    return F.regexp_replace(text, _SPECIAL_CHARACTERS, "")
+    # Matching what stays is faster than searching every position for what goes.
+    return F.array_join(F.regexp_extract_all(text, F.lit(_PLAIN_RUN), 0), "")
 
 
 def split_tokens(text: Column) -> Column:

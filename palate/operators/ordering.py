@@ -86,7 +86,7 @@ def running_sums(
     row.
     """
     direction, earliest = (F.desc, F.max_by) if descending else (F.asc, F.min_by)
-    cell = [*group, RANGE]
+    cell = [RANGE, *group]
 
     across = Window.partitionBy(*group).orderBy(direction(RANGE))
     before = across.rowsBetween(Window.unboundedPreceding, -1)

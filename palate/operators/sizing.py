@@ -31,12 +31,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a scan over all cores by its unique ``key`` if it has fewer splits than there are cores.
+    """Deal a scan over all cores by an evenly spread ``key``, if it would leave half of them idle.
 
     A large table has enough splits and is never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+    splits = df.rdd.getNumPartitions()
+    if cores / 2 < splits <= cores:
+        # Spark cuts a small file into a split per core, but only splits with a row group have rows.
+        splits = df.select(F.spark_partition_id()).distinct().count()
+    return df.repartition(cores, key) if splits <= cores / 2 else df
 
 
 class KeyLookup:
