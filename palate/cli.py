@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from palate.plans import (
     classification,
     evaluation,
+    feature_sets,
     features,
     ingestion,
     model_fits,
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     features,
     model_fits,
     classification,
+    feature_sets,
     tuning,
     study,
     scoring,
@@ -62,6 +64,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source", help="a folder of <table>.parquet, or a catalog database")
         command.add_argument("--output", help="a new folder for the result; else it is shown")
+        command.add_argument("--shared-dir", help="sets spark.checkpoint.dir, for local runs")
         options = inspect.signature(job).parameters
         if "stream_dir" in options:
             command.add_argument("--stream-dir", help="where the stream keeps progress and table")
@@ -84,6 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     name, source, output = (options.pop(key) for key in ("job", "source", "output"))
+    shared_dir = options.pop("shared_dir")
     chosen = {key: options.pop(key) for key in dataclasses.asdict(DEFAULTS) if key in options}
     if chosen:
         options["settings"] = Settings(**chosen)
@@ -91,8 +95,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("palate").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"palate {name}").config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
-    result = jobs[name](spark, source, **options)
+    if shared_dir:
+        builder = builder.config("spark.checkpoint.dir", shared_dir)
+    result = jobs[name](builder.getOrCreate(), source, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from palate.errors import NothingToFitError, TooLargeError
 from palate.functions.vectors import stored_slots, stored_values
+from palate.operators.sizing import shuffle_partitions
 from palate.operators.sparse_rows import add_products, as_lists, as_matrix, multiply, nonzero_cells
 from palate.operators.vectors import is_vector
 from palate.sources.artifacts import read_part, write_part
@@ -25,6 +26,8 @@ from palate.sources.artifacts import read_part, write_part
 # A task's matrix of this width takes 800 MB.
 MAX_WIDTH = 10_000
 
+_WAVES = 4
+
 
 def _sparse_moments(df: DataFrame, features: str, width: int) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +37,7 @@ def _sparse_moments(df: DataFrame, features: str, width: int) -> DataFrame:
             add_products(upper, slots, values)
             upper[:width, width] += np.bincount(slots.flatten(), values.flatten(), width)
             upper[width, width] += batch.num_rows
-        yield nonzero_cells(upper)
+        yield from nonzero_cells(upper)
 
     rows = df.select(
         stored_slots(F.col(features)).alias("slots"), stored_values(F.col(features)).alias("values")
@@ -51,7 +54,7 @@ def _dense_moments(df: DataFrame, features: str, origin: np.ndarray) -> DataFram
             shifted = as_matrix(batch.column(0), width) - origin
             extended = np.column_stack([shifted, np.ones(batch.num_rows)])
             products += extended.T @ extended
-        yield nonzero_cells(np.triu(products))
+        yield from nonzero_cells(np.triu(products))
 
     return df.select(features).mapInArrow(fold, "cell int, total double")
 
@@ -70,10 +73,14 @@ def covariance(df: DataFrame, features: str, width: int | None = None) -> np.nda
         width = len(any_row[0])
     if width > MAX_WIDTH:
         raise TooLargeError(f"vectors have {width} slots; at most {MAX_WIDTH} can be decomposed")
+
+    # Every task ships a matrix, so the number of tasks follows the cluster and not the data.
+    spark = df.sparkSession
+    tasks = _WAVES * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     if sparse:
-        partial = _sparse_moments(df, features, width)
+        partial = _sparse_moments(df.coalesce(tasks), features, width)
     else:
-        partial = _dense_moments(df, features, np.array(any_row[0]))
+        partial = _dense_moments(df.coalesce(tasks), features, np.array(any_row[0]))
 
     # The extra slot is 1 in every row, so the last column holds the sums and then the row count.
     cells = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()

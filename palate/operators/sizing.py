@@ -30,17 +30,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a scan over all cores by an evenly spread ``key``, if it would leave half of them idle.
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table is stored in so few pieces that at least half the cores would get none."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= cores:
+        # Spark cuts a small file into a split per core, but only splits with a row group have rows.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return splits <= cores / 2
+
+
+def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows over all cores by an even ``key`` if their ``scan``, by default ``df``, is narrow.
 
     A large table has enough splits and is never shuffled for this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if cores / 2 < splits <= cores:
-        # Spark cuts a small file into a split per core, but only splits with a row group have rows.
-        splits = df.select(F.spark_partition_id()).distinct().count()
-    return df.repartition(cores, key) if splits <= cores / 2 else df
+    if _leaves_cores_idle(df if scan is None else scan):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    return df
 
 
 class KeyLookup:

@@ -102,11 +102,14 @@ def approx_distinct_terms(df: DataFrame, tokens: str, label: str) -> DataFrame:
     """Per class, the exact ``word_count``, a ``distinct_estimate`` and the ``corpus_estimate``."""
     sketches = checkpoint(
         df.select(label, F.explode_outer(tokens).alias("term"))
-        .groupBy(label)
+        .withColumn("merge_group", _merge_group())
+        .groupBy(label, "merge_group")
         .agg(
-            F.count("term").alias("word_count"),
+            F.count("term").alias("words"),
             F.hll_sketch_agg("term", _DISTINCT_COUNT_BITS).alias("sketch"),
         )
+        .groupBy(label)
+        .agg(F.sum("words").alias("word_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     overall = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).scalar()
     return sketches.select(

@@ -39,10 +39,11 @@ def add_products(upper: np.ndarray, slots: pa.Array, values: pa.Array) -> None:
         np.add.at(upper.reshape(-1), cells.ravel(), (value[:, left] * value[:, right]).ravel())
 
 
-def nonzero_cells(matrix: np.ndarray) -> pa.RecordBatch:
+def nonzero_cells(matrix: np.ndarray) -> list[pa.RecordBatch]:
     """The non-zero entries of a matrix as ``cell``, counted row by row, and ``total``."""
     cells = np.flatnonzero(matrix)
-    return pa.record_batch({"cell": cells.astype(np.int32), "total": matrix.ravel()[cells]})
+    entries = pa.table({"cell": cells.astype(np.int32), "total": matrix.ravel()[cells]})
+    return entries.to_batches(_BLOCK_NUMBERS)
 
 
 def multiply(slots: pa.Array, values: pa.Array, matrix: np.ndarray) -> np.ndarray:

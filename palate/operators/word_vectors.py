@@ -30,8 +30,11 @@ from palate.sources.workspace import checkpoint
 _WINDOW = 5
 
 # Each task trains on its own share of the text and the results are averaged after every pass, so a
-# share must be large enough to learn from. Small corpora make up for their size with more passes.
+# share must be large enough to learn from, yet small enough to repeat when an executor is lost.
 _MIN_WORDS_PER_TASK = 50_000
+_MAX_WORDS_PER_TASK = 100_000_000
+
+# A small corpus makes up for its size with more passes.
 _WORDS_TO_SEE = 1_000_000
 _MAX_PASSES = 5
 
@@ -185,14 +188,14 @@ def _skip_gram(
         sentences = sentences.select(keep_head("tokens").alias("tokens"))
 
     words = pc.sum(known.head["occurrences"]).as_py()
+    even_share = math.ceil(words / spark.sparkContext.defaultParallelism)
+    words_per_task = min(max(even_share, _MIN_WORDS_PER_TASK), _MAX_WORDS_PER_TASK)
     trainer = Word2Vec(
         vectorSize=size,
         minCount=min_occurrences,
         windowSize=_WINDOW,
         maxSentenceLength=2**31 - 1,
-        numPartitions=min(
-            spark.sparkContext.defaultParallelism, math.ceil(words / _MIN_WORDS_PER_TASK)
-        ),
+        numPartitions=math.ceil(words / words_per_task),
         maxIter=min(_MAX_PASSES, math.ceil(_WORDS_TO_SEE / words)),
         seed=seed,
         inputCol="tokens",

@@ -1,4 +1,4 @@
-"""The rows, split and labels that a group of models share, and the reports on those models."""
+"""The rows, split and labels that a group of models share."""
 
 from __future__ import annotations
 
@@ -16,8 +16,7 @@ from palate.operators.classifiers import (
     label_index,
     labels_by_size,
 )
-from palate.operators.metrics import overfit_check, weighted_metrics
-from palate.operators.selection import TEST, TRAIN, in_split
+from palate.operators.selection import TRAIN, in_split
 from palate.operators.vectors import index_vector
 from palate.plans import inputs
 from palate.plans.preparation import rated, split_rows, stored_corpus
@@ -39,16 +38,15 @@ class Experiment:
         rows = in_split(self.rows, TRAIN)
         return TrainingSet.of(rows, "features", self.label, prepare, self.labels)
 
+    def predict(self, model_name: str, classifier: Classifier) -> DataFrame:
+        """Score both splits, and add ``model_name`` and the true class's index as ``label``."""
+        added = {"model_name": F.lit(model_name), "label": label_index(self.label, self.labels)}
+        return classifier.predict(self.rows, "features").drop("features", "fold").withColumns(added)
+
     def predictions(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
-        """Score both splits once per ``model_name``; ``label`` is the true class's index."""
-        scored = [
-            classifier.predict(self.rows, "features")
-            .drop("features", "fold")
-            .withColumn("model_name", F.lit(name))
-            for name, classifier in classifiers.items()
-        ]
-        combined = reduce(DataFrame.unionByName, scored)
-        return checkpoint(combined.withColumn("label", label_index(self.label, self.labels)))
+        """The rows of ``predict`` for several models, computed once."""
+        scored = (self.predict(name, classifier) for name, classifier in classifiers.items())
+        return checkpoint(reduce(DataFrame.unionByName, scored))
 
 
 @dataclass(frozen=True)
@@ -93,17 +91,3 @@ class ReviewExperiment(Experiment):
 def rows_for_features(split: DataFrame, settings: Settings) -> DataFrame:
     """The rows on which the feature stages may be fitted."""
     return split if settings.fit_features_on == "all" else in_split(split, TRAIN)
-
-
-def report_metrics(name: str, predictions: DataFrame) -> DataFrame:
-    """Report each model's errors on both splits and its test metrics as ``<name>_metrics``."""
-    model = ["model_name"]
-    on_test = weighted_metrics(in_split(predictions, TEST), model).drop("row_count")
-    metrics = overfit_check(predictions, model).join(on_test, model, "left")
-    return Workspace(predictions.sparkSession).report(f"{name}_metrics", metrics)
-
-
-def publish_test_predictions(predictions: DataFrame, model_name: str) -> DataFrame:
-    """Publish one model's test rows, with their probabilities, as ``<model>_test_predictions``."""
-    rows = in_split(predictions, TEST).where(F.col("model_name") == model_name)
-    return Workspace(predictions.sparkSession).publish(f"{model_name}_test_predictions", rows)

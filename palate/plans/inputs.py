@@ -63,7 +63,7 @@ def class_words(spark: SparkSession, source: str, settings: Settings) -> DataFra
 def feed_messages(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """``message_id``, ``review_id`` and ``columns`` of each message, however often it came."""
     feed = read_table(spark, source, "review_feed", "message_id", "review_id", *columns)
-    return spread(feed, "message_id").distinct()
+    return spread(feed.distinct(), "message_id", scan=feed)
 
 
 def stored_features(spark: SparkSession, source: str) -> DataFrame:

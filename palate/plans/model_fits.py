@@ -18,7 +18,7 @@ from palate.operators.selection import drop_null_rows
 from palate.operators.sizing import spread
 from palate.operators.vectors import min_max_scale
 from palate.plans import inputs
-from palate.sources.workspace import Workspace
+from palate.sources.workspace import Workspace, temporary_checkpoints
 
 _NODE_COLUMNS = (
     "node_id int, slot int, threshold double, row_count bigint, impurity double,"
@@ -35,6 +35,7 @@ def _training(spark: SparkSession, source: str, prepare: Preparation | None = No
     "variety string, training_rows bigint, intercept double, coefficients array<double>,"
     " objective double"
 )
+@temporary_checkpoints()
 def fit_logistic_coefficients(
     spark: SparkSession, source: str, penalty: float = 0.1, l1_share: float = 0.1
 ) -> DataFrame:
@@ -45,6 +46,7 @@ def fit_logistic_coefficients(
     return coefficients.withColumnRenamed("label", "variety")
 
 
+@temporary_checkpoints()
 def _nodes(spark: SparkSession, source: str, name: str, estimator: Estimator) -> DataFrame:
     classifier = _training(spark, source).fit(estimator)
     with Workspace(spark).publishing(name) as folder:
@@ -65,6 +67,7 @@ def fit_forest_nodes(spark: SparkSession, source: str) -> DataFrame:
 
 
 @inputs.empty_without_rows("variety string, slot int, prior double, weight double")
+@temporary_checkpoints()
 def fit_naive_bayes_weights(spark: SparkSession, source: str) -> DataFrame:
     """Fit naive Bayes on the rescaled vectors and return its priors and weights."""
     classifier = _training(spark, source, min_max_scale).fit(naive_bayes())

@@ -8,9 +8,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from palate.errors import NotPublishedError
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 _COMPLETE = "_PUBLISHED"
 _LOGGED_ROWS = 20
 
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -47,7 +51,34 @@ def checkpoint(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Delete the checkpoints that a block or a decorated function makes, when it ends.
+
+    Dense features are many times larger than their text, so model jobs do not leave them behind.
+    Whatever is used afterwards must have been published or saved.
+    """
+    made: list[DataFrame] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for stored in made:
+            folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            file_system, path = _hadoop_path(stored.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 class Savable(Protocol):
@@ -77,7 +108,7 @@ class Workspace:
         """Yield a path to write to, which ``name`` stands for once the block has succeeded."""
         folder = self.new_folder(name)
         yield folder
-        file_system, marker = self._hadoop_path(f"{folder}/{_COMPLETE}")
+        file_system, marker = _hadoop_path(self.spark, f"{folder}/{_COMPLETE}")
         file_system.create(marker).close()
         log.info("published %s at %s", name, folder)
 
@@ -118,14 +149,10 @@ class Workspace:
 
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder at ``location``."""
-        file_system, path = self._hadoop_path(location)
+        file_system, path = _hadoop_path(self.spark, location)
         return file_system.exists(path)
 
     def _versions(self, name: str) -> list[str]:
-        file_system, pattern = self._hadoop_path(f"{self.root}/{name}/*/{_COMPLETE}")
+        file_system, pattern = _hadoop_path(self.spark, f"{self.root}/{name}/*/{_COMPLETE}")
         markers = file_system.globStatus(pattern) or []
         return [marker.getPath().getParent().toString() for marker in markers]
-
-    def _hadoop_path(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

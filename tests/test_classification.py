@@ -13,7 +13,15 @@ from palate.operators.classifiers import Classifier, TrainingSet
 from palate.operators.selection import train_test_split
 from palate.operators.tuning import LogisticGrid, cross_validate
 from palate.operators.vectors import index_vector, min_max_scale
-from palate.plans import classification, features, preparation_sql, scoring, study, tuning
+from palate.plans import (
+    classification,
+    feature_sets,
+    features,
+    preparation_sql,
+    scoring,
+    study,
+    tuning,
+)
 from palate.plans.experiment import Experiment, ReviewExperiment
 from palate.plans.review_model import ReviewModel
 from palate.settings import Settings
@@ -139,7 +147,7 @@ def test_roc_report_agrees_with_the_published_predictions(spark, workspace, medi
 
 
 def test_feature_sets_share_their_rows(spark, medium_tables):
-    rows = classification.compare_feature_sets(spark, medium_tables, NARROW).toPandas()
+    rows = feature_sets.compare_feature_sets(spark, medium_tables, NARROW).toPandas()
     assert set(rows.feature_set) == {"text", "country", "points", "taster_handle", "taster_text"}
     assert rows.total_rows.nunique() == rows.test_rows.nunique() == 1
     assert rows.weighted_f1.nunique() == 5

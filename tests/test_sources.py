@@ -1,6 +1,8 @@
 """Reading tables, publishing results and loading new reviews."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 
 from palate import cli
 from palate.errors import MissingColumnsError, NotPublishedError
+from palate.operators.concurrency import map_concurrently
 from palate.operators.upsert import upsert
 from palate.plans import ingestion, preparation
 from palate.sources.schemas import REVIEWS
 from palate.sources.tables import scan_table
-from palate.sources.workspace import Workspace, shared_folder
+from palate.sources.workspace import Workspace, checkpoint, shared_folder, temporary_checkpoints
 from tests.support import assert_same_rows, column, physical_plan
 
 
@@ -52,6 +55,17 @@ def test_a_failed_run_leaves_the_published_table_in_force(spark, tmp_path):
     assert workspace.read("numbers").count() == 3
 
 
+def test_only_the_checkpoints_made_in_a_block_are_deleted(spark):
+    kept = checkpoint(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    with temporary_checkpoints():
+        map_concurrently(spark, checkpoint, [kept, spark.range(4)])
+        assert len(set(folder.iterdir()) - before) == 2
+    assert set(folder.iterdir()) == before
+    assert kept.count() == 3
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
