@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_THREADS = 8
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
-) -> list[Result]:
-    """Apply ``work`` to the items from several threads, keeping their order and the job group.
 
-    An iterative fit leaves the cluster idle between its passes, and other fits fill those gaps.
+def side_by_side_fits(rows: DataFrame) -> int:
+    """How many models to fit on a stored table at once.
+
+    A fit leaves the cluster idle between its passes, and other fits fill those gaps. Once a pass
+    takes many waves of tasks the gaps no longer matter, and more fits would only cache more copies.
     """
+    waves = rows.rdd.getNumPartitions() / rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(_THREADS / max(waves, 1))
+
+
+def map_concurrently(
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    threads: int = _THREADS,
+) -> list[Result]:
+    """Apply ``work`` to the items from several threads, keeping their order and the job group."""
     with ThreadPoolExecutor(threads) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)

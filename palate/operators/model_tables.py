@@ -9,9 +9,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.functions.vectors import array_literal
 from palate.operators.classifiers import Classifier, TrainingSet
 from palate.operators.sparse_rows import as_lists
+from palate.operators.trees import read_trees
+
+_NODES = pa.schema(
+    {
+        "tree_index": pa.int32(),
+        "node_id": pa.int32(),
+        "slot": pa.int32(),
+        "threshold": pa.float64(),
+        "row_count": pa.int64(),
+        "impurity": pa.float64(),
+        "predicted_label": pa.string(),
+    }
+)
 
 
 def _objective(classifier: Classifier, training: TrainingSet) -> float:
@@ -55,45 +67,19 @@ def naive_bayes_weights(spark: SparkSession, classifier: Classifier) -> DataFram
     )
 
 
-def tree_nodes(spark: SparkSession, classifier: Classifier, folder: str) -> DataFrame:
-    """The nodes of a tree or forest on continuous slots, which is saved to ``folder`` to read them.
+def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
+    """The nodes of a tree or forest on continuous slots.
 
     The root of each ``tree_index`` has ``node_id`` 1. Node n sends rows whose value in ``slot`` is
     at most ``threshold`` to 2n and the others to 2n + 1; leaves have neither. ``row_count``, the
     Gini ``impurity`` and ``predicted_label`` describe the training rows that reach the node, each
     as often as a forest's bootstrap drew it.
     """
-    classifier.model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data")
-    if "treeID" not in saved.columns:
-        saved = saved.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
-    nodes = saved.select(F.col("treeID").alias("tree_index"), "nodeData.*")
-
-    rows = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count)
-    squares = F.aggregate("impurityStats", F.lit(0.0), lambda total, count: total + count * count)
-    split = F.when(F.col("leftChild") >= 0, F.col("split"))
-    names = array_literal(classifier.trained_labels, "string")
-    return nodes.join(F.broadcast(_node_ids(nodes)), ["tree_index", "id"]).select(
-        "tree_index",
-        "node_id",
-        split["featureIndex"].alias("slot"),
-        F.get(split["leftCategoriesOrThreshold"], 0).alias("threshold"),
-        rows.cast("long").alias("row_count"),
-        (1 - squares / (rows * rows)).alias("impurity"),
-        F.get(names, F.col("prediction").cast("int")).alias("predicted_label"),
-    )
-
-
-def _node_ids(nodes: DataFrame) -> DataFrame:
-    """Renumber nodes from Spark's pre-order ``id``. Their number is bounded by depth and trees."""
-    node_ids = {}
-    for tree, node, left, right in sorted(
-        nodes.select("tree_index", "id", "leftChild", "rightChild").collect()
-    ):
-        node_id = node_ids.setdefault((tree, node), 1)
-        if left >= 0:
-            node_ids[tree, left], node_ids[tree, right] = 2 * node_id, 2 * node_id + 1
-    columns = np.array([(*node, node_id) for node, node_id in node_ids.items()], np.int32).T
-    return nodes.sparkSession.createDataFrame(
-        pa.table(list(columns), ["tree_index", "id", "node_id"])
-    )
+    rows = []
+    for tree_index, tree in enumerate(read_trees(spark, classifier.model)):
+        for node_id, node in tree.items():
+            count = int(node.class_rows.sum())
+            impurity = 1 - np.square(node.class_rows / max(count, 1)).sum()
+            label = classifier.trained_labels[node.class_rows.argmax()]
+            rows.append((tree_index, node_id, node.slot, node.threshold, count, impurity, label))
+    return spark.createDataFrame(pa.table(list(zip(*rows)), _NODES))

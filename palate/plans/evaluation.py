@@ -10,6 +10,7 @@ from palate.operators.categories import decode_labels
 from palate.operators.selection import TEST, drop_null_rows, in_split
 from palate.operators.sizing import spread
 from palate.plans import inputs
+from palate.sources.workspace import checkpoint
 
 MODEL_AND_SPLIT = ("model_name", "split_name")
 _POINT_COLUMNS = ("point_index", "threshold", "fpr", "tpr")
@@ -103,7 +104,7 @@ def confidence_calibration(spark: SparkSession, source: str) -> DataFrame:
 def compare_models(spark: SparkSession, source: str) -> DataFrame:
     """Compare the logged models and their ensemble on the test rows."""
     everyone = ensemble.with_ensemble(inputs.logged_scores(spark, source), "review_id")
-    return ensemble.compare_models(in_split(everyone, TEST))
+    return ensemble.compare_models(checkpoint(in_split(everyone, TEST)))
 
 
 def one_vs_rest_scores(spark: SparkSession, source: str) -> DataFrame:

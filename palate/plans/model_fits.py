@@ -18,7 +18,7 @@ from palate.operators.selection import drop_null_rows
 from palate.operators.sizing import spread
 from palate.operators.vectors import min_max_scale
 from palate.plans import inputs
-from palate.sources.workspace import Workspace, temporary_checkpoints
+from palate.sources.workspace import temporary_checkpoints
 
 _NODE_COLUMNS = (
     "node_id int, slot int, threshold double, row_count bigint, impurity double,"
@@ -47,23 +47,21 @@ def fit_logistic_coefficients(
 
 
 @temporary_checkpoints()
-def _nodes(spark: SparkSession, source: str, name: str, estimator: Estimator) -> DataFrame:
-    classifier = _training(spark, source).fit(estimator)
-    with Workspace(spark).publishing(name) as folder:
-        nodes = model_tables.tree_nodes(spark, classifier, folder)
+def _nodes(spark: SparkSession, source: str, estimator: Estimator) -> DataFrame:
+    nodes = model_tables.tree_nodes(spark, _training(spark, source).fit(estimator))
     return nodes.withColumnRenamed("predicted_label", "predicted_variety")
 
 
 @inputs.empty_without_rows(_NODE_COLUMNS)
 def fit_tree_nodes(spark: SparkSession, source: str) -> DataFrame:
     """Fit one decision tree and return its nodes; node n has the children 2n and 2n + 1."""
-    return _nodes(spark, source, "stored_features_tree", decision_tree()).drop("tree_index")
+    return _nodes(spark, source, decision_tree()).drop("tree_index")
 
 
 @inputs.empty_without_rows(f"tree_index int, {_NODE_COLUMNS}")
 def fit_forest_nodes(spark: SparkSession, source: str) -> DataFrame:
     """Fit a forest of 20 trees and return every tree's nodes, counted on its bootstrap sample."""
-    return _nodes(spark, source, "stored_features_forest", random_forest())
+    return _nodes(spark, source, random_forest())
 
 
 @inputs.empty_without_rows("variety string, slot int, prior double, weight double")

@@ -7,7 +7,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Protocol
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 _COMPLETE = "_PUBLISHED"
 _LOGGED_ROWS = 20
 
-_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_checkpoints", default=None)
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 @functools.cache
@@ -52,8 +52,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     stored = df.checkpoint()
-    if (temporary := _temporary.get()) is not None:
-        temporary.append(stored)
+    if clean_up := _clean_up.get():
+        folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        clean_up.callback(_delete, df.sparkSession, folder)
     return stored
 
 
@@ -64,16 +65,24 @@ def temporary_checkpoints() -> Iterator[None]:
     Dense features are many times larger than their text, so model jobs do not leave them behind.
     Whatever is used afterwards must have been published or saved.
     """
-    made: list[DataFrame] = []
-    outer = _temporary.set(made)
-    try:
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, deleted again when the block ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4()}"
+    try:
+        yield folder
     finally:
-        _temporary.reset(outer)
-        for stored in made:
-            folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
-            file_system, path = _hadoop_path(stored.sparkSession, folder)
-            file_system.delete(path, True)
+        _delete(spark, folder)
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
 
 
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -11,7 +11,7 @@ from palate.errors import NothingToFitError
 from palate.operators import classifiers
 from palate.operators.classifiers import Classifier, TrainingSet
 from palate.operators.selection import train_test_split
-from palate.operators.tuning import LogisticGrid, cross_validate
+from palate.operators.tuning import Grid, LogisticGrid, TreeGrid, cross_validate
 from palate.operators.vectors import index_vector, min_max_scale
 from palate.plans import (
     classification,
@@ -195,17 +195,38 @@ def _stored_rows(spark, source):
     return train_test_split(rows, "review_id")
 
 
-def test_search_with_reused_fits_agrees_with_spark_ml(spark, medium_tables):
-    values = {"penalty": (0.0, 0.1), "l1_share": (0.0, 0.3), "max_iterations": (2, 60, 90)}
-    grid = LogisticGrid(classifiers.logistic_regression, values)
+SPARK_NAMES = {
+    "penalty": "regParam",
+    "l1_share": "elasticNetParam",
+    "max_iterations": "maxIter",
+    "max_depth": "maxDepth",
+    "impurity": "impurity",
+}
+PENALTIES = {"penalty": (0.0, 0.1), "l1_share": (0.0, 0.3), "max_iterations": (2, 60, 90)}
+DEPTHS = {"max_depth": (1, 7, 5), "impurity": ("entropy", "gini")}
+
+
+@pytest.mark.parametrize(
+    "grid",
+    [
+        LogisticGrid(classifiers.logistic_regression, PENALTIES),
+        TreeGrid(classifiers.decision_tree, DEPTHS),
+        TreeGrid(classifiers.random_forest, DEPTHS),
+        Grid(classifiers.decision_tree, {"max_depth": (1, 2)}),
+    ],
+    ids=["logistic", "tree", "forest", "plain"],
+)
+def test_search_with_shared_fits_agrees_with_spark_ml(spark, medium_tables, grid):
     rows = _stored_rows(spark, medium_tables).where("split_name = 'train'")
-    training = TrainingSet.of(rows, "features", "variety")
+    training = TrainingSet.of(rows, "features", "variety", index_vector)
     search = cross_validate(training, grid)
-    estimator = classifiers.logistic_regression()
-    knobs = (estimator.regParam, estimator.elasticNetParam, estimator.maxIter)
+    estimator = grid.estimator()
     stock = CrossValidator(
         estimator=estimator,
-        estimatorParamMaps=[dict(zip(knobs, s.values())) for s in grid.settings()],
+        estimatorParamMaps=[
+            {estimator.getParam(SPARK_NAMES[name]): value for name, value in setting.items()}
+            for setting in search.settings
+        ],
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
         foldCol="fold",
         parallelism=8,
