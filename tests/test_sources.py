@@ -30,7 +30,7 @@ def test_a_job_reads_a_database_like_a_folder(spark, awkward_tables, awkward_dat
     assert_same_rows(by_name.toArrow(), by_path.toArrow())
 
 
-def test_null_checks_and_column_choice_reach_the_scan(spark, small_tables):
+def test_null_filters_and_column_choice_reach_the_scan(spark, small_tables):
     plan = physical_plan(preparation.drop_incomplete_reviews(spark, small_tables))
     assert "IsNotNull(description)" in plan and "winery" not in plan
 
