@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from palate.errors import TooLargeError
 
@@ -12,6 +13,8 @@ from palate.errors import TooLargeError
 BROADCAST_KEYS = 200_000
 _BROADCAST_KEY_BYTES = 256
 
+BROADCAST_BYTES = 16 << 20
+
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect all of a table that has to be small.
@@ -25,6 +28,24 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def _value_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        return 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return F.lit(8)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table and mark it for broadcast if it fits; a larger one is joined by a shuffle.
+
+    Its columns must be numbers, strings, bytes or arrays of numbers, and cheap to read twice.
+    """
+    row_bytes = sum(map(_value_bytes, table.schema), F.lit(16).cast("long"))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle before it merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
