@@ -1,21 +1,14 @@
-"""Helpers for tasks that work on Arrow batches with NumPy.
-
-Some operators have a record for every word or byte of the corpus. A Spark row for each would be many
-times larger than the text, so a task sends the records for one destination as a single row, a
-*parcel* of compressed integer columns. Spark shuffles and groups the parcels.
-"""
+"""Helpers for tasks that work on Arrow batches with NumPy."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SIZE = np.dtype("<u8")
-
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes of ``column``. No row is cut."""
@@ -59,56 +52,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of any lengths into a parcel.
-
-    An ascending column is stored as its steps, and each byte of the values apart from the others,
-    which lets a general compressor come close to their entropy.
-    """
-    codec, header, planes = pa.Codec("zstd", 1), [], []
-    for column in columns:
-        values = column.astype(_SIZE)
-        ascends = bool((values[1:] >= values[:-1]).all())
-        first = int(values[0]) if ascends and len(values) else 0
-        if ascends:
-            values = np.diff(values, prepend=values[:1])
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        octets = values.view(np.uint8).reshape(-1, 8)
-        own = [codec.compress(octets[:, byte].copy()) for byte in range(width)]
-        header += [len(values), ascends, first, width, *map(len, own)]
-        planes += own
-    return b"".join([np.array([len(header), *header], _SIZE).tobytes(), *planes])
-
-
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    """The columns of a parcel, as signed 64-bit integers."""
-    codec, columns = pa.Codec("zstd"), []
-    fields = int.from_bytes(parcel[:8], "little")
-    header = iter(np.frombuffer(parcel, _SIZE, fields, 8).tolist())
-    rest = memoryview(parcel)[8 + 8 * fields :]
-    for length in header:
-        ascends, first, width = next(header), next(header), next(header)
-        octets = np.zeros((length, 8), np.uint8)
-        for byte in range(width):
-            size = next(header)
-            octets[:, byte] = np.frombuffer(codec.decompress(rest[:size], length), np.uint8)
-            rest = rest[size:]
-        values = octets.view(_SIZE).ravel()
-        columns.append((np.cumsum(values) + np.uint64(first) if ascends else values).view(np.int64))
-    return columns
-
-
-def deal(destinations: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Pack records into a parcel for each destination, keeping their order."""
-    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    narrow, columns = narrow[order], [column[order] for column in columns]
-    for start, end in pairwise([*run_starts(narrow), len(narrow)]):
-        yield int(narrow[start]), pack(*(column[start:end] for column in columns))
-
-
-def gather(parcels: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of several parcels, end to end, and how many records each parcel held."""
-    opened = [unpack(parcel) for parcel in parcels]
-    sizes = np.array([len(columns[0]) for columns in opened])
-    return [np.concatenate(column) for column in zip(*opened)], sizes
+def hash_words(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each of the distinct words from ``split_words``."""
+    lengths = pc.binary_length(words).to_numpy()
+    octets = np.frombuffer(words.buffers()[2] or b"", np.uint8, lengths.sum())
+    placed = ranges(np.ones(len(words), np.int64), lengths) << 8 | octets
+    sums = np.append(np.uint64(0), np.cumsum(mix(placed.view(np.uint64))))
+    return mix(np.diff(sums[np.append(0, np.cumsum(lengths))]))

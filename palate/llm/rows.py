@@ -24,23 +24,29 @@ def unit_hash(*values: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
 
 
-def one_per_id(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The columns ``id`` and ``value``, with one row for each integer ``key``.
+def drop_repeated_keys(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """Of rows that share a ``key``, keep the last in ``order``. Unique keys cost no row a shuffle."""
+    if not df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").count():
+        return df
+    last = F.max_by(F.struct(*(df[f"`{name}`"] for name in df.columns)), F.struct(*order))
+    return df.groupBy(F.col(key).alias("_key")).agg(last.alias("row")).select("row.*")
+
+
+def one_per_id(df: DataFrame, key: str, **values: Column) -> DataFrame:
+    """The column ``id`` and the named ``values``, with one row for each integer ``key``.
 
     Rows without a key are left out, since no result could name them. Rows that share a key are
-    one record, which has the greatest of their values.
+    one record, the one with the greatest values.
     """
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(value).alias("value"))
-    rows = rows.where(F.col("id").isNotNull())
-    if rows.groupBy("id").count().where(F.col("count") > 1).count():
-        return rows.groupBy("id").agg(F.max("value").alias("value"))
-    return rows
+    named = [value.alias(name) for name, value in values.items()]
+    rows = df.select(F.col(key).cast("long").alias("id"), *named).where(F.col("id").isNotNull())
+    return drop_repeated_keys(rows, "id", *values)
 
 
-def texts_by_id(docs: DataFrame, key: str, text: str) -> DataFrame:
+def texts_by_id(docs: DataFrame, key: str, text: str, **more: Column) -> DataFrame:
     """The ``id`` and ``text`` of each document, as in ``one_per_id``. A null text is empty."""
-    rows = spread(one_per_id(docs, key, text), "id", docs.select(key))
-    return rows.select("id", F.coalesce("value", F.lit("")).alias("text"))
+    rows = one_per_id(docs, key, text=F.coalesce(F.col(text), F.lit("")), **more)
+    return spread(rows, "id", docs.select(key))
 
 
 def replicate(df: DataFrame, copies: str, out: str, most: int) -> DataFrame:
