@@ -5,15 +5,19 @@ The jobs report digests of rewritten texts; call the operators for the texts the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.llm.chat import format_chats
 from palate.llm.decontamination import find_contamination
+from palate.llm.embedding_dedup import group_similar_vectors
 from palate.llm.line_dedup import drop_common_lines
 from palate.llm.mixing import mix_sources, repetition_rates
+from palate.llm.pitman_yor import score_documents
 from palate.llm.sharding import assign_shards, rendezvous_shard
 from palate.llm.simhash import group_near_duplicates
+from palate.llm.suffix_dedup import remove_repeats
+from palate.llm.toxicity import ToxicityModel
 from palate.sources.tables import read_table
 
 SHARD_WEIGHTS = (1.0,) * 40
@@ -23,6 +27,22 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents", "doc_id", "text")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` that models do not learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
+
+
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The toxicity labels to learn from; the other quarter is left for measuring the model."""
+    return read_table(spark, source, "labels", "doc_id", "toxic").where(~held_out(4))
+
+
+def score_fluency(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a Pitman-Yor trigram model learnt from six sevenths of them."""
+    scores = score_documents(_texts(spark, source), learn_from=~held_out(7))
+    return scores.select("doc_id", held_out(7).alias("held_out"), *scores.columns[1:])
+
+
 def render_conversations(spark: SparkSession, source: str) -> DataFrame:
     """Render as ChatML the logged conversations that no other one continues."""
     return format_chats(read_table(spark, source, "conversations", "conv_id", "turn", "role", "text"))
@@ -67,7 +87,33 @@ def shard_documents(spark: SparkSession, source: str) -> DataFrame:
     return assign_shards(records, "doc_id", SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
+def group_similar_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of 0.9 or more."""
+    embeddings = read_table(spark, source, "embeddings", "vec_id", "embedding")
+    return group_similar_vectors(embeddings, threshold=0.9)
+
+
 def remove_common_lines(spark: SparkSession, source: str) -> DataFrame:
     """Drop the long lines that three or more documents hold, from all but the last of them."""
     cleaned = drop_common_lines(_texts(spark, source), min_length=20, min_documents=3)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with the labels of one quarter of them held out."""
+    docs = _texts(spark, source)
+    scores = ToxicityModel.fit(docs, training_labels(spark, source)).score(docs, threshold=0.3)
+    predicted = F.col("rejected").cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(4).alias("held_out"), "score", predicted)
+
+
+def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut from the documents every 100-byte string that also starts earlier in the corpus."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(_texts(spark, source), length=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
