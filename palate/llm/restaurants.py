@@ -10,6 +10,7 @@ level independent, so a sweep reseats a whole level at once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -42,6 +43,11 @@ class TableSampler:
             joins = row[1:] + np.log(seated - discount * np.arange(1, seated + 1))
             self._table[seated + 1, 1 : seated + 2] = np.append(np.logaddexp(row[:-1], joins), 0.0)
         self._logits = np.linspace(-16, min(30 / (1 - discount), 600), 8192)
+        # With few tables one of them seats nearly everybody, and the saddle point is off by a power
+        # of their number. Shifting that number makes it exact in this limit too.
+        self._power = (discount - 0.5) / (1 - discount)
+        misfit = math.sqrt(2 * math.pi * (1 - discount)) / math.gamma(1 - discount)
+        self._shift = misfit ** (1 / self._power) / discount if abs(self._power) > 1e-6 else 0.0
         self._excesses = np.log(self._table_size(self._logits)[1] - 1)
 
     def _table_size(self, logit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +65,8 @@ class TableSampler:
         logit = np.interp(np.log((c - t + 1 / 6) / t), self._excesses, self._logits)
         total, _, variance = self._table_size(logit)
         exponent = t * (np.log(total / t) + 1) + c * np.logaddexp(0, -logit)
-        logs[:, large] = exponent - np.log(t * np.sqrt(variance))
+        few = self._power * np.log1p(self._shift * c**self.discount / t)
+        logs[:, large] = exponent - np.log(t * np.sqrt(variance)) + few
         return logs
 
     def _choose(self, customers: np.ndarray, weight: np.ndarray, options: np.ndarray) -> np.ndarray:
