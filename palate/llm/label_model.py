@@ -2,8 +2,8 @@
 
 A document's hidden label makes each voter more or less likely to vote. Voters also echo each other,
 and counting an echo as fresh evidence would make the model overconfident. So each voter depends on
-the label and on one other voter, along the tree of their strongest dependences (Chow and Liu, 1968).
-Expectation maximisation learns the tree and the rates; known labels, if any, anchor it.
+the label and on at most one other voter, along the tree of their strongest dependences (Chow and
+Liu, 1968). Expectation maximisation learns the tree and the rates; known labels, if any, anchor it.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ class LabelModel:
         joint = _joint_rates(votes, weights)
         apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
         information = np.einsum("y,yijab->ij", prior, joint * np.log(joint / apart))
-        return cls(prior, joint, _spanning_tree(information))
+        # By the Bayesian information criterion, an edge must pay for its two parameters.
+        price = np.log(weights.sum() + 2) / (weights.sum() + 1)
+        return cls(prior, joint, [e for e in _spanning_tree(information) if information[e] > price])
 
     @property
     def rates(self) -> np.ndarray:
@@ -78,11 +80,15 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of votes."""
-        acts = votes.T.astype(int)
+        acts, parents = votes.T.astype(int), {child: parent for parent, child in self.edges}
+        alone = np.stack([1 - self.rates, self.rates], axis=-1)
         given = self.joint / self.joint.sum(axis=4, keepdims=True)
-        logs = np.log(self.prior[:, None] * self.joint[:, 0, 0].sum(axis=-1)[:, acts[0]])
-        for parent, child in self.edges:
-            logs += np.log(given[:, parent, child][:, acts[parent], acts[child]])
+        logs = np.log(self.prior[:, None])
+        for voter, act in enumerate(acts):
+            if (parent := parents.get(voter)) is None:
+                logs = logs + np.log(alone[:, voter][:, act])
+            else:
+                logs = logs + np.log(given[:, parent, voter][:, acts[parent], act])
         return np.exp(logs[1] - np.logaddexp(*logs))
 
     def accuracies(self, positive: np.ndarray) -> np.ndarray:
