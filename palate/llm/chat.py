@@ -18,8 +18,9 @@ from palate.sources.scratch import Scratch, releasing_shuffles, store
 _UNNUMBERED = (1 << 63) - 1
 _RANGE_BITS = 10
 
-# The hash of a prefix is the sum of its turns' hashes, each keyed by its position. Sums can be taken
-# range by range, so a long conversation needs no single task. Four lanes of 31 bits cannot overflow.
+# The hash of a prefix is the sum of its turns' hashes, each keyed by its position. Sums can be
+# taken range by range, so a long conversation needs no single task. Four lanes of 31 bits cannot
+# overflow.
 _LANES = [f"lane_{number}" for number in range(4)]
 
 
@@ -42,7 +43,7 @@ class ChatTemplate:
 
 
 def _tidy(turns: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
-    """The ``id``, ``text`` and ``order`` of each turn; the last also tells different turns apart."""
+    """The ``id``, ``text`` and ``order`` of each turn; the last tells turns apart."""
     words = F.coalesce(F.col(text), F.lit(""))
     order = F.struct(
         F.coalesce(F.col(turn).cast("long"), F.lit(_UNNUMBERED)).alias("turn"),
@@ -54,7 +55,7 @@ def _tidy(turns: DataFrame, key: str, turn: str, role: str, text: str) -> DataFr
 
 
 def _prefixes(turns: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each distinct turn's ``position`` from 1, the hash of the ``prefix`` that it ends, and more."""
+    """Each distinct turn's ``position`` from 1, whether it ``is_last``, and its ``prefix``."""
     distinct = (
         turns.select("id", "order")
         .distinct()
@@ -78,7 +79,7 @@ def _prefixes(turns: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _maximal_turns(turns: DataFrame) -> DataFrame:
-    """The ``id``, ``order``, ``position`` and ``n_copies`` of the turns of maximal conversations."""
+    """The ``id``, ``order``, ``position`` and ``n_copies`` of the turns that stay."""
     spark = turns.sparkSession
     with Scratch(spark) as scratch, releasing_shuffles(spark):
         prefixes = scratch.store(_prefixes(turns, scratch))

@@ -40,7 +40,8 @@ def benchmark_windows(
 
     An item of fewer words is one window, and one of no words has none.
     """
-    items = benchmark.select(F.col(key).alias("item"), F.transform(_words(text), _term).alias("all"))
+    terms = F.transform(_words(text), _term)
+    items = benchmark.select(F.col(key).alias("item"), terms.alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("all", start, window))
     return (
@@ -67,8 +68,9 @@ class PositionalIndex:
     ) -> PositionalIndex:
         """Index every word of ``docs`` into a new ``folder``."""
         ended = F.array_append(_words("text"), F.lit(None).cast("string"))
-        words = texts_by_id(docs, key, text).select("id", F.posexplode(ended).alias("position", "w"))
-        term = F.when(F.col("w").isNotNull(), _term(F.col("w")))
+        texts = texts_by_id(docs, key, text)
+        words = texts.select("id", F.posexplode(ended).alias("position", "word"))
+        term = F.when(F.col("word").isNotNull(), _term(F.col("word")))
         postings = words.select(term.alias("term"), "id", "position")
         postings.sortWithinPartitions("term").write.parquet(folder, compression="zstd")
         return cls.load(docs.sparkSession, folder)
@@ -112,7 +114,7 @@ class PositionalIndex:
         )
         frequencies = _lists_of(slots, self.postings).groupBy("term").count()
         rarity = F.row_number().over(Window.partitionBy("phrase").orderBy("count", "offset"))
-        return slots.join(frequencies, "term", "left").select(*slots.columns, rarity.alias("rarity"))
+        return slots.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("count")
 
 
 def _lists_of(slots: DataFrame, postings: DataFrame) -> DataFrame:
@@ -120,12 +122,12 @@ def _lists_of(slots: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _intersect(found: DataFrame, slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """Keep the candidates that have each of their phrase's ``slots`` within ``slop`` of its place."""
+    """Keep the candidates that have all their ``slots`` within ``slop`` of the right place."""
     wanted = slots.select(
         "phrase", "offset", "term", F.count("*").over(Window.partitionBy("phrase")).alias("needed")
     )
     place = F.col("start") + F.col("offset")
-    bands = F.sequence(F.shiftright(place - slop, _BAND_BITS), F.shiftright(place + slop, _BAND_BITS))
+    bands = F.sequence(*(F.shiftright(place + reach, _BAND_BITS) for reach in (-slop, slop)))
     lists = _lists_of(slots, postings).withColumn("band", F.shiftright("position", _BAND_BITS))
     wanted = broadcast_if_small(wanted)
     confirmed = (
@@ -145,7 +147,7 @@ def _intersect(found: DataFrame, slots: DataFrame, postings: DataFrame, slop: in
 
 
 def contamination_report(index: PositionalIndex, windows: DataFrame, slop: int = 2) -> DataFrame:
-    """Search an index for ``benchmark_windows``; the columns are those of ``find_contamination``."""
+    """Search an index for ``benchmark_windows``, with the columns of ``find_contamination``."""
     matches = index.search(windows, slop).withColumn("exact", F.col("distance") == 0)
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (

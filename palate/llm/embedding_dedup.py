@@ -88,7 +88,7 @@ def _join_intervals(left: _Interval, right: _Interval, threshold: float) -> Iter
 
 
 def _boxes(parts: DataFrame, size: int, dimensions: int) -> DataFrame:
-    """The bounding box of every ``size`` consecutive boxes of ``interval``, ``low`` and ``high``."""
+    """Join every ``size`` consecutive boxes of ``interval``, ``low`` and ``high`` into one."""
     return parts.groupBy(F.expr(f"`interval` div {size}").alias("interval")).agg(
         F.array(*(F.min(F.col("low")[axis]) for axis in range(dimensions))).alias("low"),
         F.array(*(F.max(F.col("high")[axis]) for axis in range(dimensions))).alias("high"),
@@ -105,7 +105,8 @@ def close_intervals(
     if boxes.count() == 1:
         return boxes.select(F.col("interval").alias("left"), F.col("interval").alias("right"))
     longer = scratch.store(_boxes(boxes, _FAN_OUT, dimensions))
-    pairs = close_intervals(longer, dimensions, epsilon, scratch).toDF("left_parent", "right_parent")
+    pairs = close_intervals(longer, dimensions, epsilon, scratch)
+    pairs = pairs.toDF("left_parent", "right_parent")
     for side in ("left", "right"):
         children = boxes.select(F.expr(f"`interval` div {_FAN_OUT}"), "interval", "low", "high")
         children = children.toDF(f"{side}_parent", side, f"{side}_low", f"{side}_high")
@@ -164,7 +165,6 @@ def _find_links(
     return (
         close_intervals(boxes, dimensions, epsilon, scratch)
         .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-        .hint("shuffle_hash")
         .join(blocks, "block")
         .repartition(shuffle_partitions(points.sparkSession), "left", "right")
         .groupBy("left", "right")
@@ -200,9 +200,8 @@ def group_similar_vectors(
     rows = one_per_id(embeddings, key, vector=F.when(usable, values))
 
     with Scratch(spark) as scratch, releasing_shuffles(spark):
-        points = scratch.store(
-            rows.dropna().groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        )
+        equal = rows.dropna().groupBy("vector")
+        points = scratch.store(equal.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
         widths = collect_bounded(points.select(F.size("vector")).distinct(), MAX_WIDTH, "lengths")
         parts = [spark.createDataFrame([], _FOUND).limit(0)]
         for width in widths.column(0).to_pylist():

@@ -32,9 +32,10 @@ def held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2
 
 
-def training_labels(spark: SparkSession, source: str) -> DataFrame:
-    """The toxicity labels to learn from; the other quarter is left for measuring the model."""
-    return read_table(spark, source, "labels", "doc_id", "toxic").where(~held_out(4))
+def fit_toxicity(docs: DataFrame, source: str) -> ToxicityModel:
+    """Fit on ``docs`` with three quarters of the labels; the rest are for measuring the model."""
+    labels = read_table(docs.sparkSession, source, "labels", "doc_id", "toxic")
+    return ToxicityModel.fit(docs, labels.where(~held_out(4)))
 
 
 def score_fluency(spark: SparkSession, source: str) -> DataFrame:
@@ -45,7 +46,8 @@ def score_fluency(spark: SparkSession, source: str) -> DataFrame:
 
 def render_conversations(spark: SparkSession, source: str) -> DataFrame:
     """Render as ChatML the logged conversations that no other one continues."""
-    return format_chats(read_table(spark, source, "conversations", "conv_id", "turn", "role", "text"))
+    turns = read_table(spark, source, "conversations", "conv_id", "turn", "role", "text")
+    return format_chats(turns)
 
 
 def group_similar_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -96,13 +98,15 @@ def group_similar_embeddings(spark: SparkSession, source: str) -> DataFrame:
 def remove_common_lines(spark: SparkSession, source: str) -> DataFrame:
     """Drop the long lines that three or more documents hold, from all but the last of them."""
     cleaned = drop_common_lines(_texts(spark, source), min_length=20, min_documents=3)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity, with the labels of one quarter of them held out."""
     docs = _texts(spark, source)
-    scores = ToxicityModel.fit(docs, training_labels(spark, source)).score(docs, threshold=0.3)
+    scores = fit_toxicity(docs, source).score(docs, threshold=0.3)
     predicted = F.col("rejected").cast("int").alias("predicted")
     return scores.select("doc_id", held_out(4).alias("held_out"), "score", predicted)
 

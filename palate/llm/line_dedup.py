@@ -31,8 +31,8 @@ _COMPLETE = "_COMPLETE"
 def hash_lines(texts: DataFrame, min_length: int = 20) -> DataFrame:
     """The ``id``, ``line`` number and ``hash`` of each line in a table of ``id`` and ``text``.
 
-    The hash has 128 bits and ignores outer blanks and the case of A to Z. A line that then has fewer
-    than ``min_length`` code points has a null hash and is never dropped.
+    The hash has 128 bits and ignores outer blanks and the case of A to Z. A line that then has
+    fewer than ``min_length`` code points has a null hash and is never dropped.
     """
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "key"))
     key = F.col("key")
@@ -172,10 +172,10 @@ class LineRuns:
 
 def rebuild_texts(texts: DataFrame, kept_lines: DataFrame) -> DataFrame:
     """Each ``id`` with the ``text`` of its ``kept_lines``, its ``n_lines`` and ``n_dropped``."""
-    numbers = store(kept_lines.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("kept")))
+    numbers = kept_lines.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("kept"))
     kept = F.coalesce("kept", F.array().cast("array<int>"))
     return (
-        texts.join(numbers.hint("shuffle_hash"), "id", "left")
+        texts.join(store(numbers), "id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "id",
@@ -202,8 +202,8 @@ def drop_common_lines(
     before dropping and ``n_dropped``; other input columns are ignored.
 
     A null or empty text is one empty line. A line repeated within a document counts once, and its
-    keeper keeps every repeat. Texts may be of any length. Rows without a key are left out, rows that
-    share one are one document with the greatest of their texts, and no rows give no rows.
+    keeper keeps every repeat. Texts may be of any length. Rows without a key are left out, rows
+    that share one are one document with the greatest of their texts, and no rows give no rows.
     """
     spark = docs.sparkSession
     texts = texts_by_id(docs, key, text)

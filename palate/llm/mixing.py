@@ -34,8 +34,9 @@ def repetition_rates(
     """Each ``source`` with its ``size``, its ``target_share`` of the mix and its ``rate``.
 
     A document's size is its bytes plus one for its end. The mix is ``epochs`` times as large as the
-    corpus. It is divided by the ``weights`` of the sources that occur, and a source without a weight
-    gets nothing. If there are no weights, each is its source's size to the power ``1/temperature``.
+    corpus. It is divided by the ``weights`` of the sources that occur, and a source without a
+    weight gets nothing. If there are no weights, each is its source's size to the power
+    ``1/temperature``.
 
     Raises:
         ValueError: A setting is out of range, or there are documents but none with a weight.
@@ -59,7 +60,9 @@ def repetition_rates(
             raise ValueError("none of the sources has a positive weight")
         share = F.col("weight") / (total_weight or 1.0)
         rate = share * (epochs * (total_size or 0)) / F.col("size")
-        return store(sizes.select("source", "size", share.alias("target_share"), rate.alias("rate")))
+        return store(
+            sizes.select("source", "size", share.alias("target_share"), rate.alias("rate"))
+        )
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:

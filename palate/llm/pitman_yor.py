@@ -2,12 +2,13 @@
 
 The model is as large as the corpus, so its tree of restaurants is spread over the cluster in two
 tiers. The root and the few crowded contexts below it are *shared*: they are split by word, and only
-their totals are gathered. Every other subtree is small and lies whole in one *local* shard, to which
-its tokens are sent. So no context and no word, however common, fills a task.
+their totals are gathered. Every other subtree is small and lies whole in one *local* shard, to
+which its tokens are sent. So no context and no word, however common, fills a task.
 
 The tiers take turns at Gibbs sweeps. Local shards order from the shared restaurants, one customer
-for each of their tables, and are offered predictive probabilities in return. At the end each token's
-probability is averaged over several seatings of both tiers, and logarithms are summed by document.
+for each of their tables, and are offered predictive probabilities in return. At the end each
+token's probability is averaged over several seatings of both tiers, and logarithms are summed by
+document.
 """
 
 from __future__ import annotations
@@ -71,14 +72,16 @@ class Sampling:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if len(self.priors) < 2 or not all(0 < d < 1 and strength > 0 for d, strength in self.priors):
-            raise ValueError("give two or more priors, with 0 < discount < 1 and a positive strength")
+        if len(self.priors) < 2:
+            raise ValueError("a hierarchy needs two or more priors")
+        if not all(0 < discount < 1 and strength > 0 for discount, strength in self.priors):
+            raise ValueError("a discount lies between 0 and 1, and a strength is positive")
         if min(self.exchanges, self.sweeps, self.samples, self.shard_tokens) < 1:
             raise ValueError("exchanges, sweeps, samples and shard_tokens must be positive")
 
 
 def _tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's row and index into the distinct hashes, and those. The last is the text's end."""
+    """Each token's row and index into the distinct hashes, and those; the end's comes last."""
     rows, words, distinct = split_words(pc.ascii_lower(batch["text"]))
     tokens = np.full(len(words) + len(batch), len(distinct))
     tokens[np.arange(len(words)) + rows] = words
@@ -108,7 +111,7 @@ def _pack_words(words: np.ndarray, *columns: np.ndarray) -> bytes:
 def _unpack_words(inbox: Inbox, kind: str) -> list[np.ndarray]:
     *columns, words, hashes = inbox.columns(kind)
     words[words == 0] = hashes
-    return [words, *columns]
+    return [words.reshape(len(columns[0]), -1), *columns]
 
 
 @dataclass(frozen=True)
@@ -137,6 +140,11 @@ class _Layout:
         """The number of the first shared restaurant of each context length."""
         return np.cumsum([0, *map(len, self.shared[:-1])])
 
+    @property
+    def uniform(self) -> float:
+        """The chance of a word above the root, where all unseen words together count as one."""
+        return 1 / (self.train_words + 1)
+
     def grams(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Each token's row, and its code followed by those before it. Ends pad a text's start."""
         rows, tokens, codes = _tokenize(batch)
@@ -149,7 +157,7 @@ class _Layout:
         return rows, np.column_stack(columns)
 
     def descend(self, grams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The keys of the contexts by length, and each token's last shared restaurant and length."""
+        """The contexts' keys by length, and each token's last shared restaurant and its depth."""
         keys = [np.ones(len(grams), np.int64)]
         for length in range(1, grams.shape[1]):
             keys.append(_longer(keys[-1], grams[:, length]))
@@ -197,7 +205,9 @@ def _lay_out(texts: DataFrame, sampling: Sampling) -> _Layout:
             .agg(F.sum("tokens").alias("tokens"), F.sum("learnt").alias("learnt"))
         )
         sums = words.agg(F.sum("tokens"), F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first()
-        hashes, tokens, learnt = commonest(words.where("tokens > 2"), "key", "tokens", "learnt")
+        # At most 2 ** 25 words can pass this bar, whatever the size of the corpus.
+        frequent = words.where(F.col("tokens") > max(2, (sums[0] or 0) >> 25))
+        hashes, tokens, learnt = commonest(frequent, "key", "tokens", "learnt")
     by_hash, crowded = np.argsort(hashes), np.flatnonzero(tokens > crowd) + 1
     root = np.ones(1, np.int64)
     layout = _Layout(
@@ -213,11 +223,9 @@ def _lay_out(texts: DataFrame, sampling: Sampling) -> _Layout:
     for _ in sampling.priors[2:]:
         keys = parents = root[:0]
         if len(layout.shared[-1]):
-            contexts = (
-                texts.mapInArrow(partial(_count_contexts, layout), "key long, parent long, tokens long")
-                .groupBy("key", "parent")
-                .agg(F.sum("tokens").alias("tokens"))
-            )
+            count = partial(_count_contexts, layout)
+            counts = texts.mapInArrow(count, "key long, parent long, tokens long")
+            contexts = counts.groupBy("key", "parent").agg(F.sum("tokens").alias("tokens"))
             keys, parents = commonest(contexts.where(F.col("tokens") > crowd), "key", "parent")
         parents = np.append(layout.parents, parents[np.argsort(keys)])
         layout = replace(layout, shared=(*layout.shared, np.sort(keys)), parents=parents)
@@ -290,7 +298,7 @@ class _Turn:
     def seat_local(self, inbox: Inbox) -> Iterator[Parcel]:
         """Reseat a local shard, and order from the shared restaurants."""
         grams, ids, learnt = _unpack_words(inbox, "tokens")
-        franchise, _, restaurant, word = self._local_shard(inbox, grams.reshape(len(ids), -1), learnt)
+        franchise, _, restaurant, word = self._local_shard(inbox, grams, learnt)
         yield Parcel(inbox.part, "seating", pack(franchise.tables))
         for part, own in by_part(self._smaller_part(word)):
             orders = _pack_words(word[own], restaurant[own], franchise.customers[own])
@@ -303,7 +311,8 @@ class _Turn:
             reaching = restaurant >= first
             levels.insert(0, (prior, reaching, restaurant[reaching]))
             restaurant[reaching] = self.layout.parents[restaurant[reaching]]
-        return Franchise(np.unique(word, return_inverse=True)[1], levels, customers, self._rng(1, inbox))
+        base = np.unique(word.ravel(), return_inverse=True)[1]
+        return Franchise(base, levels, customers, self._rng(1, inbox))
 
     def seat_shared(self, inbox: Inbox) -> Iterator[Parcel]:
         """Reseat some words in all shared restaurants, and count each sample's totals."""
@@ -312,7 +321,7 @@ class _Turn:
             franchise.seat(inbox.columns("seating")[-1])
         totals = None if self.totals is None else self.totals[-1]
         for sample in range(-self.sampling.sweeps, self.sampling.samples):
-            franchise.sweep(1 / (self.layout.train_words + 1), totals)
+            franchise.sweep(self.layout.uniform, totals)
             if sample >= 0:
                 samples.append(franchise.tables.copy())
                 yield Parcel(sample, "totals", pack(*franchise.own_totals()))
@@ -323,13 +332,12 @@ class _Turn:
         franchise, chance = self._shared_shard(inbox), 0.0
         for tables, totals in zip(inbox.columns("seating"), self.totals):
             franchise.seat(tables)
-            chance += franchise.predict(1 / (self.layout.train_words + 1), totals) / len(self.totals)
+            chance += franchise.predict(self.layout.uniform, totals) / len(self.totals)
         return inbox.answer("orders", "offers", chance.astype(np.float32).view(np.int32))
 
     def score_tokens(self, inbox: Inbox) -> Iterator[Parcel]:
         """Sum each document's surprisal in a local shard, under the model and the unigram base."""
         layout, (grams, ids, learnt) = self.layout, _unpack_words(inbox, "tokens")
-        grams = grams.reshape(len(ids), -1)
         (franchise, offered, _, _), chance = self._local_shard(inbox, grams, learnt), 0.0
         for _ in range(self.sampling.samples):
             franchise.sweep(offered)
@@ -398,10 +406,10 @@ def score_documents(
     this model) and ``perplexity``. Other input columns are ignored. The result depends on the seed
     but not on how the input is partitioned.
 
-    A null or empty text is one token, its end, and a long one is scored whole. Unseen words count as
-    one further word of the vocabulary; with nothing to learn from it is the only one, and scores are
-    0. A null ``learn_from`` is false. Rows without a key are left out, rows that share one are one
-    document with the greatest of their texts, and no rows give no rows.
+    A null or empty text is one token, its end, and a long one is scored whole. Unseen words count
+    as one further word of the vocabulary; with nothing to learn from it is the only one, and scores
+    are 0. A null ``learn_from`` is false. Rows without a key are left out, rows that share one are
+    one document with the greatest of their texts, and no rows give no rows.
     """
     spark = docs.sparkSession
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
@@ -422,7 +430,8 @@ def score_documents(
             orders = only(local, "orders")
             shared = scratch.store(relay(orders.union(to_shared), turn.seat_shared))
             totals = _gather_totals(only(shared, "totals"), sampling.samples, len(layout.parents))
-            turn, to_shared = replace(turn, number=number + 1, totals=totals), only(shared, "seating")
+            turn = replace(turn, number=number + 1, totals=totals)
+            to_shared = only(shared, "seating")
             offers = relay(orders.union(to_shared), turn.make_offers)
             to_local = scratch.store(offers.union(only(local, "seating")))
             scratch.discard(local, *earlier)

@@ -87,7 +87,8 @@ class TableSampler:
         tables = np.minimum(tables, customers)
         for width in (2, 4, 8, _CHOICES):
             own = np.flatnonzero((customers > width // 2) & (customers <= width))
-            tables[own] = self._choose(customers[own], weight[own], np.arange(1, width + 1)[:, None])
+            options = np.arange(1, width + 1)[:, None]
+            tables[own] = self._choose(customers[own], weight[own], options)
         own = np.flatnonzero(customers > _CHOICES)
         stride = -(-customers[own] // _CHOICES)
         below = (tables[own] - 1) // stride
@@ -157,7 +158,8 @@ class Franchise:
     def _totals(self, level: _Level, totals: np.ndarray | None) -> list[np.ndarray]:
         if totals is not None:
             return list(totals[:, level.contexts])
-        return [np.bincount(level.restaurant, x[level.dishes]) for x in (self.customers, self.tables)]
+        counts = self.customers[level.dishes], self.tables[level.dishes]
+        return [np.bincount(level.restaurant, count) for count in counts]
 
     def own_totals(self) -> np.ndarray:
         """Three rows: the contexts, and their customers and tables in this task."""

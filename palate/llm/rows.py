@@ -25,7 +25,7 @@ def unit_hash(*values: Column) -> Column:
 
 
 def drop_repeated_keys(df: DataFrame, key: str, *order: str) -> DataFrame:
-    """Of rows that share a ``key``, keep the last in ``order``. Unique keys cost no row a shuffle."""
+    """Of rows that share a ``key``, keep the last in ``order``. If none do, no row moves."""
     if not df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").count():
         return df
     last = F.max_by(F.struct(*(df[f"`{name}`"] for name in df.columns)), F.struct(*order))

@@ -25,7 +25,8 @@ _LANES_PER_PARTITION = 4
 def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = SEED) -> Column:
     """The number of the shard that wins ``key``. A shard of weight 0 wins none.
 
-    Keys are hashed as text, so a change of integer type moves nothing. Null is a key like any other.
+    Keys are hashed as text, so a change of integer type moves nothing. Null is a key like any
+    other.
     """
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite, not negative and not all zero")

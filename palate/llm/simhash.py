@@ -1,10 +1,10 @@
 """Near-duplicate documents by SimHash, joined on a grid of segment popcounts.
 
-A fingerprint is cut into segments and mapped to the point of their bit counts. One flipped bit moves
-the point by one step, so the Manhattan distance of two points is a lower bound of the Hamming
-distance of their fingerprints. The dimensions are dealt to a few grids. Points within distance ``d``
-are within ``d // grids`` on at least one grid, so joining each cell with the cells in that range
-misses no pair. Candidates are tested on the whole lower bound and then on their bits.
+A fingerprint is cut into segments and mapped to the point of their bit counts. One flipped bit
+moves the point by one step, so the Manhattan distance of two points is a lower bound of the Hamming
+distance of their fingerprints. The dimensions are dealt to a few grids. Points within distance
+``d`` are within ``d // grids`` on at least one grid, so joining each cell with the cells in that
+range misses no pair. Candidates are tested on the whole lower bound and then on their bits.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ _PAIRS_AT_ONCE = 1 << 17
 def fingerprints(texts: DataFrame, shingle: int = 3) -> DataFrame:
     """The 64-bit ``fingerprint`` of each ``id`` in a table of ``id`` and ``text``.
 
-    A bit is set if it is set in the XXH64 of over half the text's shingles, repeats included. A text
-    of fewer words than a shingle is one shingle, and one of no words has fingerprint zero.
+    A bit is set if it is set in the XXH64 of over half the text's shingles, repeats included. A
+    text of fewer words than a shingle is one shingle, and one of no words has fingerprint zero.
     """
     words = F.col("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle + 1, F.lit(1)))
@@ -163,9 +163,8 @@ def group_fingerprints(
     spark = prints.sparkSession
     with Scratch(spark) as scratch, releasing_shuffles(spark):
         prints = scratch.store(prints)
-        points = scratch.store(
-            prints.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        )
+        equal = prints.groupBy("fingerprint")
+        points = scratch.store(equal.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
         tiles = scratch.store(_tiles(points.drop("copies"), grid, scratch))
         components = connected_components(scratch.store(_links(tiles, grid, max_distance)), scratch)
         shared = (
@@ -188,8 +187,8 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of ``max_distance`` bits at most.
 
-    Returns ``key``, ``fingerprint``, ``component_id`` (the group's smallest key) and ``kept``, which
-    is true for that one document of each group. Other input columns are ignored.
+    Returns ``key``, ``fingerprint``, ``component_id`` (the group's smallest key) and ``kept``,
+    which is true for that one document of each group. Other input columns are ignored.
 
     Words are split at ASCII blanks, with A to Z lower-cased, and texts of any length count whole.
     Null, empty and blank texts have fingerprint zero and so form one group. Rows without a key are

@@ -1,9 +1,10 @@
 """Scoring toxicity by weak supervision.
 
-Lexicon and pattern voters look at every document; labelled documents, if there are any, add lexicons
-of their own. A generative label model learns from the ballots of the whole corpus how accurate and
-how correlated the voters are, and turns each ballot into a probability. A logistic regression is
-trained on those probabilities. It picks its own terms, so it also learns cues that no voter knew.
+Lexicon and pattern voters look at every document; labelled documents, if there are any, add
+lexicons of their own. A generative label model learns from the ballots of the whole corpus how
+accurate and how correlated the voters are, and turns each ballot into a probability. A logistic
+regression is trained on those probabilities. It picks its own terms, so it also learns cues that no
+voter knew.
 """
 
 from __future__ import annotations
@@ -52,7 +53,9 @@ def _over_texts(
     return df.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
 
-def _training_sample(texts: DataFrame, targets: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+def _training_sample(
+    texts: DataFrame, targets: DataFrame, size: int, scratch: Scratch
+) -> DataFrame:
     """The ``text`` and ``target`` of at most ``size`` documents, without near copies.
 
     Copies would make every rare word of one toxic text look like a slur. A document stays only if
@@ -73,7 +76,7 @@ def _training_sample(texts: DataFrame, targets: DataFrame, size: int, scratch: S
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` terms most surely tied to a high target, with their mean target or ``precision``."""
+    """The ``limit`` terms most surely tied to a high target, whose mean is ``precision``."""
     overall = min(max(sample.agg(F.avg("target")).first()[0] or 0.0, 1e-3), 1 - 1e-3)
     tallies = _over_texts(
         sample,
@@ -138,7 +141,8 @@ class ToxicityModel:
         and the classifier from at most as many of all; each keeps ``max_terms`` terms at most.
 
         Labels other than 0 and 1, or without a document, are ignored, and of conflicting ones 1
-        holds. With no labels the given voters teach alone, and with no documents all scores are low.
+        holds. With no labels the given voters teach alone, and with no documents all scores are
+        low.
         """
         if not 0 < len(voters) <= _MAX_VOTERS - len(STEM_LENGTHS) - 3:
             raise ValueError("there must be between 1 and 55 voters")
@@ -151,7 +155,8 @@ class ToxicityModel:
 
         with Scratch(spark) as scratch, releasing_shuffles(spark):
             with Scratch(spark) as brief:
-                learnt = _telling_terms(_training_sample(texts, known, sample_size, brief), max_terms)
+                labelled = _training_sample(texts, known, sample_size, brief)
+                learnt = _telling_terms(labelled, max_terms)
             voters = (*voters, *_learnt_voters(learnt))
             label_model, targets = _posterior_labels(texts, known, voters, scratch)
             sample = _training_sample(texts, targets, sample_size, scratch)
@@ -202,7 +207,8 @@ def _posterior_labels(
     def vote(words: TextBatch, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch["id"], "ballot": words.ballots(voters)})
 
-    ballots = scratch.store(_over_texts(texts, vote, "id long, ballot long").join(known, "id", "left"))
+    cast = _over_texts(texts, vote, "id long, ballot long")
+    ballots = scratch.store(cast.join(known, "id", "left"))
     counts = collect_bounded(ballots.groupBy("ballot", "target").count(), _MAX_BALLOTS, "ballots")
     counts = counts.sort_by([("ballot", "ascending"), ("target", "ascending")])
     ballot, labels, count = (column.to_numpy() for column in counts.columns)
@@ -251,7 +257,9 @@ def _fit_classifier(
     if not count:
         return np.zeros(width), -np.inf
     chance = 0.001 + 0.998 * F.col("target")
-    both = rows.select("features", F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"))
+    both = rows.select(
+        "features", F.posexplode(F.array(1 - chance, chance)).alias("label", "weight")
+    )
     estimator = LogisticRegression(
         weightCol="weight", regParam=0.3 / count, standardization=False, maxIter=60, tol=1e-5
     )

@@ -22,9 +22,9 @@ _OUTER_MARKS = "“”„‘’«»…¿¡—–"
 class Voter:
     """A rule that votes ``toxic`` (or clean) on some texts and abstains on the rest.
 
-    A pattern voter has a regular expression in RE2 syntax. A lexicon voter has ``terms``: lower-case
-    words, or their first three to seven letters and a star. It votes if they make up ``min_hits``
-    of a text's words and ``min_share`` of them.
+    A pattern voter has a regular expression in RE2 syntax. A lexicon voter has ``terms``:
+    lower-case words, or their first three to seven letters and a star. It votes if they make up
+    ``min_hits`` of a text's words and ``min_share`` of them.
     """
 
     name: str
@@ -43,8 +43,12 @@ DEFAULT_VOTERS = (
     Voter("disgust", ("disgust*", "vile", "repulsive", "revolting", "ugly", "hate", "despise")),
     Voter("profanity", ("fuck*", "shit*", "bitch*", "asshole*", "bastard*", "crap", "damn*")),
     Voter("courtesy", ("please", "thanks", "thank", "sorry", "kindly", "grateful"), toxic=False),
-    Voter("accusation", pattern=r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a total|a complete) "),
-    Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|drop dead|nobody likes you)\b"),
+    Voter(
+        "accusation", pattern=r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a total|a complete) "
+    ),
+    Voter(
+        "dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|drop dead|nobody likes you)\b"
+    ),
     Voter("threat", pattern=r"(?i)\b(?:kill|hurt|destroy|strangle) (?:you|yourself|your family)\b"),
     Voter("masked_word", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|id[1!]ot)"),
     Voter("shouting", pattern=r"[A-Z]{3} [A-Z]{3,}!"),
@@ -79,12 +83,13 @@ class TextBatch:
             encoded = terms.dictionary_encode(null_encoding="encode")
             pairs = np.sort(self._rows << 32 | encoded.indices.to_numpy()[self._words])
             rows, held = np.divmod(pairs[changes(pairs)], 1 << 32)
-            sums = [np.bincount(held, w, len(encoded.dictionary)) for w in (None, weights[rows])]
-            columns = {"term": encoded.dictionary, "texts": sums[0], "weight": sums[1].astype(float)}
-            yield pa.record_batch(columns).filter(sums[0] > 0).drop_null()
+            texts = np.bincount(held, minlength=len(encoded.dictionary))
+            weight = np.bincount(held, weights[rows], len(texts)).astype(float)
+            columns = {"term": encoded.dictionary, "texts": texts, "weight": weight}
+            yield pa.record_batch(columns).filter(texts > 0).drop_null()
 
     def count(self, lexicons: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix, by row: the texts, the lexicons and how many words of one are in the other."""
+        """A sparse matrix, by row: texts, lexicons and how many of the words are listed."""
         listed = pa.array([term for terms in lexicons for term in terms], pa.string())
         listed = listed.dictionary_encode()
         term = listed.indices.to_numpy()
@@ -101,7 +106,9 @@ class TextBatch:
         hit = np.flatnonzero(per_word[self._words])
         times = per_word[self._words[hit]]
         owner = owner[ranges((np.cumsum(per_word) - per_word)[self._words[hit]], times)]
-        cells, cell = np.unique(np.repeat(self._rows[hit], times) << 32 | owner, return_inverse=True)
+        cells, cell = np.unique(
+            np.repeat(self._rows[hit], times) << 32 | owner, return_inverse=True
+        )
         return *np.divmod(cells, 1 << 32), np.bincount(cell, np.repeat(self._counts[hit], times))
 
     def min_hashes(self, count: int = 3) -> Iterator[np.ndarray]:
