@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.llm.decontamination import find_contamination
-from palate.llm.jobs import SHARD_WEIGHTS, training_labels
+from palate.llm.jobs import SHARD_WEIGHTS, fit_toxicity
 from palate.llm.mixing import mix_sources, repetition_rates
 from palate.llm.rows import drop_repeated_keys
 from palate.llm.sharding import assign_shards
 from palate.llm.simhash import group_near_duplicates
-from palate.llm.toxicity import ToxicityModel
 from palate.operators.sizing import broadcast_if_small
 from palate.sources.scratch import Scratch
 from palate.sources.tables import read_table
@@ -31,7 +30,7 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.3 or more. Rows that share an id share its verdict."""
-    model = ToxicityModel.fit(docs, training_labels(spark, sf_dir))
+    model = fit_toxicity(docs, sf_dir)
     return _without(docs, model.score(docs, threshold=0.3).where("rejected"))
 
 
