@@ -15,3 +15,15 @@ class NothingToFitError(ValueError):
 
 class NotPublishedError(LookupError):
     """Nothing has been published under the name."""
+
+
+class StaleStageError(ValueError):
+    """A published stage was made from another source or with other settings."""
+
+
+class UnseenCategoryError(ValueError):
+    """A row holds a category that was not seen in fitting."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit that has to converge reached its iteration limit."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,10 +19,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def mark(spark: SparkSession, folder: str, marker: str) -> None:
-    """Put an empty file named ``marker`` into ``folder``."""
+def mark(spark: SparkSession, folder: str, marker: str, note: str = "") -> None:
+    """Put a file named ``marker`` into ``folder``, with a short ``note``."""
+    file_system, path = _resolve(spark, f"{folder}/{marker}")
+    with closing(file_system.create(path)) as stream:
+        stream.write(note.encode())
+
+
+def read_note(spark: SparkSession, folder: str, marker: str) -> str:
+    """The note that ``mark`` wrote."""
     file_system, path = _resolve(spark, f"{folder}/{marker}")
-    file_system.create(path).close()
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from palate.sources import files
-from palate.sources.workspace import shared_folder
+from palate.sources.workspace import expire, shared_folder
 
 _SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,8 +33,8 @@ def _new_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch-{uuid.uuid4()}"
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,11 +42,21 @@ def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table that lasts until the application ends."""
     path = _new_path(df.sparkSession)
     try:
-        return _write(df, path, ())
+        return _write(df, path)
     finally:
         files.delete_on_exit(df.sparkSession, path)
 
 
+def checkpoint_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a table that lasts as long as a checkpoint would."""
+    path = _new_path(df.sparkSession)
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        expire(df.sparkSession, path)
+
+
 class Scratch:
     """The intermediate tables of one ``with`` block, which deletes them when it ends."""
 
@@ -65,10 +75,10 @@ class Scratch:
         """An unused path that goes with the block."""
         return f"{self._root}/{uuid.uuid4()}"
 
-    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return the written table."""
         path = self.new_folder()
-        table = _write(df, path, partition_by)
+        table = _write(df, path)
         self._paths[table] = path
         return table
 

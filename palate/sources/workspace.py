@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
-import functools
+import json
 import logging
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
-from typing import Protocol
+from typing import Any, Protocol
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from palate.errors import NotPublishedError
+from palate.errors import NotPublishedError, StaleStageError
+from palate.sources import files
 from palate.sources.tables import stage_view
 
 log = logging.getLogger(__name__)
 
+MODEL_OF_TABLE = "_model"
+
 _COMPLETE = "_PUBLISHED"
+_ORIGIN = "_ORIGIN"
+_OWN_FOLDER = "palate.sharedFolder"
 _LOGGED_ROWS = 20
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
+# The version of each name that this application published last.
+_own_versions: dict[str, str] = {}
 
-@functools.cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="palate-", ignore_cleanup_errors=True)
+# What a stage was made from: its source and the settings that shaped it, as plain JSON values.
+Origin = Mapping[str, Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a local session may leave it unset. It then gets a folder that lasts as long as the
-    process.
+    Only a local session may leave it unset. It then uses a folder in its warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_OWN_FOLDER, None)
+    if folder := named or context.getCheckpointDir():
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(_process_folder().name)
-    return context.getCheckpointDir()
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/palate-shared"
+    spark.conf.set(_OWN_FOLDER, folder)
+    return folder
+
+
+def expire(spark: SparkSession, own_folder: str) -> None:
+    """Delete intermediate files at the end of ``temporary_checkpoints``, or of the application."""
+    if clean_up := _clean_up.get():
+        clean_up.callback(files.delete, spark, own_folder)
+    else:
+        files.delete_on_exit(spark, own_folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -53,9 +65,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     stored = df.checkpoint()
-    if clean_up := _clean_up.get():
-        folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        clean_up.callback(_delete, df.sparkSession, folder)
+    expire(df.sparkSession, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return stored
 
 
@@ -71,26 +81,6 @@ def temporary_checkpoints() -> Iterator[None]:
         yield
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new path in the shared folder, deleted again when the block ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4()}"
-    try:
-        yield folder
-    finally:
-        _delete(spark, folder)
-
-
-def _delete(spark: SparkSession, own_folder: str) -> None:
-    file_system, path = _hadoop_path(spark, own_folder)
-    file_system.delete(path, True)
-
-
-def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 class Savable(Protocol):
     """A fitted model that can write itself to a new folder."""
 
@@ -103,6 +93,9 @@ class Workspace:
     Each publication is written to a new folder, ``<root>/<name>/<version>``, and a name stands for
     its newest complete version. A second run thus replaces a result in one step, a run that stops
     halfway leaves the earlier result in force, and no reader has files deleted under it.
+
+    An application removes what it has itself written and no longer needs: a failed version at once,
+    a replaced one when it ends. The versions of other applications are listed by ``superseded``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -114,18 +107,34 @@ class Workspace:
         return f"{self.root}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
+    def publishing(self, name: str, origin: Origin | None = None) -> Iterator[str]:
         """Yield a path to write to, which ``name`` stands for once the block has succeeded."""
         folder = self.new_folder(name)
-        yield folder
-        file_system, marker = _hadoop_path(self.spark, f"{folder}/{_COMPLETE}")
-        file_system.create(marker).close()
+        try:
+            yield folder
+        except BaseException:
+            files.delete(self.spark, folder)
+            raise
+        if origin:
+            files.mark(self.spark, folder, _ORIGIN, json.dumps(origin))
+        files.mark(self.spark, folder, _COMPLETE)
+        if replaced := _own_versions.get(f"{self.root}/{name}"):
+            files.delete_on_exit(self.spark, replaced)
+        _own_versions[f"{self.root}/{name}"] = folder
         log.info("published %s at %s", name, folder)
 
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the table ``name``, also a view in this session, and return it."""
-        with self.publishing(name) as folder:
+    def publish(
+        self, name: str, df: DataFrame, origin: Origin | None = None, model: Savable | None = None
+    ) -> DataFrame:
+        """Store ``df`` as the table ``name``, also a view in this session, and return it.
+
+        The ``model`` that made the rows can be saved with them, in ``MODEL_OF_TABLE``, so that the
+        two are always replaced together.
+        """
+        with self.publishing(name, origin) as folder:
             df.write.parquet(folder)
+            if model:
+                model.save(self.spark, f"{folder}/{MODEL_OF_TABLE}")
         return stage_view(self.spark.read.schema(df.schema).parquet(folder), name)
 
     def publish_model(self, name: str, model: Savable) -> str:
@@ -146,23 +155,36 @@ class Workspace:
         """Whether anything has been published as ``name``."""
         return bool(self._versions(name))
 
-    def locate(self, name: str) -> str:
-        """The folder that ``name`` stands for."""
+    def locate(self, name: str, origin: Origin | None = None) -> str:
+        """The folder that ``name`` stands for.
+
+        Raises:
+            NotPublishedError: There is none.
+            StaleStageError: It was not published with the given ``origin``.
+        """
         versions = self._versions(name)
         if not versions:
             raise NotPublishedError(f"nothing is published as {name} in {self.root}")
-        return max(versions)
+        folder = versions[-1]
+        if origin:
+            noted = self.exists(f"{folder}/{_ORIGIN}")
+            found = json.loads(files.read_note(self.spark, folder, _ORIGIN)) if noted else None
+            if found != origin:
+                raise StaleStageError(f"{name} was made from {found}, but {origin} is asked for")
+        return folder
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, origin: Origin | None = None) -> DataFrame:
         """The table last published as ``name``, by this session or any other."""
-        return self.spark.read.parquet(self.locate(name))
+        return self.spark.read.parquet(self.locate(name, origin))
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders that ``name`` no longer stands for, to be expired once nobody reads them."""
+        return self._versions(name)[:-1]
 
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder at ``location``."""
-        file_system, path = _hadoop_path(self.spark, location)
-        return file_system.exists(path)
+        return files.exists(self.spark, location)
 
     def _versions(self, name: str) -> list[str]:
-        file_system, pattern = _hadoop_path(self.spark, f"{self.root}/{name}/*/{_COMPLETE}")
-        markers = file_system.globStatus(pattern) or []
-        return [marker.getPath().getParent().toString() for marker in markers]
+        parent = f"{self.root}/{name}"
+        return [f"{parent}/{own}" for own in files.marked_folders(self.spark, parent, _COMPLETE)]
