@@ -33,6 +33,8 @@ MAX_CLASSES = 10_000
 
 # A fit makes many passes. With fewer rows than this, a task costs more to launch than to run.
 _MIN_ROWS_PER_TASK = 3000
+_MAX_ROWS_PER_TASK = 30_000
+_ENOUGH_TASKS = 8
 
 # A split that gains less than this gains nothing but rounding error.
 _MIN_GAIN = 1e-12
@@ -169,15 +171,20 @@ class TrainingSet:
         label: str,
         prepare: Preparation | None = None,
         labels: Sequence[str] | None = None,
+        key: str | None = None,
     ) -> TrainingSet:
         """Index the labels, prepare the features and cut the lineage, which every pass would ship.
 
+        Spark ML seeds its samples by partition, so the rows are laid out by their keys and their
+        number alone. A model is then the same on any cluster and from any partitioning.
+
         Args:
             df: The training rows only. A ``fold`` column is kept for cross-validation.
             features: A vector or array column.
             label: A string column without nulls.
             prepare: Fits a preparation of the slots, such as ``index_vector`` or ``min_max_scale``.
             labels: The order in which to report probabilities; by default code point order.
+            key: A column that identifies the rows; by default their features and label do.
 
         Raises:
             NothingToFitError: ``df`` is empty.
@@ -190,12 +197,15 @@ class TrainingSet:
             F.col(features).alias("_input"),
             label_index(label, list(class_rows)).cast("double").alias("label", metadata=nominal),
             *(column for column in df.columns if column == "fold"),
+            F.xxhash64(*([key] if key else [features, label])).alias("_place"),
         )
         vectors = as_vector(indexed, "_input", "_input")
         preparation = (prepare or _unchanged)(vectors, "_input", "features")
-        rows = checkpoint(preparation.transform(vectors).drop("_input"))
-        tasks = max(2, math.ceil(sum(class_rows.values()) / _MIN_ROWS_PER_TASK))
-        return cls(rows.coalesce(tasks), preparation, class_rows, list(labels or class_rows))
+        count = sum(class_rows.values())
+        tasks = max(2, count / _MAX_ROWS_PER_TASK, min(count / _MIN_ROWS_PER_TASK, _ENOUGH_TASKS))
+        placed = vectors.repartition(math.ceil(tasks), "_place").sortWithinPartitions("_place")
+        rows = checkpoint(preparation.transform(placed).drop("_input", "_place"))
+        return cls(rows, preparation, class_rows, list(labels or class_rows))
 
     def fit(self, estimator: Estimator) -> Classifier:
         stages = PipelineModel([self.preparation, estimator.fit(self.rows)])

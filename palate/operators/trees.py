@@ -5,15 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from palate.operators.sparse_rows import as_matrix
-from palate.operators.vectors import assemble_features
-from palate.sources.workspace import scratch_folder
+from palate.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -31,7 +27,8 @@ Tree = dict[int, Node]
 
 def read_trees(spark: SparkSession, model: Transformer) -> list[Tree]:
     """The trees of a tree or forest model, which Python sees only in its saved form."""
-    with scratch_folder(spark) as folder:
+    with Scratch(spark) as scratch:
+        folder = scratch.new_folder()
         model.save(folder)
         saved = spark.read.parquet(f"{folder}/data")
         if "treeID" not in saved.columns:
@@ -49,41 +46,3 @@ def read_trees(spark: SparkSession, model: Transformer) -> list[Tree]:
             split = row["split"]["featureIndex"], row["split"]["leftCategoriesOrThreshold"][0]
         trees[-1][node_id] = Node(np.array(row["impurityStats"]), *split)
     return trees
-
-
-def _votes_when_cut(tree: Tree, depth: int) -> np.ndarray:
-    """For each leaf, the class shares that its rows would get had the tree stopped at ``depth``."""
-    ends = set()
-    for node_id in sorted((node_id for node_id in tree if node_id < 2 << depth), reverse=True):
-        children = {2 * node_id, 2 * node_id + 1}
-        if tree[node_id].slot is None or node_id >= 1 << depth:
-            ends.add(node_id)
-        elif children <= ends and len({tree[c].class_rows.argmax() for c in children}) == 1:
-            # Spark ML merges two leaves that predict the same class.
-            ends = ends - children | {node_id}
-
-    votes = []
-    for node_id in (node_id for node_id, node in tree.items() if node.slot is None):
-        while node_id not in ends:
-            node_id //= 2
-        votes.append(tree[node_id].class_rows / (tree[node_id].class_rows.sum() or 1))
-    return np.array(votes)
-
-
-def predict_at_depth(model: Transformer, rows: DataFrame, depth: int) -> DataFrame:
-    """Add the ``prediction`` that the model would make had it been grown only to ``depth``.
-
-    Trees grow greedily from the top, so a shallow one is the top of a deep one.
-    """
-    votes = [_votes_when_cut(tree, depth) for tree in read_trees(rows.sparkSession, model)]
-
-    @F.arrow_udf("double")
-    def elect(leaves: pa.Array) -> pa.Array:
-        reached = as_matrix(leaves, len(votes)).astype(int).T
-        shares = sum(tree[leaf] for tree, leaf in zip(votes, reached))
-        return pa.array(shares.argmax(axis=1), pa.float64())
-
-    # A single tree names its leaf as a number, and a forest names its leaves as a vector.
-    routed = model.transform(rows, {model.leafCol: "_leaf"})
-    prediction = elect(vector_to_array(F.col("_leaves"))).alias("prediction")
-    return assemble_features(routed, ["_leaf"], "_leaves").select(*rows.columns, prediction)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
+from palate.errors import NotConvergedError
 from palate.operators import model_tables
 from palate.operators.classifiers import (
     Preparation,
@@ -15,7 +16,6 @@ from palate.operators.classifiers import (
     random_forest,
 )
 from palate.operators.selection import drop_null_rows
-from palate.operators.sizing import spread
 from palate.operators.vectors import min_max_scale
 from palate.plans import inputs
 from palate.sources.workspace import temporary_checkpoints
@@ -28,7 +28,7 @@ _NODE_COLUMNS = (
 
 def _training(spark: SparkSession, source: str, prepare: Preparation | None = None) -> TrainingSet:
     labelled = drop_null_rows(inputs.stored_features(spark, source), ["variety"])
-    return TrainingSet.of(spread(labelled, "review_id"), "features", "variety", prepare)
+    return TrainingSet.of(labelled, "features", "variety", prepare, key="review_id")
 
 
 @inputs.empty_without_rows(
@@ -37,11 +37,21 @@ def _training(spark: SparkSession, source: str, prepare: Preparation | None = No
 )
 @temporary_checkpoints()
 def fit_logistic_coefficients(
-    spark: SparkSession, source: str, penalty: float = 0.1, l1_share: float = 0.1
+    spark: SparkSession,
+    source: str,
+    penalty: float = 0.1,
+    l1_share: float = 0.1,
+    max_iterations: int = 1000,
 ) -> DataFrame:
-    """Fit an elastic-net logistic regression to convergence and return its coefficients."""
+    """Fit an elastic-net logistic regression to convergence and return its coefficients.
+
+    Raises:
+        NotConvergedError: The fit has used up ``max_iterations``.
+    """
     training = _training(spark, source)
-    classifier = training.fit(logistic_regression(penalty, l1_share, max_iterations=1000))
+    classifier = training.fit(logistic_regression(penalty, l1_share, max_iterations))
+    if classifier.model.summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"the fit has not converged in {max_iterations} iterations")
     coefficients = model_tables.logistic_coefficients(classifier, training)
     return coefficients.withColumnRenamed("label", "variety")
 
