@@ -7,6 +7,7 @@ import pytest
 
 from palate.operators import metrics, roc
 from palate.operators.ensemble import confidence_ensemble
+from palate.operators.ordering import RANGE, range_count
 from palate.operators.sketches import approx_frequent_terms
 from palate.plans import evaluation, evaluation_sql, text, text_sql
 from tests.support import assert_same_rows, column, physical_plan, run_sql
@@ -150,3 +151,13 @@ def test_frequent_words_when_the_sketch_overflows(spark):
     assert len(counts) > 10 * 4 / 0.004
     rows = approx_frequent_terms(df, "tokens", support=0.02, error=0.004).collect()
     _assert_frequent_words(rows, counts, 0.02, 0.004)
+
+
+def test_a_strong_classifier_crowds_no_range_of_the_macro_curve(spark):
+    rng = np.random.default_rng(1)
+    labels = rng.integers(5, size=8000)
+    scores = rng.normal(size=(8000, 5)) + 3 * np.eye(5)[labels]
+    scored = _scored(spark, zip(labels.tolist(), (1 / (1 + np.exp(-scores))).tolist()))
+    grid = roc.macro_grid(roc.roc_per_class(scored, MODEL), MODEL).toPandas()
+    assert (grid.fpr < 1 / range_count(spark)).mean() > 0.3
+    assert grid[RANGE].value_counts().max() <= 3 * len(grid) / range_count(spark)
