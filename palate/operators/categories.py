@@ -59,12 +59,19 @@ class CategoryIndex:
         lookup = KeyLookup(renamed, "_category", "_row_count", broadcast_keys)
         return cls(lookup, lookup.head.num_rows if lookup.is_whole else table.count())
 
-    def transform(self, df: DataFrame, column: str, out: str) -> DataFrame:
-        """Add the index of ``column``. Null and unseen values share the index after the last."""
+    def transform(
+        self, df: DataFrame, column: str, out: str, handle_invalid: str = "keep"
+    ) -> DataFrame:
+        """Add the index of ``column``.
+
+        With ``keep``, null and unseen values share the index after the last. With ``null`` they
+        get none, and with ``error`` the first of them fails the job.
+        """
+        error = F.raise_error(F.format_string(f"{column} holds the unseen value '%s'", column))
+        otherwise = {"keep": F.lit(self.size), "null": F.lit(None), "error": error}
         joined = self.lookup.join(df.withColumn("_category", F.col(column)), "left")
-        return joined.select(
-            *df.columns, F.coalesce("_category_index", F.lit(self.size)).alias(out)
-        )
+        index = F.coalesce("_category_index", otherwise[handle_invalid])
+        return joined.select(*df.columns, index.alias(out))
 
     def save(self, path: str) -> None:
         table = self.lookup.table

@@ -38,7 +38,9 @@ def class_sizes(df: DataFrame, label: str) -> DataFrame:
     return df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("frequency"))
 
 
-def is_frequent(frequency: Column, total: Column, threshold: int, share: float | None) -> Column:
+def is_frequent(
+    frequency: Column, total: Column, threshold: Column | int, share: float | None
+) -> Column:
     """Whether ``frequency`` exceeds the smaller of ``threshold`` and ``share`` of ``total``."""
     if share is None:
         return frequency > threshold
@@ -58,10 +60,14 @@ def frequent_classes(
     )
 
 
-def threshold_sweep(df: DataFrame, label: str, thresholds: Sequence[int]) -> DataFrame:
-    """Per ``threshold``, the larger classes, their rows and their ``share`` of labelled rows."""
+def threshold_sweep(
+    df: DataFrame, label: str, thresholds: Sequence[int], share: float | None = None
+) -> DataFrame:
+    """Per ``threshold``, the frequent classes, their rows and their ``share`` of labelled rows."""
     sizes = class_sizes(df, label).withColumn("threshold", F.explode(F.lit(list(thresholds))))
-    is_kept = F.col("frequency") > F.col("threshold")
+    total = df.agg(F.count("*")).scalar()
+    sizes = sizes.withColumn("kept", is_frequent(F.col("frequency"), total, sizes.threshold, share))
+    is_kept = F.col("kept")
     kept_rows = F.sum(F.when(is_kept, F.col("frequency")).otherwise(0))
     return sizes.groupBy("threshold").agg(
         F.count_if(is_kept).alias("class_count"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ class Featurizer:
     text: TextModel
     categories: Mapping[str, CategoryIndex]
     numeric: Sequence[str]
+    handle_invalid: str = "keep"
 
     @classmethod
     def fit(
@@ -35,10 +36,11 @@ class Featurizer:
         text: TextModel,
         categorical: Sequence[str] = (),
         numeric: Sequence[str] = (),
+        handle_invalid: str = "keep",
     ) -> Featurizer:
         """Index the ``categorical`` columns of ``df`` and put them after a fitted text model."""
         categories = {column: CategoryIndex.fit(df, column) for column in categorical}
-        return cls(tokens, text, categories, list(numeric))
+        return cls(tokens, text, categories, list(numeric), handle_invalid)
 
     @property
     def width(self) -> int:
@@ -50,13 +52,13 @@ class Featurizer:
         numeric = [name for name in self.numeric if name in columns]
         extras = enumerate([*self.categories, *self.numeric], start=self.text.width)
         slots = [*range(self.text.width), *(slot for slot, name in extras if name in columns)]
-        return Featurizer(self.tokens, self.text, categories, numeric), slots
+        return replace(self, categories=categories, numeric=numeric), slots
 
-    def transform(self, df: DataFrame, key: str, out: str) -> DataFrame:
+    def transform(self, df: DataFrame, out: str) -> DataFrame:
         """Add the vector ``out``. It never depends on other rows, seen in fitting or not."""
-        parts = self.text.transform(df, key, self.tokens, "_text") if self.text.width else df
+        parts = self.text.transform(df, self.tokens, "_text") if self.text.width else df
         for column, index in self.categories.items():
-            parts = index.transform(parts, column, f"_{column}_index")
+            parts = index.transform(parts, column, f"_{column}_index", self.handle_invalid)
         added = parts.columns[len(df.columns) :]
         return assemble_features(parts, [*added, *self.numeric], out).select(*df.columns, out)
 
@@ -69,6 +71,7 @@ class Featurizer:
             "text": type(self.text).__name__,
             "categorical": list(self.categories),
             "numeric": list(self.numeric),
+            "handle_invalid": self.handle_invalid,
         }
         write_manifest(spark, manifest, folder)
 
@@ -80,4 +83,5 @@ class Featurizer:
             column: CategoryIndex.load(spark, f"{folder}/categories/{column}")
             for column in manifest["categorical"]
         }
-        return cls(manifest["tokens"], text, categories, manifest["numeric"])
+        handle_invalid = manifest.get("handle_invalid", "keep")
+        return cls(manifest["tokens"], text, categories, manifest["numeric"], handle_invalid)

@@ -1,6 +1,6 @@
 """Principal components of sparse vectors or dense arrays.
 
-Each task folds its rows into one matrix of sums of products, Spark adds these up cell by cell, and
+Each task folds its rows into one matrix of sums of products, Spark adds these up in stripes, and
 only the finished matrix is collected and decomposed. Its size depends on the width of the vectors,
 never on the number of rows. Spark ML's ``PCA`` has the same shape, but its pure-Java
 decomposition needs minutes for 4,000 slots where LAPACK needs seconds.
@@ -18,15 +18,25 @@ from pyspark.sql import functions as F
 
 from palate.errors import NothingToFitError, TooLargeError
 from palate.functions.vectors import stored_slots, stored_values
-from palate.operators.sizing import shuffle_partitions
-from palate.operators.sparse_rows import add_products, as_lists, as_matrix, multiply, nonzero_cells
+from palate.operators.sparse_rows import (
+    STRIPE_CELLS,
+    add_products,
+    add_stripes,
+    as_lists,
+    as_matrix,
+    as_stripes,
+    multiply,
+)
 from palate.operators.vectors import is_vector
 from palate.sources.artifacts import read_part, write_part
 
 # A task's matrix of this width takes 800 MB.
 MAX_WIDTH = 10_000
 
-_WAVES = 4
+_STRIPES = "stripe int, cells array<int>, totals array<double>"
+
+# The matrices of this many tasks are added up first, and then those sums.
+_FAN_IN = 1024
 
 
 def _sparse_moments(df: DataFrame, features: str, width: int) -> DataFrame:
@@ -37,12 +47,12 @@ def _sparse_moments(df: DataFrame, features: str, width: int) -> DataFrame:
             add_products(upper, slots, values)
             upper[:width, width] += np.bincount(slots.flatten(), values.flatten(), width)
             upper[width, width] += batch.num_rows
-        yield from nonzero_cells(upper)
+        yield from as_stripes(upper.ravel())
 
     rows = df.select(
         stored_slots(F.col(features)).alias("slots"), stored_values(F.col(features)).alias("values")
     )
-    return rows.mapInArrow(fold, "cell int, total double")
+    return rows.mapInArrow(fold, _STRIPES)
 
 
 def _dense_moments(df: DataFrame, features: str, origin: np.ndarray) -> DataFrame:
@@ -54,9 +64,19 @@ def _dense_moments(df: DataFrame, features: str, origin: np.ndarray) -> DataFram
             shifted = as_matrix(batch.column(0), width) - origin
             extended = np.column_stack([shifted, np.ones(batch.num_rows)])
             products += extended.T @ extended
-        yield from nonzero_cells(np.triu(products))
+        yield from as_stripes(np.triu(products).ravel())
+
+    return df.select(features).mapInArrow(fold, _STRIPES)
+
 
-    return df.select(features).mapInArrow(fold, "cell int, total double")
+def _add_matrices(stripes: DataFrame, size: int) -> np.ndarray:
+    for group in (F.floor(F.spark_partition_id() / _FAN_IN), F.lit(0)):
+        together = stripes.withColumn("group", group).repartition("group", "stripe").drop("group")
+        stripes = together.sortWithinPartitions("stripe").mapInArrow(add_stripes, _STRIPES)
+    matrix = np.zeros(size * size)
+    for stripe, cells, totals in zip(*stripes.toArrow().columns):
+        matrix[stripe.as_py() * STRIPE_CELLS + cells.values.to_numpy()] = totals.values.to_numpy()
+    return matrix.reshape(size, size)
 
 
 def covariance(df: DataFrame, features: str, width: int | None = None) -> np.ndarray:
@@ -74,19 +94,14 @@ def covariance(df: DataFrame, features: str, width: int | None = None) -> np.nda
     if width > MAX_WIDTH:
         raise TooLargeError(f"vectors have {width} slots; at most {MAX_WIDTH} can be decomposed")
 
-    # Every task ships a matrix, so the number of tasks follows the cluster and not the data.
-    spark = df.sparkSession
-    tasks = _WAVES * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     if sparse:
-        partial = _sparse_moments(df.coalesce(tasks), features, width)
+        partial = _sparse_moments(df, features, width)
     else:
-        partial = _dense_moments(df.coalesce(tasks), features, np.array(any_row[0]))
+        partial = _dense_moments(df, features, np.array(any_row[0]))
 
     # The extra slot is 1 in every row, so the last column holds the sums and then the row count.
-    cells = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    row, column = np.divmod(cells["cell"].to_numpy(), width + 1)
-    moments = np.zeros((width + 1, width + 1))
-    moments[row, column] = moments[column, row] = cells["total"].to_numpy()
+    moments = _add_matrices(partial, width + 1)
+    moments += np.triu(moments, 1).T
     sums, count = moments[:width, width], moments[width, width]
     if not count:
         raise NothingToFitError("there are no vectors")
@@ -119,28 +134,25 @@ class PrincipalAxes:
         shares = variances / (np.trace(matrix) or 1.0)
         return cls(np.ascontiguousarray(axes * signs), variances, shares)
 
-    @property
-    def rank(self) -> int:
-        """How many axes carry variance, at least one. Along the others, rows differ by noise."""
-        noise = self.eigenvalues[0] * len(self.axes) * np.finfo(float).eps
-        return max(1, int(np.sum(self.eigenvalues > noise)))
+    def transform(
+        self, df: DataFrame, features: str, out: str, decimals: int | None = None
+    ) -> DataFrame:
+        """Add the array of each row's dot products with the axes, rounded if ``decimals`` is given.
 
-    def first(self, k: int) -> PrincipalAxes:
-        """Only the first ``k`` axes."""
-        axes = np.ascontiguousarray(self.axes[:, :k])
-        return PrincipalAxes(axes, self.eigenvalues[:k], self.explained_shares[:k])
-
-    def transform(self, df: DataFrame, features: str, out: str) -> DataFrame:
-        """Add the array of each row's dot products with the axes. Rows are not centred."""
+        Rows are not centred.
+        """
         axes = df.sparkSession.sparkContext.broadcast(self.axes)
 
+        def finish(products: np.ndarray) -> pa.Array:
+            return as_lists(products if decimals is None else products.round(decimals) + 0.0)
+
         @F.arrow_udf("array<double>")
         def project_sparse(slots: pa.Array, values: pa.Array) -> pa.Array:
-            return as_lists(multiply(slots, values, axes.value))
+            return finish(multiply(slots, values, axes.value))
 
         @F.arrow_udf("array<double>")
         def project_dense(values: pa.Array) -> pa.Array:
-            return as_lists(as_matrix(values, len(axes.value)) @ axes.value)
+            return finish(as_matrix(values, len(axes.value)) @ axes.value)
 
         column = F.col(features)
         if is_vector(df, features):

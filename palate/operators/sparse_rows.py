@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STRIPE_CELLS = 1 << 16
 _BLOCK_NUMBERS = 1 << 18
 
 
@@ -39,11 +41,24 @@ def add_products(upper: np.ndarray, slots: pa.Array, values: pa.Array) -> None:
         np.add.at(upper.reshape(-1), cells.ravel(), (value[:, left] * value[:, right]).ravel())
 
 
-def nonzero_cells(matrix: np.ndarray) -> list[pa.RecordBatch]:
-    """The non-zero entries of a matrix as ``cell``, counted row by row, and ``total``."""
-    cells = np.flatnonzero(matrix)
-    entries = pa.table({"cell": cells.astype(np.int32), "total": matrix.ravel()[cells]})
-    return entries.to_batches(_BLOCK_NUMBERS)
+def as_stripes(cells: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut a flattened matrix into rows: each ``stripe`` with its non-zero cells."""
+    for start in range(0, len(cells), STRIPE_CELLS):
+        stripe = cells[start : start + STRIPE_CELLS]
+        filled = np.flatnonzero(stripe).astype(np.int32)
+        number = pa.array([first + start // STRIPE_CELLS], pa.int32())
+        columns = [number, as_lists(filled[None]), as_lists(stripe[filled][None])]
+        yield pa.record_batch(columns, ["stripe", "cells", "totals"])
+
+
+def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows of ``as_stripes`` that come sorted by stripe."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for number, copies in itertools.groupby(rows, lambda row: row[0].as_py()):
+        stripe = np.zeros(STRIPE_CELLS)
+        for _, cells, totals in copies:
+            stripe[cells.values.to_numpy()] += totals.values.to_numpy()
+        yield from as_stripes(stripe, number)
 
 
 def multiply(slots: pa.Array, values: pa.Array, matrix: np.ndarray) -> np.ndarray:

@@ -98,7 +98,7 @@ class Vocabulary:
         counter = self._counter.copy().setInputCol(tokens).setOutputCol(out).setMinTF(min_count)
         return counter.transform(df)
 
-    def transform(self, df: DataFrame, key: str, tokens: str, out: str) -> DataFrame:
+    def transform(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
         """Add each row's sparse TF-IDF vector. Tokens outside the vocabulary are ignored."""
         counted = self.count_vectorize(df, tokens, "_counts")
         return tf_idf(counted, "_counts", out, self.terms["idf"].to_numpy()).drop("_counts")
@@ -136,7 +136,7 @@ class HashedTerms:
     def width(self) -> int:
         return self.buckets.num_rows
 
-    def transform(self, df: DataFrame, key: str, tokens: str, out: str) -> DataFrame:
+    def transform(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
         """Add each row's sparse TF-IDF vector."""
         counted = hashing_tf(df, tokens, "_counts", self.width)
         return tf_idf(counted, "_counts", out, self.buckets["idf"].to_numpy()).drop("_counts")

@@ -34,15 +34,15 @@ def assemble_features(df: DataFrame, columns: Sequence[str], out: str) -> DataFr
 
 
 def index_vector(
-    df: DataFrame, features: str, out: str, max_categories: int = 20
+    df: DataFrame, features: str, out: str, max_categories: int = 20, handle_invalid: str = "keep"
 ) -> VectorIndexerModel:
     """Fit a recoding of the slots that take at most ``max_categories`` values.
 
     Zero becomes 0 and the other values follow in ascending order. A value first seen after
-    fitting gets the next index instead of failing the job.
+    fitting gets the next index, or fails the job if ``handle_invalid`` is ``error``.
     """
     indexer = VectorIndexer(
-        maxCategories=max_categories, inputCol=features, outputCol=out, handleInvalid="keep"
+        maxCategories=max_categories, inputCol=features, outputCol=out, handleInvalid=handle_invalid
     )
     return indexer.fit(df)
 

@@ -1,9 +1,8 @@
 """Skip-gram word vectors and their averages per document.
 
-Spark ML's ``Word2Vec`` sends its whole model to every task, but the number of words grows with the
-corpus. So only a bounded head of the commonest words is trained and broadcast. Every other word
-that is frequent enough gets the mean of the head vectors around its occurrences, and is looked up
-with a join. Most corpora fit in the head, and then nothing is joined.
+Every word that is frequent enough is trained, on the whole text and in the same way at any size.
+Spark ML's ``Word2Vec`` sends its model to every task, so the model's bytes are measured first, and
+one that would not fit is refused rather than cut.
 """
 
 from __future__ import annotations
@@ -16,27 +15,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.functions.vectors import array_literal
-from palate.operators.sizing import BROADCAST_KEYS, KeyLookup
+from palate.errors import TooLargeError
 from palate.operators.sparse_rows import as_lists, as_matrix, keep_entries, multiply
 from palate.settings import SEED
 from palate.sources.artifacts import read_manifest, write_manifest
 from palate.sources.workspace import checkpoint
 
+# Enough for about 900,000 words of 100 values.
+MAX_MODEL_BYTES = 1 << 30
+
+# Training holds a word's path in the softmax tree besides its text and its two vectors of floats.
+_PATH_BYTES = 400
 _WINDOW = 5
 
-# Each task trains on its own share of the text and the results are averaged after every pass, so a
-# share must be large enough to learn from, yet small enough to repeat when an executor is lost.
-_MIN_WORDS_PER_TASK = 50_000
-_MAX_WORDS_PER_TASK = 100_000_000
+# Each task trains on a share of the text of this size, and the results are averaged after a pass.
+_WORDS_PER_TASK = 250_000
+
 
-# A small corpus makes up for its size with more passes.
-_WORDS_TO_SEE = 1_000_000
-_MAX_PASSES = 5
+def _checked_occurrences(words: DataFrame, width: int, max_bytes: int) -> int:
+    """The occurrences of all ``words``, once it is clear that their model fits."""
+    word_bytes = F.octet_length("word").cast("long") + (8 * width + _PATH_BYTES)
+    occurrences, size = words.agg(F.sum("occurrences"), F.sum(word_bytes)).first()
+    if (size or 0) > max_bytes:
+        raise TooLargeError(
+            f"the word vectors would take {size} bytes, over {max_bytes}; "
+            "raise min_word_occurrences or lower word_vector_size"
+        )
+    return occurrences or 0
 
 
 @dataclass(frozen=True)
@@ -45,7 +53,7 @@ class WordVectors:
 
     table: DataFrame
     width: int
-    head_words: int = BROADCAST_KEYS
+    max_bytes: int = MAX_MODEL_BYTES
 
     @classmethod
     def fit(
@@ -54,12 +62,16 @@ class WordVectors:
         tokens: str,
         size: int = 100,
         min_occurrences: int = 5,
+        passes: int = 5,
         seed: int = SEED,
-        head_words: int = BROADCAST_KEYS,
+        max_bytes: int = MAX_MODEL_BYTES,
     ) -> WordVectors:
         """Learn a vector for every word with at least ``min_occurrences``.
 
         ``df`` is read several times, so it should be a stored table or a checkpoint.
+
+        Raises:
+            TooLargeError: The model would take more than ``max_bytes``.
         """
         sentences = df.select(F.col(tokens).alias("tokens"))
         counts = checkpoint(
@@ -68,137 +80,59 @@ class WordVectors:
             .agg(F.count("*").alias("occurrences"))
             .where(F.col("occurrences") >= min_occurrences)
         )
-        known = KeyLookup(counts, "word", "occurrences", head_words)
-        trained = _skip_gram(sentences, known, size, min_occurrences, seed)
-        head = cls(checkpoint(counts.join(trained, "word")), size, head_words)
-        if known.is_whole:
-            return head
-        rest = counts.join(head.table, "word", "left_anti").join(head._contexts(sentences), "word")
-        return cls(checkpoint(head.table.unionByName(rest)), size, head_words)
-
-    def average(self, df: DataFrame, key: str, tokens: str, out: str) -> DataFrame:
+        occurrences = _checked_occurrences(counts, size, max_bytes)
+        if not occurrences:
+            return cls(counts.withColumn("vector", F.lit([0.0] * size)), size, max_bytes)
+        trainer = Word2Vec(
+            vectorSize=size,
+            minCount=min_occurrences,
+            windowSize=_WINDOW,
+            maxSentenceLength=2**31 - 1,
+            numPartitions=math.ceil(occurrences / _WORDS_PER_TASK),
+            maxIter=passes,
+            seed=seed,
+            inputCol="tokens",
+        )
+        vectors = trainer.fit(sentences).getVectors()
+        vectors = vectors.withColumn("vector", vector_to_array(F.col("vector")))
+        return cls(checkpoint(counts.join(vectors, "word")), size, max_bytes)
+
+    def average(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
         """Add ``known_count`` and, as ``out``, the known words' vectors summed and divided by the
-        number of all words. ``key`` must identify the rows.
+        number of all words.
         """
-        known = KeyLookup(self.table, "word", "occurrences", self.head_words)
-        summed = df.withColumn("_head", self._sum_head(known.head, F.col(tokens)))
-        total, count = F.col("_head.total"), F.size(tokens) - F.size("_head.others")
-        if not known.is_whole:
-            summed = checkpoint(summed)
-            summed = summed.join(self._sum_rest(summed, key), key, "left")
-            total = F.coalesce(F.zip_with(total, "_rest", lambda a, b: a + b), total)
-            count = count + F.coalesce("_rest_count", F.lit(0))
-        words = F.greatest(F.size(tokens), F.lit(1))
-        return summed.select(
-            *df.columns,
-            count.cast("int").alias("known_count"),
-            F.transform(total, lambda value: value / words).alias(out),
+        _checked_occurrences(self.table, self.width, self.max_bytes)
+        known = self.table.select("word", "vector").toArrow()
+        matrix = as_matrix(known["vector"].combine_chunks(), self.width)
+        model = df.sparkSession.sparkContext.broadcast((known["word"], matrix))
+
+        @F.arrow_udf("struct<known_count:int,mean:array<double>>")
+        def average_known(lists: pa.Array) -> pa.Array:
+            words, vectors = model.value
+            positions = pc.index_in(lists.flatten(), words)
+            slots = keep_entries(lists, positions, positions.is_valid())
+            ones = pa.ListArray.from_arrays(slots.offsets, np.ones(len(slots.values)))
+            lengths = lists.value_lengths().to_numpy().clip(1)
+            means = as_lists(multiply(slots, ones, vectors) / lengths[:, None])
+            return pa.StructArray.from_arrays(
+                [slots.value_lengths(), means], ["known_count", "mean"]
+            )
+
+        averaged = df.withColumn("_average", average_known(tokens))
+        return averaged.select(
+            *df.columns, "_average.known_count", F.col("_average.mean").alias(out)
         )
 
-    def transform(self, df: DataFrame, key: str, tokens: str, out: str) -> DataFrame:
+    def transform(self, df: DataFrame, tokens: str, out: str) -> DataFrame:
         """Add each row's average as a vector."""
-        averaged = self.average(df, key, tokens, out).drop("known_count")
+        averaged = self.average(df, tokens, out).drop("known_count")
         size = {"ml_attr": {"num_attrs": self.width}}
         return averaged.withColumn(out, array_to_vector(F.col(out))).withMetadata(out, size)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.table.write.parquet(f"{path}/vectors")
-        write_manifest(spark, {"width": self.width}, path)
+        write_manifest(spark, {"width": self.width, "max_bytes": self.max_bytes}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordVectors:
-        return cls(spark.read.parquet(f"{path}/vectors"), read_manifest(spark, path)["width"])
-
-    def _sum_head(self, head: pa.Table, tokens: Column) -> Column:
-        """The ``total`` of the head words' vectors among ``tokens``, and the ``others``."""
-        matrix = as_matrix(head["vector"].combine_chunks(), self.width)
-        model = self.table.sparkSession.sparkContext.broadcast((head["word"], matrix))
-
-        @F.arrow_udf("struct<total:array<double>,others:array<string>>")
-        def sum_head(lists: pa.Array) -> pa.Array:
-            words, vectors = model.value
-            positions = pc.index_in(lists.flatten(), words)
-            found = positions.is_valid()
-            slots = keep_entries(lists, positions, found)
-            ones = pa.ListArray.from_arrays(slots.offsets, np.ones(len(slots.values)))
-            others = keep_entries(lists, lists.flatten(), pc.invert(found))
-            total = as_lists(multiply(slots, ones, vectors))
-            return pa.StructArray.from_arrays([total, others], ["total", "others"])
-
-        return sum_head(tokens)
-
-    def _sum_rest(self, summed: DataFrame, key: str) -> DataFrame:
-        """Sum the vectors outside the head. These words are rare, so the join has no hot key."""
-        return (
-            summed.select(key, F.explode("_head.others").alias("word"))
-            .join(self.table, "word")
-            .groupBy(key)
-            .agg(
-                vector_to_array(Summarizer.sum(array_to_vector(F.col("vector")))).alias("_rest"),
-                F.count("*").alias("_rest_count"),
-            )
-        )
-
-    def _contexts(self, sentences: DataFrame) -> DataFrame:
-        """The mean vector of the known words near each word that is not in the table.
-
-        The mean of all known words counts as one more neighbour, so that a word without known
-        neighbours has a vector too.
-        """
-        head = KeyLookup(self.table, "word", "occurrences", self.head_words).head
-        centre = as_matrix(head["vector"].combine_chunks(), self.width).mean(axis=0)
-
-        def with_neighbours(word: Column, position: Column) -> Column:
-            start = F.greatest(position - _WINDOW, F.lit(0))
-            near = F.slice("tokens", start + 1, position + _WINDOW + 1 - start)
-            return F.struct(word.alias("word"), near.alias("near"))
-
-        sums = (
-            sentences.select(F.inline(F.transform("tokens", with_neighbours)))
-            .join(F.broadcast(self.table.select("word")), "word", "left_anti")
-            .withColumn("_head", self._sum_head(head, F.col("near")))
-            .groupBy("word")
-            .agg(
-                Summarizer.sum(array_to_vector(F.col("_head.total"))).alias("total"),
-                F.sum(F.size("near") - F.size("_head.others")).alias("neighbours"),
-            )
-        )
-        vector = F.zip_with(
-            vector_to_array(F.col("total")),
-            array_literal(centre.tolist(), "double"),
-            lambda total, prior: (total + prior) / (F.col("neighbours") + 1),
-        )
-        return sums.select("word", vector.alias("vector"))
-
-
-def _skip_gram(
-    sentences: DataFrame, known: KeyLookup, size: int, min_occurrences: int, seed: int
-) -> DataFrame:
-    """Train ``word`` and ``vector`` for the head of ``known`` on all of the text."""
-    spark = sentences.sparkSession
-    if not known.head.num_rows:
-        return spark.createDataFrame([], "word string, vector array<double>")
-    if not known.is_whole:
-        head = spark.sparkContext.broadcast(known.head["word"])
-
-        @F.arrow_udf("array<string>")
-        def keep_head(lists: pa.Array) -> pa.Array:
-            return keep_entries(lists, lists.flatten(), pc.is_in(lists.flatten(), head.value))
-
-        sentences = sentences.select(keep_head("tokens").alias("tokens"))
-
-    words = pc.sum(known.head["occurrences"]).as_py()
-    even_share = math.ceil(words / spark.sparkContext.defaultParallelism)
-    words_per_task = min(max(even_share, _MIN_WORDS_PER_TASK), _MAX_WORDS_PER_TASK)
-    trainer = Word2Vec(
-        vectorSize=size,
-        minCount=min_occurrences,
-        windowSize=_WINDOW,
-        maxSentenceLength=2**31 - 1,
-        numPartitions=math.ceil(words / words_per_task),
-        maxIter=min(_MAX_PASSES, math.ceil(_WORDS_TO_SEE / words)),
-        seed=seed,
-        inputCol="tokens",
-    )
-    vectors = trainer.fit(sentences).getVectors()
-    return vectors.select("word", vector_to_array(F.col("vector")).alias("vector"))
+        return cls(spark.read.parquet(f"{path}/vectors"), **read_manifest(spark, path))

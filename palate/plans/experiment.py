@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,73 +19,101 @@ from palate.operators.classifiers import (
 from palate.operators.selection import TRAIN, in_split
 from palate.operators.vectors import index_vector
 from palate.plans import inputs
-from palate.plans.preparation import rated, split_rows, stored_corpus
-from palate.plans.review_model import REDUCED_TF_IDF, FeatureStages, Recipe
+from palate.plans.preparation import rated, split_rows, stage_origin, stored_corpus
+from palate.plans.review_model import FeatureStages
 from palate.settings import Settings
-from palate.sources.workspace import Workspace, checkpoint
+from palate.sources.scratch import checkpoint_table
+from palate.sources.workspace import MODEL_OF_TABLE, Origin, Workspace
+
+_ANSWER = ("probability", "prediction", "predicted_label", "confidence")
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """Stored rows with the column ``label``, ``features``, ``split_name`` and ``fold``."""
+    """Stored rows with their ``key`` and ``label``, ``features``, ``split_name`` and ``fold``.
+
+    ``prepare`` is how the features are prepared for a model that asks for nothing else.
+    """
 
     rows: DataFrame
     label: str
     labels: Sequence[str]
+    key: str = "review_id"
+    prepare: Preparation | None = index_vector
 
-    def training(self, prepare: Preparation | None = index_vector) -> TrainingSet:
+    def training(self, prepare: Preparation | None = None) -> TrainingSet:
         """The training rows, ready to fit on. No test row is among them."""
-        rows = in_split(self.rows, TRAIN)
-        return TrainingSet.of(rows, "features", self.label, prepare, self.labels)
+        rows, prepare = in_split(self.rows, TRAIN), prepare or self.prepare
+        return TrainingSet.of(rows, "features", self.label, prepare, self.labels, self.key)
 
-    def predict(self, model_name: str, classifier: Classifier) -> DataFrame:
-        """Score both splits, and add ``model_name`` and the true class's index as ``label``."""
-        added = {"model_name": F.lit(model_name), "label": label_index(self.label, self.labels)}
-        return classifier.predict(self.rows, "features").drop("features", "fold").withColumns(added)
+    def predict(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
+        """Score both splits with all models in one pass over the features.
+
+        Gives a row per model, with its ``model_name`` and the true class's index as ``label``.
+        """
+        scored, answers = self.rows, [f"_{name}_answer" for name in classifiers]
+        for answer, (name, classifier) in zip(answers, classifiers.items()):
+            own = F.struct(*_ANSWER, F.lit(name).alias("model_name"))
+            scored = classifier.predict(scored, "features").withColumn(answer, own).drop(*_ANSWER)
+        label = label_index(self.label, self.labels).alias("label")
+        return scored.select(self.key, self.label, "split_name", F.inline(F.array(*answers)), label)
 
     def predictions(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
-        """The rows of ``predict`` for several models, computed once."""
-        scored = (self.predict(name, classifier) for name, classifier in classifiers.items())
-        return checkpoint(reduce(DataFrame.unionByName, scored))
+        """The rows of ``predict``, computed once and stored by model."""
+        return checkpoint_table(self.predict(classifiers), ["model_name"])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class ReviewExperiment(Experiment):
     """An experiment on the reviews, with the fitted stages that made its features."""
 
     stages: FeatureStages
 
     @classmethod
-    def of_source(
-        cls, spark: SparkSession, source: str, settings: Settings, recipe: Recipe = REDUCED_TF_IDF
+    def of_source(cls, spark: SparkSession, source: str, settings: Settings) -> ReviewExperiment:
+        """Start from the raw reviews, or from the published stage that the settings name.
+
+        Raises:
+            StaleStageError: That stage was made from another source or with other settings.
+        """
+        if settings.start_from != "components":
+            corpus = rated(stored_corpus(spark, source, settings))
+            return cls.of_corpus(corpus, inputs.stop_words(spark, source), settings)
+        folder = Workspace(spark).locate("reduced_reviews", components_origin(source, settings))
+        rows = spark.read.parquet(folder).withColumnRenamed("components", "features")
+        stages = FeatureStages.load(spark, f"{folder}/{MODEL_OF_TABLE}")
+        return cls._of_rows(split_rows(rows, "review_id", settings), settings, stages)
+
+    @classmethod
+    def of_corpus(
+        cls, corpus: DataFrame, stop_words: Sequence[str], settings: Settings
     ) -> ReviewExperiment:
-        """Start from the raw reviews, or from as late a published stage as the settings allow."""
-        if settings.start_from == "components" and recipe == REDUCED_TF_IDF:
-            workspace = Workspace(spark)
-            stages = FeatureStages.load(spark, workspace.locate("reduction_stages")).informative()
-            features = F.slice("components", 1, stages.axes.rank)
-            rows = workspace.read("reduced_reviews").withColumn("features", features)
-            return cls._of_rows(rows.drop("components"), settings, stages)
-        corpus = rated(stored_corpus(spark, source, settings))
+        """Fit the feature stages on a stored corpus and apply them to it."""
         seen = rows_for_features(split_rows(corpus, "review_id", settings), settings)
-        stages = FeatureStages.fit(seen, inputs.stop_words(spark, source), recipe, settings)
-        return cls.of_stages(corpus, settings, stages)
+        return cls.of_stages(corpus, settings, FeatureStages.fit(seen, stop_words, settings))
 
     @classmethod
     def of_stages(
         cls, corpus: DataFrame, settings: Settings, stages: FeatureStages
     ) -> ReviewExperiment:
-        """Compute the features of a corpus once, for all later passes."""
-        stages = stages.informative()
-        rows = stages.transform(corpus, "review_id").select("review_id", "variety", "features")
-        return cls._of_rows(checkpoint(rows), settings, stages)
+        """Compute the features of a corpus once, and store them by split for all later passes."""
+        rows = stages.transform(corpus).select("review_id", "variety", "features")
+        stored = checkpoint_table(split_rows(rows, "review_id", settings), ["split_name"])
+        return cls._of_rows(stored, settings, stages)
 
     @classmethod
     def _of_rows(
         cls, rows: DataFrame, settings: Settings, stages: FeatureStages
     ) -> ReviewExperiment:
-        labels = labels_by_size(rows, "variety")
-        return cls(split_rows(rows, "review_id", settings), "variety", labels, stages)
+        prepare = partial(index_vector, handle_invalid=settings.handle_invalid)
+        return cls(rows, "variety", labels_by_size(rows, "variety"), prepare=prepare, stages=stages)
+
+
+def components_origin(source: str, settings: Settings) -> Origin:
+    """What the published components depend on."""
+    features = ("extractor", "feature_set", "handle_invalid", "vocabulary_size", "components")
+    word_vectors = ("word_vector_size", "min_word_occurrences", "word_vector_passes")
+    return stage_origin(source, settings, *features, *word_vectors)
 
 
 def rows_for_features(split: DataFrame, settings: Settings) -> DataFrame:

@@ -20,43 +20,59 @@ from palate.operators.sizing import KeyLookup, spread
 from palate.operators.text import concat_text, prepare_text, strip_special_chars
 from palate.plans import inputs
 from palate.settings import DEFAULTS, Settings
-from palate.sources.workspace import Workspace
+from palate.sources.scratch import checkpoint_table
+from palate.sources.workspace import Origin, Workspace
 
 # A review needs all of these to be used, although the price is not a feature.
 MODEL_COLUMNS = ("country", "description", "points", "price", "variety")
 NUMBER_COLUMNS = ("points", "price")
+TASTER_COLUMNS = ("taster_name", "taster_twitter_handle")
 
 
-def review_corpus(
-    spark: SparkSession, source: str, settings: Settings, extra: Sequence[str] = ()
-) -> DataFrame:
-    """The corpus before it is published. The ``extra`` columns pass through, null or not."""
-    rows = spread(inputs.reviews(spark, source, *MODEL_COLUMNS, *extra), "review_id")
+def corpus_of(reviews: DataFrame, stop_words: Sequence[str], settings: Settings) -> DataFrame:
+    """The complete ``reviews`` of frequent varieties, stemmed. Further columns pass through."""
+    further = [name for name in reviews.columns if name not in ("review_id", *MODEL_COLUMNS)]
     return (
-        inputs.of_frequent_classes(rows, "variety", settings)
+        inputs.of_frequent_classes(spread(reviews, "review_id"), "variety", settings)
         .transform(drop_null_rows, MODEL_COLUMNS)
         .transform(cast_to_int, NUMBER_COLUMNS)
-        .transform(prepare_text, "description", "stems", inputs.stop_words(spark, source))
-        .select("review_id", "variety", "country", *NUMBER_COLUMNS, "stems", *extra)
+        .transform(prepare_text, "description", "stems", stop_words)
+        .select("review_id", "variety", "country", *NUMBER_COLUMNS, "stems", *further)
     )
 
 
+def _review_corpus(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    reviews = inputs.reviews(spark, source, *MODEL_COLUMNS, *TASTER_COLUMNS)
+    return corpus_of(reviews, inputs.stop_words(spark, source), settings)
+
+
+def stage_origin(source: str, settings: Settings, *shaping: str) -> Origin:
+    """What a stage depends on: the source, the class filter and the settings named ``shaping``."""
+    names = ("class_rows", "class_share", *shaping)
+    return {"source": source.rstrip("/"), **{name: getattr(settings, name) for name in names}}
+
+
 def prepare_review_corpus(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the complete reviews of frequent varieties, stemmed, as ``review_corpus``.
 
     Only the description is cleaned: deleting punctuation elsewhere would merge labels and turn a
-    price of 15.0 into 150.
+    price of 15.0 into 150. The published table also keeps the taster, for models that read it.
     """
-    return Workspace(spark).publish("review_corpus", review_corpus(spark, source, settings))
+    corpus, origin = _review_corpus(spark, source, settings), stage_origin(source, settings)
+    return Workspace(spark).publish("review_corpus", corpus, origin).drop(*TASTER_COLUMNS)
 
 
 def stored_corpus(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    """The published corpus, which is prepared first unless the settings start after that."""
+    """The corpus: prepared for this job alone, or the published one if the settings start there.
+
+    Raises:
+        StaleStageError: The published corpus has another source or class filter.
+    """
     if settings.start_from == "raw":
-        return prepare_review_corpus(spark, source, settings)
-    return Workspace(spark).read("review_corpus")
+        return checkpoint_table(_review_corpus(spark, source, settings))
+    return Workspace(spark).read("review_corpus", stage_origin(source, settings))
 
 
 def rated(corpus: DataFrame) -> DataFrame:
@@ -96,10 +112,17 @@ def list_frequent_varieties(
 
 
 def sweep_class_threshold(
-    spark: SparkSession, source: str, thresholds: Sequence[int] = (10, 100, 300, 1000, 2000, 3000)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    thresholds: Sequence[int] = (10, 100, 300, 1000, 2000, 3000),
 ) -> DataFrame:
-    """Show how many varieties and reviews each class threshold would keep, to choose one."""
-    kept = threshold_sweep(inputs.reviews(spark, source, "variety"), "variety", thresholds)
+    """Show how many varieties and reviews each class threshold would keep, to choose one.
+
+    Each stands in for ``class_rows``, so a variety above ``class_share`` is kept by all of them.
+    """
+    rows = inputs.reviews(spark, source, "variety")
+    kept = threshold_sweep(rows, "variety", thresholds, settings.class_share)
     return kept.withColumnRenamed("class_count", "variety_count")
 
 

@@ -37,10 +37,13 @@ SELECT *, frequency / (SELECT count(*) FROM tasting_reviews) AS share FROM frequ
 """
 
 THRESHOLD_SWEEP = """
-SELECT threshold, count(DISTINCT variety) FILTER (frequency > threshold) AS variety_count,
-       count(*) FILTER (frequency > threshold) AS row_count, row_count / count(*) AS share
+SELECT threshold,
+       count(DISTINCT variety) FILTER (frequency > least(threshold, bar)) AS variety_count,
+       count(*) FILTER (frequency > least(threshold, bar)) AS row_count,
+       row_count / count(*) AS share
 FROM (SELECT variety, count(*) OVER (PARTITION BY variety) AS frequency,
-             unnest([10, 100, 300, 1000, 2000, 3000]) AS threshold
+             unnest([10, 100, 300, 1000, 2000, 3000]) AS threshold,
+             0.02 * (SELECT count(*) FROM tasting_reviews) AS bar
       FROM tasting_reviews WHERE variety IS NOT NULL)
 GROUP BY threshold
 """

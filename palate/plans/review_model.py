@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import itertools
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.functions.numbers import parse_int
 from palate.operators.classifiers import Classifier
 from palate.operators.features import Featurizer, TextModel
-from palate.operators.pca import PrincipalAxes
+from palate.operators.pca import PrincipalAxes, covariance
 from palate.operators.selection import cast_to_int
 from palate.operators.terms import HashedTerms, Vocabulary
 from palate.operators.text import prepare_text
@@ -21,6 +23,10 @@ from palate.sources.artifacts import read_manifest, write_manifest
 
 SCORING_COLUMNS = ("description", "country", "points")
 
+# With fewer reviews than components, some components are constant but for the last bits, which a
+# standardising model would blow up. At this many decimals they are constant, and all are kept.
+_COMPONENT_DECIMALS = 9
+
 
 def is_scorable() -> Column:
     """Whether a raw review has a description, a country and points that are a number."""
@@ -31,81 +37,144 @@ def is_scorable() -> Column:
     )
 
 
-def _fit_vocabulary(corpus: DataFrame, settings: Settings) -> TextModel:
-    return Vocabulary.fit(corpus, "stems", settings.vocabulary_size)
-
-
-def _fit_hashed_terms(corpus: DataFrame, settings: Settings) -> TextModel:
-    return HashedTerms.fit(corpus, "stems", settings.vocabulary_size)
-
-
-def _fit_word_vectors(corpus: DataFrame, settings: Settings) -> TextModel:
-    return WordVectors.fit(
-        corpus, "stems", settings.word_vector_size, settings.min_word_occurrences, settings.seed
-    )
-
-
 @dataclass(frozen=True)
-class Recipe:
-    """How a review's stems become numbers, and whether its vector is then reduced."""
-
-    fit_text: Callable[[DataFrame, Settings], TextModel]
-    reduced: bool
-
-
-TF_IDF = Recipe(_fit_vocabulary, reduced=False)
-REDUCED_TF_IDF = Recipe(_fit_vocabulary, reduced=True)
-REDUCED_HASHED_TERMS = Recipe(_fit_hashed_terms, reduced=True)
-WORD_AVERAGES = Recipe(_fit_word_vectors, reduced=False)
+class FeatureSet:
+    """The columns that go into a review's vector, and the ``taster`` columns that they need."""
+
+    categorical: Sequence[str] = ()
+    numeric: Sequence[str] = ()
+    tokens: str = "stems"
+    taster: Sequence[str] = ()
+
+    def derive(self, corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+        """Add those of the columns that a prepared review does not have yet."""
+        if "handle" in self.categorical:
+            # The mark keeps a missing handle, a category of its own, apart from an empty one.
+            handle = F.coalesce(F.concat(F.lit("="), "taster_twitter_handle"), F.lit(""))
+            corpus = corpus.withColumn("handle", handle)
+        if self.tokens != "stems":
+            # A text is stemmed word by word, so the name's stems can follow the description's.
+            filled = corpus.fillna({"taster_name": ""})
+            named = prepare_text(filled, "taster_name", "name", stop_words)
+            corpus = named.withColumn(self.tokens, F.concat("stems", "name")).drop("name")
+        return corpus
+
+
+FEATURE_SETS = {
+    "text": FeatureSet(),
+    "country": FeatureSet(["country"]),
+    "points": FeatureSet(["country"], ["points"]),
+    "taster_handle": FeatureSet(
+        ["country", "handle"], ["points"], "stems", ["taster_twitter_handle"]
+    ),
+    "taster_text": FeatureSet(["country"], ["points"], "stems_with_taster", ["taster_name"]),
+}
+
+
+def fit_word_vectors(rows: DataFrame, tokens: str, settings: Settings) -> WordVectors:
+    """Learn word vectors as the settings ask."""
+    size, least = settings.word_vector_size, settings.min_word_occurrences
+    return WordVectors.fit(rows, tokens, size, least, settings.word_vector_passes, settings.seed)
+
+
+def _fit_text(rows: DataFrame, tokens: str, settings: Settings) -> TextModel:
+    if settings.extractor == "word_vectors":
+        return fit_word_vectors(rows, tokens, settings)
+    terms = HashedTerms if settings.extractor == "hashed" else Vocabulary
+    return terms.fit(rows, tokens, settings.vocabulary_size)
 
 
 @dataclass(frozen=True)
 class FeatureStages:
-    """The stop list, the featurizer for text, country and points, and the principal axes if any."""
+    """The stop list, the featurizer of a feature set, and the principal axes if any."""
 
     stop_words: Sequence[str]
+    extractor: str
+    feature_set: str
     featurizer: Featurizer
-    axes: PrincipalAxes | None = None
+    axes: PrincipalAxes | None
 
     @classmethod
     def fit(
-        cls, corpus: DataFrame, stop_words: Sequence[str], recipe: Recipe, settings: Settings
+        cls, corpus: DataFrame, stop_words: Sequence[str], settings: Settings, reduced: bool = True
     ) -> FeatureStages:
-        """Fit on a corpus that was prepared with ``stop_words``. No label is looked at."""
-        text = recipe.fit_text(corpus, settings)
-        stages = cls(stop_words, Featurizer.fit(corpus, "stems", text, ["country"], ["points"]))
-        if not recipe.reduced:
-            return stages
-        vectors = stages.transform(corpus, "review_id")
-        axes = PrincipalAxes.fit(vectors, "features", settings.components, stages.featurizer.width)
-        return replace(stages, axes=axes)
-
-    def informative(self) -> FeatureStages:
-        """Without the axes of no variance, whose noise a standardising model would blow up."""
-        return replace(self, axes=self.axes.first(self.axes.rank)) if self.axes else self
-
-    def transform(self, corpus: DataFrame, key: str) -> DataFrame:
+        """Fit on a corpus that was prepared with ``stop_words``. No label is looked at.
+
+        Word vectors are narrow already and are never ``reduced``.
+        """
+        return next(cls.fit_each(corpus, stop_words, settings, [settings.feature_set], reduced))
+
+    @classmethod
+    def fit_each(
+        cls,
+        corpus: DataFrame,
+        stop_words: Sequence[str],
+        settings: Settings,
+        feature_sets: Sequence[str],
+        reduced: bool = True,
+    ) -> Iterator[FeatureStages]:
+        """The same for several feature sets, in the order of ``FEATURE_SETS``.
+
+        The sets on one text share its model, and their covariances are parts of one matrix.
+        """
+        chosen = [name for name in FEATURE_SETS if name in feature_sets]
+        for tokens, group in itertools.groupby(chosen, lambda name: FEATURE_SETS[name].tokens):
+            names = list(group)
+            last = FEATURE_SETS[names[-1]]
+            rows = last.derive(corpus, stop_words)
+            text = _fit_text(rows, tokens, settings)
+            widest = Featurizer.fit(
+                rows, tokens, text, last.categorical, last.numeric, settings.handle_invalid
+            )
+            matrix = None
+            if reduced and not isinstance(text, WordVectors):
+                matrix = covariance(widest.transform(rows, "vector"), "vector", widest.width)
+            for name in names:
+                own = FEATURE_SETS[name]
+                (featurizer, slots), axes = widest.narrowed([*own.categorical, *own.numeric]), None
+                if matrix is not None:
+                    part = matrix if own is last else matrix[np.ix_(slots, slots)]
+                    axes = PrincipalAxes.of_covariance(part, settings.components)
+                yield cls(stop_words, settings.extractor, name, featurizer, axes)
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns of a raw review that the stages read."""
+        return *SCORING_COLUMNS, *FEATURE_SETS[self.feature_set].taster
+
+    @property
+    def width(self) -> int:
+        """How many values a review's features have."""
+        return len(self.axes.eigenvalues) if self.axes else self.featurizer.width
+
+    def transform(self, corpus: DataFrame) -> DataFrame:
         """Add ``features`` to prepared reviews: a vector or, if it is reduced, an array."""
-        vectors = self.featurizer.transform(corpus, key, "features")
-        return self.axes.transform(vectors, "features", "features") if self.axes else vectors
+        rows = FEATURE_SETS[self.feature_set].derive(corpus, self.stop_words)
+        vectors = self.featurizer.transform(rows, "features")
+        if not self.axes:
+            return vectors
+        return self.axes.transform(vectors, "features", "features", _COMPONENT_DECIMALS)
 
-    def transform_raw(self, reviews: DataFrame, key: str) -> DataFrame:
+    def transform_raw(self, reviews: DataFrame) -> DataFrame:
         """Prepare the scorable ones of raw reviews as the corpus was, and add ``features``."""
         rated = cast_to_int(reviews.where(is_scorable()), ["points"])
         prepared = prepare_text(rated, "description", "stems", self.stop_words)
-        return self.transform(prepared.drop("description"), key)
+        return self.transform(prepared.drop("description"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.featurizer.save(spark, f"{folder}/featurizer")
         if self.axes:
             self.axes.save(spark, f"{folder}/axes")
-        write_manifest(spark, {"stop_words": self.stop_words, "reduced": bool(self.axes)}, folder)
+        manifest = {
+            name: getattr(self, name) for name in ("stop_words", "extractor", "feature_set")
+        }
+        write_manifest(spark, {**manifest, "reduced": bool(self.axes)}, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureStages:
         manifest = read_manifest(spark, folder)
-        axes = PrincipalAxes.load(spark, f"{folder}/axes") if manifest["reduced"] else None
-        return cls(manifest["stop_words"], Featurizer.load(spark, f"{folder}/featurizer"), axes)
+        axes = PrincipalAxes.load(spark, f"{folder}/axes") if manifest.pop("reduced") else None
+        return cls(**manifest, featurizer=Featurizer.load(spark, f"{folder}/featurizer"), axes=axes)
 
 
 @dataclass(frozen=True)
@@ -115,14 +184,20 @@ class ReviewModel:
     stages: FeatureStages
     classifier: Classifier
 
-    def predict(self, reviews: DataFrame, key: str, *keep: str) -> DataFrame:
-        """``key``, ``keep``, ``predicted_variety`` and ``confidence`` of each scorable review.
+    def predict(self, reviews: DataFrame, *keep: str) -> DataFrame:
+        """``keep``, ``predicted_variety`` and ``confidence`` of each scorable review.
 
         A review's result depends on no other review, so a stream gets the same as a batch.
         """
-        vectors = self.stages.transform_raw(reviews, key).select(key, *keep, "features")
-        return self.classifier.predict(vectors, "features").select(
-            key, *keep, F.col("predicted_label").alias("predicted_variety"), "confidence"
+        return self._predict(self.stages.transform_raw(reviews), keep)
+
+    def predict_prepared(self, corpus: DataFrame, *keep: str) -> DataFrame:
+        """The same for reviews that have been prepared with the model's stop list."""
+        return self._predict(self.stages.transform(corpus), keep)
+
+    def _predict(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return self.classifier.predict(vectors.select(*keep, "features"), "features").select(
+            *keep, F.col("predicted_label").alias("predicted_variety"), "confidence"
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:

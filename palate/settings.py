@@ -6,7 +6,13 @@ from dataclasses import dataclass
 
 SEED = 12345
 
-CHOICES = {"fit_features_on": ("all", "train"), "start_from": ("raw", "corpus", "components")}
+CHOICES = {
+    "extractor": ("vocabulary", "hashed", "word_vectors"),
+    "feature_set": ("text", "country", "points", "taster_handle", "taster_text"),
+    "handle_invalid": ("keep", "error"),
+    "fit_features_on": ("all", "train"),
+    "start_from": ("raw", "corpus", "components"),
+}
 
 
 @dataclass(frozen=True)
@@ -16,25 +22,35 @@ class Settings:
     Attributes:
         class_rows, class_share: A label becomes a class if it has more rows than the smaller of
             ``class_rows`` and ``class_share`` of the table.
+        extractor: How stems become numbers: TF-IDF over a ``vocabulary`` or over ``hashed``
+            buckets, both reduced to components, or averaged ``word_vectors``.
+        feature_set: What a model reads: the ``text``, that and the ``country``, those and the
+            ``points``, or those and either the ``taster_handle`` or the name as ``taster_text``.
+        handle_invalid: Whether to ``keep`` a row with an unseen category, or end with an ``error``.
         vocabulary_size: The number of terms, or of hash buckets, in a text's vector.
         components: The number of principal components that the classifiers read.
         word_vector_size, min_word_occurrences: The length of a word vector, and how often a word
             must occur to get one.
+        word_vector_passes: How often skip-gram training reads the corpus.
         train_share, folds, seed: How rows are split into training and test rows, and the training
             rows into validation folds.
         fit_features_on: ``all`` fits the vocabulary, the weights and the axes on the text of both
             splits; ``train`` keeps test text out of them too. Test labels are never used.
         start_from: Where a review job starts: at the ``raw`` table, or at the ``corpus`` or the
-            ``components`` that an earlier job published in the workspace.
+            ``components`` that an earlier job published from the same source and settings.
         files_per_batch: How many new files a stream takes into one batch.
     """
 
     class_rows: int = 3000
     class_share: float = 0.02
+    extractor: str = "vocabulary"
+    feature_set: str = "points"
+    handle_invalid: str = "keep"
     vocabulary_size: int = 4000
     components: int = 500
     word_vector_size: int = 100
     min_word_occurrences: int = 5
+    word_vector_passes: int = 5
     train_share: float = 0.7
     folds: int = 3
     seed: int = SEED

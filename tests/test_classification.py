@@ -1,5 +1,7 @@
 """The model jobs, judged on held-out rows and by the laws that their output must obey."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,16 +9,17 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from palate.errors import NothingToFitError
+from palate.errors import NothingToFitError, StaleStageError
 from palate.operators import classifiers
 from palate.operators.classifiers import Classifier, TrainingSet
 from palate.operators.selection import train_test_split
-from palate.operators.tuning import Grid, LogisticGrid, TreeGrid, cross_validate
+from palate.operators.tuning import FOREST_GRID, TREE_GRID, Grid, LogisticGrid, cross_validate
 from palate.operators.vectors import index_vector, min_max_scale
 from palate.plans import (
     classification,
     feature_sets,
     features,
+    inputs,
     preparation_sql,
     scoring,
     study,
@@ -25,6 +28,7 @@ from palate.plans import (
 from palate.plans.experiment import Experiment, ReviewExperiment
 from palate.plans.review_model import ReviewModel
 from palate.settings import Settings
+from palate.sources.workspace import Workspace
 from tests.support import assert_same_rows, column, run_sql
 
 # For the jobs that fit dozens of models. The others run with the full-sized defaults.
@@ -75,6 +79,21 @@ def test_logistic_regression(spark, workspace, request, tables):
     assert workspace.read("logistic_test_predictions").count() == (~trained).sum()
 
 
+def test_one_huge_rating_costs_no_components(spark, medium_tables, tmp_path):
+    shutil.copy(f"{medium_tables}/stop_words.parquet", tmp_path)
+    reviews = pd.read_parquet(f"{medium_tables}/tasting_reviews.parquet")
+    used = run_sql(preparation_sql.REVIEW_CORPUS, medium_tables)["review_id"].to_pylist()
+    reviews.loc[reviews.review_id == min(used), "points"] = "999999999"
+    reviews.to_parquet(tmp_path / "tasting_reviews.parquet")
+
+    features.reduce_review_features(spark, str(tmp_path))
+    experiment = ReviewExperiment.of_source(spark, str(tmp_path), Settings(start_from="components"))
+    classifier = experiment.training().fit(classifiers.logistic_regression())
+    assert classifier.model.numFeatures == experiment.stages.width == 500
+    rows = experiment.predict({"logistic": classifier}).toPandas()
+    _assert_beats_commonest(rows, 0.2, predicted="predicted_label")
+
+
 def test_tree_probabilities_are_the_shares_in_its_leaves(spark, medium_tables):
     job = classification.classify_by_decision_tree
     rows, probability, truth = _checked_predictions(job, spark, medium_tables)
@@ -154,6 +173,16 @@ def test_feature_sets_share_their_rows(spark, medium_tables):
     assert rows.test_accuracy.min() >= _commonest_share(medium_tables) + 0.15
 
 
+def test_text_features_share_their_rows(spark, medium_tables):
+    rows = feature_sets.compare_text_features(spark, medium_tables, NARROW).toPandas()
+    widths = {"vocabulary": 60, "hashed": 60, "word_vectors": 102}
+    assert dict(zip(rows.extractor, rows.feature_count)) == widths
+    assert rows.total_rows.nunique() == rows.test_rows.nunique() == 1
+    np.testing.assert_allclose(rows.weighted_recall, rows.test_accuracy)
+    assert rows.test_accuracy.min() >= _commonest_share(medium_tables) + 0.15
+    assert rows.micro_auc.min() > 0.65
+
+
 def test_copies_of_a_document_share_split_and_prediction(spark, medium_tables):
     rows = classification.classify_document_language(spark, medium_tables).toPandas()
     _assert_beats_commonest(rows, 0.1, "lang", "predicted_lang")
@@ -164,15 +193,17 @@ def test_copies_of_a_document_share_split_and_prediction(spark, medium_tables):
 
 
 @pytest.mark.parametrize(
-    "job, name, settings, margin",
+    "job, name, width, settings, margin",
     [
-        (tuning.tune_logistic_regression, "logistic_tuned", 12, 0.2),
-        (tuning.tune_decision_tree, "tree_tuned", 8, 0.1),
-        (tuning.tune_random_forest, "forest_tuned", 8, 0.15),
+        (tuning.tune_logistic_regression, "logistic_tuned", NARROW, 12, 0.2),
+        (tuning.tune_decision_tree, "tree_tuned", Settings(), 8, 0.1),
+        (tuning.tune_random_forest, "forest_tuned", NARROW, 8, 0.15),
     ],
 )
-def test_tuning_keeps_the_best_model(spark, workspace, medium_tables, job, name, settings, margin):
-    rows = job(spark, medium_tables, NARROW).toPandas()
+def test_tuning_keeps_the_best_model(
+    spark, workspace, medium_tables, job, name, width, settings, margin
+):
+    rows = job(spark, medium_tables, width).toPandas()
     assert len(rows.iloc[:, :3].drop_duplicates()) == len(rows) == settings
     folds = np.stack(rows.fold_accuracies)
     assert folds.shape == (settings, 3)
@@ -184,7 +215,8 @@ def test_tuning_keeps_the_best_model(spark, workspace, medium_tables, job, name,
 
     model = ReviewModel.load(spark, workspace.locate(f"{name}_model"))
     reviews = spark.read.parquet(f"{medium_tables}/tasting_reviews.parquet")
-    used = reviews.join(workspace.read("review_corpus"), "review_id", "left_semi")
+    corpus = run_sql(preparation_sql.REVIEW_CORPUS, medium_tables).select(["review_id"])
+    used = reviews.join(spark.createDataFrame(corpus), "review_id", "left_semi")
     tested = train_test_split(used, "review_id").where("split_name = 'test'")
     scored = model.predict(tested, "review_id", "variety").toPandas()
     assert (scored.variety != scored.predicted_variety).mean() == pytest.approx(best.test_error)
@@ -210,13 +242,12 @@ DEPTHS = {"max_depth": (1, 7, 5), "impurity": ("entropy", "gini")}
     "grid",
     [
         LogisticGrid(classifiers.logistic_regression, PENALTIES),
-        TreeGrid(classifiers.decision_tree, DEPTHS),
-        TreeGrid(classifiers.random_forest, DEPTHS),
-        Grid(classifiers.decision_tree, {"max_depth": (1, 2)}),
+        Grid(classifiers.decision_tree, DEPTHS),
+        Grid(classifiers.random_forest, DEPTHS),
     ],
-    ids=["logistic", "tree", "forest", "plain"],
+    ids=["logistic", "tree", "forest"],
 )
-def test_search_with_shared_fits_agrees_with_spark_ml(spark, medium_tables, grid):
+def test_search_agrees_with_spark_ml(spark, medium_tables, grid):
     rows = _stored_rows(spark, medium_tables).where("split_name = 'train'")
     training = TrainingSet.of(rows, "features", "variety", index_vector)
     search = cross_validate(training, grid)
@@ -234,6 +265,33 @@ def test_search_with_shared_fits_agrees_with_spark_ml(spark, medium_tables, grid
     np.testing.assert_allclose(search.table()["mean_accuracy"], stock.avgMetrics)
 
 
+@pytest.mark.parametrize("grid", [TREE_GRID, FOREST_GRID], ids=["tree", "forest"])
+def test_every_tree_setting_is_fitted_on_every_fold(spark, awkward_tables, monkeypatch, grid):
+    kind, depths = type(grid.estimator()), []
+    fit = kind.fit
+    monkeypatch.setattr(
+        kind, "fit", lambda own, df: depths.append(own.getMaxDepth()) or fit(own, df)
+    )
+    rows = _stored_rows(spark, awkward_tables).where("split_name = 'train'")
+    search = cross_validate(TrainingSet.of(rows, "features", "variety"), grid)
+    assert sorted(depths[:-1]) == 12 * [5] + 12 * [7] and depths[-1] == search.best["max_depth"]
+
+
+def test_a_stopped_study_can_be_run_again(spark, workspace, awkward_tables, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped between two reports")
+
+    monkeypatch.setattr(study, "GRIDS", {"tree_tuned": Grid(classifiers.decision_tree, {})})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Workspace, "report", stop)
+        study.full_model_study(spark, awkward_tables, Settings(train_share=0.3))
+    rows = study.full_model_study(spark, awkward_tables).collect()
+    assert len(rows) == 6
+    for row in rows:
+        assert workspace.read(f"{row.model_name}_test_predictions").count() == row.test_rows
+        assert row.test_rows < row.total_rows / 2
+
+
 def test_full_study_publishes_every_result(spark, workspace, medium_tables):
     rows = study.full_model_study(spark, medium_tables, NARROW).toPandas().set_index("model_name")
     tuned = {"logistic_tuned", "tree_tuned", "forest_tuned"}
@@ -309,19 +367,27 @@ def test_missing_classes_and_unseen_values(spark, tmp_path, estimator, prepare,
     assert not probability[:, [1, 3]].any()
 
 
-def test_a_job_can_start_from_the_published_components(spark, awkward_tables, empty_tables):
+def test_a_job_can_start_from_components_of_the_same_origin(
+    spark, awkward_tables, empty_tables, monkeypatch
+):
     job = classification.classify_by_naive_bayes
     from_raw = job(spark, awkward_tables).toArrow()
     features.reduce_review_features(spark, awkward_tables)
-    staged = job(spark, empty_tables, Settings(start_from="components")).toArrow()
+    monkeypatch.delattr(inputs, "reviews")
+    staged = job(spark, awkward_tables, Settings(start_from="components")).toArrow()
     assert_same_rows(staged, from_raw)
+    with pytest.raises(StaleStageError):
+        job(spark, empty_tables, Settings(start_from="components"))
+    with pytest.raises(StaleStageError):
+        job(spark, awkward_tables, Settings(start_from="components", components=3))
 
 
 @pytest.mark.parametrize("rows, sees_test_text", [("all", True), ("train", False)])
 def test_feature_stages_can_be_kept_from_the_test_text(spark, small_tables, rows, sees_test_text):
     experiment = ReviewExperiment.of_source(spark, small_tables, Settings(fit_features_on=rows))
     trained = experiment.rows.where("split_name = 'train'").select("review_id")
-    stems = spark.table("review_corpus").join(trained, "review_id").select(F.explode("stems"))
+    corpus = spark.createDataFrame(run_sql(preparation_sql.REVIEW_CORPUS, small_tables))
+    stems = corpus.join(trained, "review_id").select(F.explode("stems"))
     vocabulary = set(experiment.stages.featurizer.text.terms["term"].to_pylist())
     assert bool(vocabulary - {row.col for row in stems.collect()}) == sees_test_text
 

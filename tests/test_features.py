@@ -1,20 +1,26 @@
 """Hashed terms, principal components and word vectors against plain NumPy."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.feature import PCA
 from pyspark.ml.linalg import Vectors
 
+from palate.errors import TooLargeError
 from palate.operators.features import Featurizer
 from palate.operators.pca import PrincipalAxes
 from palate.operators.terms import HashedTerms, Vocabulary
+from palate.operators.vectors import index_vector
 from palate.operators.word_vectors import WordVectors
-from palate.plans import features, text, text_sql
+from palate.plans import features, preparation, text, text_sql
 from palate.plans.review_model import FeatureStages
 from palate.settings import Settings
+from palate.sources.workspace import MODEL_OF_TABLE
 from tests.support import assert_same_rows, column, run_sql
 
 
@@ -80,10 +86,11 @@ def test_reduced_reviews(spark, workspace, request, tables):
     components = np.array(column(reduced, "components", "review_id"))
     assert components.shape == (len(built), min(500, built[0].width))
     _assert_principal(vectors, components)
-    kept = FeatureStages.load(spark, workspace.locate("reduction_stages")).axes
+    kept = FeatureStages.load(spark, f"{workspace.locate('reduced_reviews')}/{MODEL_OF_TABLE}").axes
     np.testing.assert_allclose(vectors @ kept.axes, components, atol=1e-9)
     assert workspace.read("reduced_reviews").count() == len(built)
 
+    preparation.prepare_review_corpus(spark, source)
     variances = features.review_component_variance(spark, source, Settings(start_from="corpus"))
     shares = components.var(axis=0) / vectors.var(axis=0).sum()
     np.testing.assert_allclose(column(variances, "explained_share", "component"), shares, atol=1e-9)
@@ -171,20 +178,53 @@ def test_published_word_vectors_explain_every_average(spark, workspace, request,
     _assert_averages(_words_by_review(source), vectors, rows, "review_id")
 
 
-def test_words_beyond_the_broadcast_head_get_vectors_too(spark):
-    sentences = 40 * ["red plum oak", "white lime zest"] + 6 * ["red rare plum", "white odd lime"]
+def test_every_frequent_word_is_trained_or_the_model_is_refused(spark):
+    long = "z" * 300
+    sentences = 300 * ["red plum oak", f"red {long} oak", "white lime zest", "white pear zest"]
     documents = dict(enumerate(map(str.split, [*sentences, "alone " * 5, "once", ""])))
     df = spark.createDataFrame(documents.items(), "id int, tokens array<string>")
-    model = WordVectors.fit(df, "tokens", size=8, head_words=4)
+    model = WordVectors.fit(df, "tokens", size=8)
 
     vectors = {row.word: np.array(row.vector) for row in model.table.collect()}
-    assert set(vectors) == set("red plum oak white lime zest rare odd alone".split())
-    centre = np.mean([vectors[word] for word in ("red", "plum", "white", "lime")], axis=0)
-    np.testing.assert_allclose(vectors["alone"], centre, atol=1e-7)
-    near_rare = 6 * (vectors["red"] + vectors["plum"])
-    np.testing.assert_allclose(vectors["rare"], (near_rare + centre) / 13, atol=1e-7)
-    averages = model.average(df, "id", "tokens", "vector").collect()
-    _assert_averages(documents, vectors, averages, "id")
+    assert set(vectors) == {long, *"red plum oak white lime pear zest alone".split()}
+    closeness = _cosines(np.array([vectors[word] for word in (long, "plum", "lime", "pear")]))[0]
+    assert closeness[1] > max(0.8, *closeness[2:])
+    _assert_averages(documents, vectors, model.average(df, "tokens", "vector").collect(), "id")
+    with pytest.raises(TooLargeError, match="min_word_occurrences"):
+        WordVectors.fit(df, "tokens", size=8000, max_bytes=100_000)
+
+
+def test_unseen_categories_can_be_an_error(spark, tmp_path):
+    schema = "tokens array<string>, land string"
+    seen, unseen = (spark.createDataFrame([(["oak"], land)], schema) for land in ("near", "far"))
+    text_model = Vocabulary.fit(seen, "tokens")
+    Featurizer.fit(seen, "tokens", text_model, ["land"], (), "error").save(spark, str(tmp_path))
+    strict = Featurizer.load(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="land holds the unseen value 'far'"):
+        strict.transform(unseen, "v").collect()
+    indexer = index_vector(strict.transform(seen, "v"), "v", "out", handle_invalid="error")
+    with pytest.raises(Py4JJavaError, match="invalid value"):
+        indexer.transform(spark.createDataFrame([[Vectors.dense(0, 7)]], ["v"])).collect()
+
+
+def test_components_and_axes_are_replaced_together(spark, workspace, awkward_tables, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped between the components and the axes")
+
+    def published_widths():
+        folder = workspace.locate("reduced_reviews")
+        stages = FeatureStages.load(spark, f"{folder}/{MODEL_OF_TABLE}")
+        return len(spark.read.parquet(folder).first().components), stages.width
+
+    features.reduce_review_features(spark, awkward_tables, Settings(components=3))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PrincipalAxes, "save", stop)
+        features.reduce_review_features(spark, awkward_tables, Settings(components=5))
+    assert published_widths() == (3, 3)
+    current = Path(workspace.locate("reduced_reviews"))
+    assert max(current.parent.iterdir()) == current
+    features.reduce_review_features(spark, awkward_tables, Settings(components=5))
+    assert published_widths() == (5, 5)
 
 
 @pytest.mark.parametrize("text_model", [Vocabulary, HashedTerms, WordVectors])
@@ -194,7 +234,7 @@ def test_a_saved_featurizer_gives_the_same_vectors(spark, tmp_path, text_model):
     fitted = Featurizer.fit(df, "tokens", text_model.fit(df, "tokens", 4), ["land"], ["points"])
     fitted.save(spark, str(tmp_path))
     loaded = Featurizer.load(spark, str(tmp_path))
-    before, after = (model.transform(df, "id", "v").orderBy("id") for model in (fitted, loaded))
+    before, after = (model.transform(df, "v").orderBy("id") for model in (fitted, loaded))
     assert before.collect() == after.collect()
     assert before.first().v.size == loaded.width == 6
 

@@ -9,11 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from palate import cli
-from palate.errors import MissingColumnsError, NotPublishedError
+from palate.errors import MissingColumnsError, NotPublishedError, StaleStageError
 from palate.operators.concurrency import map_concurrently
+from palate.operators.sizing import broadcast_if_small
 from palate.operators.upsert import upsert
-from palate.plans import ingestion, preparation
+from palate.plans import features, ingestion, preparation
+from palate.settings import Settings
+from palate.sources import files
 from palate.sources.schemas import REVIEWS
+from palate.sources.scratch import Scratch, store
 from palate.sources.tables import scan_table
 from palate.sources.workspace import Workspace, checkpoint, shared_folder, temporary_checkpoints
 from tests.support import assert_same_rows, column, physical_plan
@@ -66,6 +70,45 @@ def test_only_the_checkpoints_made_in_a_block_are_deleted(spark):
     assert kept.count() == 3
 
 
+def test_an_application_retires_only_what_it_wrote_and_replaced(spark, tmp_path, monkeypatch):
+    doomed = []
+    monkeypatch.setattr(files, "delete_on_exit", lambda _, folder: doomed.append(folder))
+    workspace = Workspace(spark, str(tmp_path))
+    files.mark(spark, workspace.new_folder("numbers"), "_PUBLISHED")
+    for count in (3, 4, 5):
+        workspace.publish("numbers", spark.range(count))
+    assert doomed == workspace.superseded("numbers")[1:] and len(doomed) == 2
+    checkpoint(spark.range(3))
+    store(spark.range(3))
+    assert len(doomed) == 4
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        first, second = scratch.store(spark.range(3)), scratch.store(spark.range(4))
+        paths = [Path(urlparse(table.inputFiles()[0]).path) for table in (first, second)]
+        scratch.discard(first)
+        assert [path.exists() for path in paths] == [False, True]
+    assert not paths[1].exists()
+
+
+@pytest.mark.parametrize("length, broadcast", [(10, True), (1000, False)])
+def test_a_table_is_broadcast_by_its_bytes(spark, many_partitions, length, broadcast):
+    table = broadcast_if_small(spark.range(5).withColumn("text", F.lit("x" * length)), 1000)
+    assert ("Broadcast" in physical_plan(spark.range(9).join(table, "id"))) == broadcast
+
+
+def test_a_corpus_is_published_on_purpose_and_knows_its_origin(spark, workspace, awkward_tables):
+    preparation.prepare_review_corpus(spark, awkward_tables)
+    folder = workspace.locate("review_corpus")
+    features.build_review_features(spark, awkward_tables, Settings(class_rows=1))
+    assert workspace.locate("review_corpus") == folder
+    with pytest.raises(StaleStageError, match="class_rows"):
+        preparation.stored_corpus(
+            spark, awkward_tables, Settings(class_rows=1, start_from="corpus")
+        )
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
