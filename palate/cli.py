@@ -7,6 +7,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from palate.plans import (
     study,
     text,
     tuning,
+    upkeep,
 )
 from palate.settings import CHOICES, DEFAULTS, Settings
 from palate.streaming import jobs as streams
@@ -37,15 +39,16 @@ _JOB_MODULES = (
     tuning,
     study,
     scoring,
+    upkeep,
     evaluation,
     streams,
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that make a DataFrame from nothing but a session and a source."""
     jobs = {}
-    for module in _JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(function):
                 continue
@@ -70,6 +73,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
             command.add_argument("--stream-dir", help="where the stream keeps progress and table")
         if "model_dir" in options:
             command.add_argument("--model-dir", help="a saved model; else one is trained first")
+        if "own_recipe" in options:
+            command.add_argument("--own-recipe", action="store_true", help="overrule the winner")
         if "settings" in options:
             for setting, default in dataclasses.asdict(DEFAULTS).items():
                 command.add_argument(
@@ -82,9 +87,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that ``argv`` names, in the session that ``spark-submit`` has configured."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     options = vars(_parser(jobs).parse_args(argv))
     name, source, output = (options.pop(key) for key in ("job", "source", "output"))
     shared_dir = options.pop("shared_dir")
