@@ -30,9 +30,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        values *= factor
+        values ^= values >> shift
+    return values
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -47,6 +49,31 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(values))
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct integers and each value's index there, faster than by ``np.unique``.
+
+    A plain sort beats an indirect one several times over, so positions ride in the values' low
+    bits.
+    """
+    position_bits, lowest = len(values).bit_length(), values.min(initial=np.iinfo(np.int64).max)
+    keys = (values - lowest).view(np.uint64)
+    lost_bits = max(0, int(keys.max(initial=0)).bit_length() + position_bits - 64)
+    keys >>= lost_bits
+    keys <<= position_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= (1 << position_bits) - 1
+    order = keys.view(np.int64)
+    ordered = values[order]
+    if lost_bits and (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    new = changes(ordered)
+    distinct, new[:1] = ordered.compress(new), False
+    ordered[order] = np.cumsum(new)
+    return distinct, ordered
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers from each of ``starts`` on, ``lengths`` of them, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

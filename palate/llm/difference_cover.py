@@ -13,13 +13,16 @@ third of the corpus arrives only once per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from palate.llm.batches import factorize
 from palate.llm.parcels import Inbox, Parcel, deal, pack, receive, relay
 from palate.settings import SEED
 from palate.sources.scratch import Scratch
@@ -32,26 +35,36 @@ _SAMPLES_PER_RANGE = 40
 # have gaps, but need no second pass to count the ranges before. Symbol and rank 0 are padding.
 _HALF = 32
 
+# The keys of a merge are many times larger than the text, so they are shuffled a share at a time.
+_MERGE_WAVES = 3
+_MIN_RANGES_PER_WAVE = 16
+
 Columns = list[np.ndarray]
 
+# Given the first symbols at all places of a block, picks the indices of some that are not padding.
+Choice = Callable[[np.ndarray], np.ndarray]
+
 
 def _dense(values: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, ranks = np.unique(values, return_inverse=True)
+    distinct, ranks = factorize(values)
     return ranks, len(distinct)
 
 
 def _tuple_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Rank records by several columns, as many of them at a time as fit into one integer."""
-    keys, size = 0, 1
+    keys, size = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
-        lower = column & ((1 << _HALF) - 1)
-        column = (column >> _HALF) * (lower.max(initial=0) + 1) + lower
+        if column.max(initial=0) >> _HALF:
+            lower = column & ((1 << _HALF) - 1)
+            column = (column >> _HALF) * (lower.max() + 1) + lower
         width = int(column.max(initial=0)) + 1
         if size * width >> 63:
             keys, size = _dense(keys)
         if size * width >> 63:
             column, width = _dense(column)
-        keys, size = keys * width + column, size * width
+        keys *= width
+        keys += column
+        size *= width
     return _dense(keys)[0]
 
 
@@ -69,13 +82,14 @@ class ByTuples:
 
     depth: int
 
-    def records(self, block: Inbox) -> tuple[np.ndarray, Columns]:
-        """Which of the places to be ranked are not padding, and the keys of those."""
+    def records(self, block: Inbox, choose: Choice) -> tuple[int, np.ndarray, Columns]:
+        """The number of places to be ranked, the chosen ones and their keys, first symbol first."""
         symbols = _padded(block, self.depth)
         whole = self.depth <= 4
         places = np.arange(len(symbols)) if whole else _sample(len(symbols))
-        filled = symbols[places] > 0
-        return filled, [symbols[places[filled] + step] for step in range(self.depth if whole else 3)]
+        chosen = choose(symbols[places])
+        keys = [symbols[step:][places[chosen]] for step in range(self.depth if whole else 3)]
+        return len(places), chosen, keys
 
     def ranks(self, keys: Columns) -> np.ndarray:
         """Numbers below the count of records that are ordered, and equal, as the records are."""
@@ -84,7 +98,7 @@ class ByTuples:
 
 @dataclass(frozen=True)
 class ByCover:
-    """The order of all suffixes, from the ranks of the sampled ones on ``triples`` whole triples."""
+    """The order of all suffixes, from the ranks of the sampled ones on so many ``triples``."""
 
     depth: int
 
@@ -92,26 +106,25 @@ class ByCover:
     def triples(self) -> int:
         return (self.depth - 2) // 3
 
-    def records(self, block: Inbox) -> tuple[np.ndarray, Columns]:
-        """As in ``ByTuples``. A key is the residue, the next two ranks and the symbols outside."""
+    def records(self, block: Inbox, choose: Choice) -> tuple[int, np.ndarray, Columns]:
+        """As in ``ByTuples``. A key is the outer symbols, two ranks and the residue."""
         symbols = _padded(block, self.depth)
-        sample, ranks = _sample(len(symbols)), np.zeros(len(symbols), np.int64)
-        ranks[sample] = block.columns("ranks")[0][: len(sample)]
-        places = np.flatnonzero(symbols)
-        residue = places % 3
-        nearest = [ranks[places + np.array(steps)[residue]] for steps in ([1, 0, 2], [2, 1, 0])]
-        outside = [symbols[places + step] for step in (0, 1, *range(3 * self.triples, self.depth))]
-        return symbols > 0, [residue, *nearest, *outside]
+        at_1, at_2 = np.split(block.columns("ranks")[0], [len(symbols[1::3])])
+        places = choose(symbols)
+        around = [symbols[step:][places] for step in (0, 1, *range(3 * self.triples, self.depth))]
+        next_ranks = at_1[(places + 1) // 3], at_2[places // 3]
+        return len(symbols), places, [*around, *next_ranks, places % 3]
 
     def ranks(self, keys: Columns) -> np.ndarray:
         """Merge the three residues: count, pair by pair of them, the suffixes below each."""
-        residue, rank_at_1, rank_at_2, *symbols = keys
+        *symbols, rank_at_1, rank_at_2, residue = keys
         below = np.zeros(len(residue), np.int64)
         for shift in range(3):
             ones, twos = (np.flatnonzero(residue == (target - shift) % 3) for target in (1, 2))
             both = np.concatenate([ones, twos])
             rank = np.concatenate([rank_at_1[ones], rank_at_2[twos]])
-            before, after = ([s[both] for s in own] for own in (symbols[:shift], symbols[2 + shift :]))
+            before = [column[both] for column in symbols[:shift]]
+            after = [column[both] for column in symbols[2 + shift :]]
             merged = _tuple_ranks([*before, rank, *after])
             of_ones, of_twos = np.split(merged, [len(ones)])
             # Every residue is shifted to 1 once, and counts its own kind only then.
@@ -126,10 +139,28 @@ Order = ByTuples | ByCover
 
 @dataclass(frozen=True)
 class RangeSort:
-    """An ``order`` cut into ranges by the keys of some ``splitters``."""
+    """An ``order`` cut into ranges by the keys of some ``splitters``.
+
+    A ``wave`` of it sorts the records whose first symbols are in ``firsts``, in ranges of its own.
+    """
 
     order: Order
     splitters: Columns
+    wave: int = 0
+    firsts: tuple[int, int] = (1, np.iinfo(np.int64).max)
+
+    def waves(self) -> list[RangeSort]:
+        """Waves of about equal size that make up the whole sort."""
+        if not self.splitters or isinstance(self.order, ByTuples):
+            return [self]
+        firsts = self.splitters[0]
+        count = min(_MERGE_WAVES, len(firsts) // _MIN_RANGES_PER_WAVE)
+        cuts = sorted({*self.firsts, *(firsts[i * len(firsts) // count] for i in range(1, count))})
+        return [replace(self, wave=wave, firsts=own) for wave, own in enumerate(pairwise(cuts))]
+
+    def choose(self, symbols: np.ndarray) -> np.ndarray:
+        """The places of this wave."""
+        return np.flatnonzero((symbols >= self.firsts[0]) & (symbols < self.firsts[1]))
 
     def locate(self, keys: Columns) -> tuple[np.ndarray, np.ndarray]:
         """The records' ranks among themselves, and a table of each such rank's range."""
@@ -137,19 +168,19 @@ class RangeSort:
             return self.order.ranks(keys), np.zeros(len(keys[0]), np.int64)
         ranks = self.order.ranks([np.concatenate(pair) for pair in zip(self.splitters, keys)])
         cuts, own = np.split(ranks, [len(self.splitters[0])])
-        return own, np.cumsum(np.bincount(cuts, minlength=len(ranks)))
+        return own, self.wave + np.cumsum(np.bincount(cuts, minlength=len(ranks)))
 
     def ask(self, block: Inbox) -> Iterator[Parcel]:
         """Send a block's distinct keys, sorted, to their ranges, and note where they belong."""
-        filled, keys = self.order.records(block)
+        places, chosen, keys = self.order.records(block, self.choose)
         ranks, range_of = self.locate(keys)
         example = np.full(len(range_of), -1)
         example[ranks] = np.arange(len(ranks))
         used = example >= 0
-        numbers = np.zeros(len(filled), np.int64)
-        numbers[filled] = np.cumsum(used)[ranks]
-        yield Parcel(block.part, "numbers", pack(numbers))
-        yield from deal(range_of[used], "keys", *(column[example[used]] for column in keys))
+        numbers = np.cumsum(used)[ranks] - 1
+        yield Parcel(block.part, "numbers", pack(np.array([places]), chosen, numbers))
+        example = example[used]
+        yield from deal(range_of[used], "keys", *(column[example] for column in keys))
 
     def answer(self, inbox: Inbox) -> Iterator[Parcel]:
         """Rank the keys of a range, and pass on the notes of the block with the same number."""
@@ -193,20 +224,33 @@ class SuffixSorter:
             return RangeSort(order, [])
 
         def draw(block: Inbox) -> pa.Table:
-            keys, rng = order.records(block)[1], np.random.default_rng([SEED, block.part])
-            count = rng.poisson(_SAMPLES_PER_RANGE * ranges * len(keys[0]) / size)
-            drawn = rng.integers(len(keys[0]) or 1, size=count)
-            rows = list(np.column_stack([column[drawn] for column in keys]))
+            rng = np.random.default_rng([SEED, block.part])
+
+            def choose(symbols: np.ndarray) -> np.ndarray:
+                places = np.flatnonzero(symbols)
+                count = rng.poisson(_SAMPLES_PER_RANGE * ranges * len(places) / size)
+                return rng.choice(places, count)
+
+            rows = list(np.column_stack(order.records(block, choose)[2]))
             return pa.table({"key": pa.array(rows, pa.list_(pa.int64()))})
 
         sample = np.stack(receive(blocks, draw, "key array<long>").toArrow()["key"].to_numpy())
         in_order = np.argsort(order.ranks(list(sample.T)))
-        return RangeSort(order, list(sample[in_order[np.arange(1, ranges) * len(sample) // ranges]].T))
+        splitters = sample[in_order[np.arange(1, ranges) * len(sample) // ranges]]
+        return RangeSort(order, list(splitters.T))
 
     def _rank(self, blocks: DataFrame, sort: RangeSort, kind: str) -> DataFrame:
         def put_in_place(block: Inbox) -> Iterator[Parcel]:
-            answers = block.columns("answers") if "answers" in block else []
-            ranks = np.concatenate([[0], *answers])[block.columns("numbers")[0]]
+            (places,), chosen, numbers = block.columns("numbers")
+            ranks = block.columns(kind)[0] if kind in block else np.zeros(places, np.int64)
+            if len(chosen):
+                ranks[chosen] = block.columns("answers")[0][numbers]
             yield Parcel(block.part, kind, pack(ranks))
 
-        return self.scratch.store(relay(relay(relay(blocks, sort.ask), sort.answer), put_in_place))
+        done: list[DataFrame] = []
+        for wave in sort.waves():
+            answers = reduce(DataFrame.union, done, relay(relay(blocks, wave.ask), wave.answer))
+            ranked = self.scratch.store(relay(answers, put_in_place))
+            self.scratch.discard(*done)
+            done = [ranked]
+        return ranked

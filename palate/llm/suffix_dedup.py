@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palate.llm.batches import by_bytes, changes, mix, ranges
+from palate.llm.batches import by_bytes, changes, factorize, mix, ranges
 from palate.llm.difference_cover import RangeSort, SuffixSorter
 from palate.llm.parcels import PARCELS, Inbox, Parcel, as_batch, deal, pack, receive, relay
 from palate.llm.rows import texts_by_id
@@ -68,7 +69,7 @@ def _merge_spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
 
     Returns their ids, starts and ends, then the order of the input and where each begins in it.
     """
-    shift = np.unique(ids, return_inverse=True)[1] << _PLACE_BITS
+    shift = factorize(ids)[1] << _PLACE_BITS
     order = np.argsort(shift + starts, kind="stable")
     shift, ids, starts = shift[order], ids[order], starts[order]
     reach = np.maximum.accumulate(shift + ends[order])
@@ -87,11 +88,12 @@ class _Sieve:
         return deal(mix(ids.view(np.uint64)) % self.parts, "spans", ids, *columns)
 
     def deal_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send one run of each anchor to its part. The others are known to share it, and scatter."""
+        """Send one run of each anchor to its part. The others, known to share it, scatter."""
         for batch in by_bytes(batches, "bytes", _BATCH_BYTES):
             pieces = by_bytes([batch], "bytes", _SLICE_BYTES)
             runs = np.hstack([_winnow(piece, self.length) for piece in pieces])
-            _, anchor, counts = np.unique(runs[0], return_inverse=True, return_counts=True)
+            anchor = factorize(runs[0])[1]
+            counts = np.bincount(anchor)
             envoy = np.empty(len(counts), np.int64)
             envoy[anchor] = np.arange(len(anchor))
             route = runs[1].copy()
@@ -101,8 +103,8 @@ class _Sieve:
 
     def keep_shared(self, inbox: Inbox) -> Iterator[Parcel]:
         anchors, ids, starts, counts, known = inbox.columns("runs")
-        _, anchor, holders = np.unique(anchors, return_inverse=True, return_counts=True)
-        shared = (known > 0) | (holders[anchor] > 1)
+        anchor = factorize(anchors)[1]
+        shared = (known > 0) | (np.bincount(anchor)[anchor] > 1)
         clusters = anchors & 0xFFFFFFFF
         return self.to_documents(*(column[shared] for column in (ids, starts, counts, clusters)))
 
@@ -149,7 +151,7 @@ def _passage_blocks(
         return pa.table(as_batch(Parcel(number.as_py(), *item) for item in contents.items()))
 
     blocks = (
-        texts.join(wanted.hint("shuffle_hash"), "id")
+        texts.join(wanted, "id")
         .select("id", "bytes", F.inline("passages"))
         .withColumn("bytes", F.expr("substring(bytes, int(start) + 1, int(size))"))
         .groupBy("block")
@@ -173,8 +175,9 @@ class _Scan:
         ids, starts, sizes = block.columns("origins")
         counts = sizes - self.sieve.length + 1
         places = ranges(np.cumsum(sizes) - sizes, counts)
-        ids, starts = np.repeat(ids, counts), ranges(starts, counts)
-        keys = [column[places] for column in self.sort.order.records(block)[1]]
+        chosen = self.sort.choose(block.columns("symbols")[0][places])
+        ids, starts = np.repeat(ids, counts)[chosen], ranges(starts, counts)[chosen]
+        keys = self.sort.order.records(block, lambda _: places[chosen])[2]
         ranks, range_of = self.sort.locate(keys)
         suffix_array = np.sort(ranks << _PLACE_BITS | np.arange(len(ranks))) % (1 << _PLACE_BITS)
         differs = changes(ranks[suffix_array])
@@ -216,8 +219,9 @@ def _repeated_spans(texts: DataFrame, length: int, block_size: int) -> DataFrame
         sieve = _Sieve(length, math.ceil(anchors / block_size) or 1)
         blocks, size = _passage_blocks(distinct, sieve, block_size, scratch)
         blocks, sort = SuffixSorter(scratch, block_size).prepare(blocks, length, size)
-        scan = _Scan(sort, sieve)
-        removed = relay(relay(blocks, scan.in_block), scan.in_range)
+        scans = (_Scan(wave, sieve) for wave in sort.waves())
+        found = (relay(relay(blocks, scan.in_block), scan.in_range) for scan in scans)
+        removed = reduce(DataFrame.union, map(scratch.store, found))
         spans = receive(removed, _as_spans, "id long, start long, end long")
         return store(
             spans.unionByName(copies.withColumn("start", F.lit(0)))
@@ -266,7 +270,7 @@ def remove_repeats(
         F.array_append(spans["start"], n_bytes),
         between,
     )
-    return texts.join(found.hint("shuffle_hash"), "id", "left").select(
+    return texts.join(found, "id", "left").select(
         F.col("id").alias(key),
         n_bytes.alias("n_bytes"),
         spans.alias("spans"),
