@@ -185,7 +185,7 @@ class ToxicityModel:
         )
 
     def voter_report(self) -> pa.Table:
-        """Each voter's estimated ``coverage`` and ``accuracy``, and the voter it most ``echoes``."""
+        """Each voter's ``coverage`` and estimated ``accuracy``, and whom it most ``echoes``."""
         model, names = self.label_model, np.array([voter.name for voter in self.voters])
         others = model.correlations() - 2 * np.eye(len(names))
         return pa.table(
