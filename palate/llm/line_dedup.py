@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,10 +95,16 @@ class LineRuns:
 
     def unsettled(self, lines: DataFrame) -> DataFrame:
         """Summarise ``lines`` by hash, without those that a run shows to be common and kept."""
+        # Documents are counted in slices first, so a line that is everywhere crowds no task.
         news = (
             lines.where(F.col("hash").isNotNull())
-            .groupBy("hash")
+            .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(self.buckets)))
+            .repartition("hash", "slice")
+            .groupBy("hash", "slice")
             .agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
+            .repartition(self.buckets, "hash")
+            .groupBy("hash")
+            .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
         )
         for run in self.runs:
             settled = self._common(self._read(run)).hint("merge")
@@ -109,12 +114,11 @@ class LineRuns:
 
     def kept_lines(self, lines: DataFrame) -> DataFrame:
         """Those of ``lines`` that stay, judged by all the batches added so far."""
-        if not self.runs:
-            return lines
         hashed = lines.where(F.col("hash").isNotNull())
-        # Only distinct hashes meet the runs, so a line that is everywhere crowds no bucket.
-        present = hashed.select(F.col("hash").alias("common")).distinct().hint("merge")
-        common = store(self._common(self._merge(self.runs)).join(present, "common", "left_semi"))
+        # Only distinct hashes meet the runs, so a common line crowds no bucket.
+        present = hashed.select("hash").distinct().repartition(self.buckets, "hash")
+        unseen = present.withColumns({"documents": F.lit(0), "keeper": F.lit(None).cast("long")})
+        common = store(self._common(self._merge(unseen, self.runs, "left")))
         surplus = (F.col("hash") == F.col("common")) & (F.col("id") != F.col("kept_by"))
         kept = hashed.join(broadcast_if_small(common), surplus, "left_anti")
         return kept.unionByName(lines.where(F.col("hash").isNull()))
@@ -124,11 +128,20 @@ class LineRuns:
             F.col("hash").alias("common"), F.col("keeper").alias("kept_by")
         )
 
-    def _merge(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.unionByName, map(self._read, runs))
-        return entries.groupBy("hash").agg(
-            F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
-        )
+    def _merge(self, entries: DataFrame, runs: list[Run], how: str) -> DataFrame:
+        """Add the runs' counts to ``entries`` by merge joins.
+
+        Grouping a union would be shorter, but Spark 4.1 takes a union of bucketed scans to be
+        partitioned by their key when it is not, and would leave equal hashes apart.
+        """
+        for run in runs:
+            theirs = self._read(run).toDF("hash", "more", "rival").hint("merge")
+            entries = entries.join(theirs, "hash", how).select(
+                "hash",
+                (F.zeroifnull("documents") + F.zeroifnull("more")).alias("documents"),
+                F.greatest("keeper", "rival").alias("keeper"),
+            )
+        return entries
 
     def _compact(self) -> None:
         while True:
@@ -136,7 +149,9 @@ class LineRuns:
             full = [run for run in self.runs if run.level == level]
             if len(full) < self.fan_in:
                 return
-            merged = self._write(self._merge(full), level + 1, full[0].first, full[-1].last)
+            entries = self._merge(self._read(full[0]), full[1:], "full")
+            entries = entries.repartition(self.buckets, "hash")
+            merged = self._write(entries, level + 1, full[0].first, full[-1].last)
             self.runs = [*self.runs[: -len(full)], merged]
             for run in self._written.intersection(full):
                 files.delete(self.spark, f"{self.folder}/{run.name}")
@@ -153,9 +168,9 @@ class LineRuns:
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> Run:
         run = Run(level, first, last, self.buckets, uuid.uuid4().time_low)
         path = f"{self.folder}/{run.name}"
-        writer = entries.repartition(run.buckets, "hash").write.bucketBy(run.buckets, "hash")
+        writer = entries.write.bucketBy(run.buckets, "hash").sortBy("hash")
         with self._table_name() as name:
-            writer.sortBy("hash").saveAsTable(name, format="parquet", path=path)
+            writer.saveAsTable(name, format="parquet", path=path)
         files.mark(self.spark, path, _COMPLETE)
         self._written.add(run)
         return run

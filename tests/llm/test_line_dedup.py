@@ -68,6 +68,7 @@ def test_runs_are_compacted_and_survive_an_interruption(spark, tmp_path, monkeyp
     for number in (0, 1, 1):
         runs.add(number, hash_lines(batch(9 - number)))
     assert [path.name for path in tmp_path.iterdir()] == [runs.runs[0].name]
+    assert len(list(tmp_path.glob("*/*.parquet"))) <= runs.buckets
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "mark", fail)
         runs.add(2, hash_lines(batch(7)))

@@ -103,7 +103,7 @@ def test_temperature_weights_on_odd_rows(spark):
     )
     mixed = mix_sources(docs, rates).where("source IS NULL").collect()
     counts = Counter(row[:2] for row in mixed)
-    assert set(counts) == {row for row in ROWS if row[0] != 4}
+    assert set(counts) == {row for row in ROWS if row[0] not in (4, None)}
     assert counts[0, "a"] % 3 == 0 and {row.copies for row in mixed} == {"copies"}
     with pytest.raises(ValueError, match="positive weight"):
         repetition_rates(docs, {"absent": 1})
