@@ -1,5 +1,7 @@
 """What the tests of the corpus operators share."""
 
+import os
+
 import pytest
 
 from tests.llm.corpus import as_documents
@@ -19,3 +21,8 @@ def few_partitions(spark):
 @pytest.fixture
 def no_documents(spark):
     return as_documents(spark, [])
+
+
+@pytest.fixture
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
