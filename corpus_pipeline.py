@@ -29,7 +29,7 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.3 or more. Rows that share an id share its verdict."""
+    """Drop the documents that score 0.3 or more. Rows that share an id share its score."""
     model = fit_toxicity(docs, sf_dir)
     return _without(docs, model.score(docs, threshold=0.3).where("rejected"))
 
