@@ -59,7 +59,7 @@ def _training_sample(
     """The ``text`` and ``target`` of at most ``size`` documents, without near copies.
 
     Copies would make every rare word of one toxic text look like a slur. A document stays only if
-    no earlier one in the sample shares any of its MinHash values and its verdict.
+    no earlier one in the sample shares any of its MinHash values and its likelier label.
     """
     draw = unit_hash(F.lit(SEED), F.col("id"))
     drawn = targets.where(draw * targets.count() < size).orderBy(draw).limit(size)
