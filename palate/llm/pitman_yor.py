@@ -14,18 +14,17 @@ document.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palate.llm.batches import by_bytes, hash_words, mix, run_starts, split_words
+from palate.llm.batches import by_bytes, factorize, mix, ranges, run_starts
 from palate.llm.parcels import (
     PARCELS,
     Inbox,
@@ -48,8 +47,15 @@ TRIGRAM_PRIORS = (Prior(0.7, 10.0), Prior(0.85, 10.0), Prior(0.9, 10.0))
 # So many of the commonest words get short codes, and so many contexts of a length can be shared.
 # Other words and contexts are modelled just the same, in the local shards.
 _BROADCAST = 1 << 19
-_BATCH_BYTES = 5 << 20
-_FIXED_POINT = 2.0**32
+_INDEX_BITS = 20
+
+# Text is worked on in slices that fit the cache, and sent on in batches that make large parcels.
+_SLICE_BYTES = 1 << 18
+_BATCH_BYTES = 9 << 20
+
+# Partial scores travel as integers, in these units of a log10.
+_BASE_UNIT = 2.0**-32
+_SCORE_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ class Sampling:
     exchanges: int = 2
     sweeps: int = 2
     samples: int = 3
-    shard_tokens: int = 750_000
+    shard_tokens: int = 500_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -80,14 +86,52 @@ class Sampling:
             raise ValueError("exchanges, sweeps, samples and shard_tokens must be positive")
 
 
-def _tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's row and index into the distinct hashes, and those; the end's comes last."""
-    rows, words, distinct = split_words(pc.ascii_lower(batch["text"]))
-    tokens = np.full(len(words) + len(batch), len(distinct))
-    tokens[np.arange(len(words)) + rows] = words
-    rows = np.repeat(np.arange(len(batch)), np.bincount(rows, minlength=len(batch)) + 1)
-    # Hashes are negative, which leaves the positive numbers free as short codes.
-    return rows, tokens, np.append((hash_words(distinct) | 1 << 63).view(np.int64), -1)
+def _tokenize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens in each text, and a 64-bit hash of every token.
+
+    Hashes are negative, which leaves the positive numbers free as short codes. A text's end is -1.
+    """
+    texts = batch["text"].cast("binary").to_pylist()
+    # A full stop stands in for each text's end, and the last blanks let eight bytes be read
+    # anywhere.
+    data = b" " + b" . ".join([*texts, b" " * 8]).lower()
+    octets = np.frombuffer(data, np.uint8)
+    blank = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+    starts, ends = run_starts(blank)[1:].reshape(-1, 2).T
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def hash_eight(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        remaining = remaining.view(np.uint64)
+        own = eights[places] << (8 - np.minimum(remaining, 8)) * 8
+        return mix(own + remaining * 0x9E3779B97F4A7C15)
+
+    lengths = ends - starts
+    hashes, long = hash_eight(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    np.add.at(hashes, word, hash_eight(starts[word] + skipped, lengths[word] - skipped))
+
+    hashes = (hashes | 1 << 63).view(np.int64)
+    stops = np.searchsorted(starts, np.cumsum([len(text) + 3 for text in texts]))
+    hashes[stops - 1] = -1
+    return np.diff(stops, prepend=0), hashes
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    """The leading bits of negative hashes, as a number from 0."""
+    return (hashes >> 63 - _INDEX_BITS) + (1 << _INDEX_BITS)
+
+
+def _slice_by_slice(
+    batches: Iterator[pa.RecordBatch], work: Callable[[pa.RecordBatch], Sequence[np.ndarray]]
+) -> Iterator[list[np.ndarray]]:
+    for batch in by_bytes(batches, "text", _BATCH_BYTES):
+        slices = by_bytes([batch], "text", _SLICE_BYTES)
+        yield [np.concatenate(column) for column in zip(*map(work, slices))]
+
+
+def _by_token(batch: pa.RecordBatch, column: str, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(batch[column].to_numpy(zero_copy_only=False), sizes)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,19 +142,25 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, at[found]
 
 
-def _longer(context: np.ndarray, earlier_word: np.ndarray) -> np.ndarray:
+def _longer(context: np.ndarray | int, earlier_word: np.ndarray) -> np.ndarray:
     """The key of a context that reaches one word further back. The empty context has key 1."""
-    return mix(mix(context.view(np.uint64)) + earlier_word.view(np.uint64)).view(np.int64)
+    return mix((context + earlier_word).view(np.uint64)).view(np.int64)
+
+
+def _distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``factorize`` with the bytes reversed, since short codes differ only in their low ones."""
+    distinct, indices = factorize(words.byteswap())
+    return distinct.byteswap(), indices
 
 
 def _pack_words(words: np.ndarray, *columns: np.ndarray) -> bytes:
     """Keep the few long hashes apart, so that the short codes take few bytes."""
-    return pack(*columns, words.clip(0).ravel(), words[words < 0])
+    return pack(*columns, np.maximum(words, 0).ravel(), np.extract(words < 0, words))
 
 
 def _unpack_words(inbox: Inbox, kind: str) -> list[np.ndarray]:
     *columns, words, hashes = inbox.columns(kind)
-    words[words == 0] = hashes
+    words[np.flatnonzero(words == 0)] = hashes
     return [words.reshape(len(columns[0]), -1), *columns]
 
 
@@ -119,8 +169,9 @@ class _Layout:
     """What every task knows of the corpus.
 
     Attributes:
-        hashes, codes: The commonest words, sorted by hash, and their ranks from 1.
-        counts: Their training counts, by code.
+        hashes, codes: The commonest words sorted by hash and closed by 0, and their ranks from 1.
+        index: Where the hashes of each slot begin.
+        counts: Those words' training counts, by code.
         shared: The sorted keys of the shared contexts of each length. In this order the shared
             restaurants are numbered, the root first.
         parents: The parent of each shared restaurant.
@@ -128,6 +179,7 @@ class _Layout:
 
     hashes: np.ndarray
     codes: np.ndarray
+    index: np.ndarray
     counts: np.ndarray
     shared: tuple[np.ndarray, ...]
     parents: np.ndarray
@@ -146,15 +198,23 @@ class _Layout:
         return 1 / (self.train_words + 1)
 
     def grams(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's row, and its code followed by those before it. Ends pad a text's start."""
-        rows, tokens, codes = _tokenize(batch)
-        found, at = _find(self.hashes, codes)
-        codes[found] = self.codes[at]
-        columns = [codes[tokens]]
-        for _ in range(1, order):
-            columns.append(np.roll(columns[-1], 1))
-            columns[-1][run_starts(rows)] = codes[-1]
-        return rows, np.column_stack(columns)
+        """The texts' sizes, and each token's code followed by those before it, padded with ends."""
+        sizes, hashes = _tokenize(batch)
+        at = self.index[_slot(hashes)].astype(np.int64)
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        grams = np.empty((len(hashes), order), np.int64)
+        grams[:, 0] = np.where(self.hashes[at] == hashes, self.codes[at], hashes)
+        for back in range(1, order):
+            grams[1:, back] = grams[:-1, back - 1]
+            grams[np.cumsum(sizes) - sizes, back] = grams[-1, 0]
+        return sizes, grams
+
+    def is_crowded(self, words: np.ndarray) -> np.ndarray:
+        """Which words are a shared context on their own. Longer ones consist of such words."""
+        return (words > 0) & (words <= len(self.shared[1]))
 
     def descend(self, grams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The contexts' keys by length, and each token's last shared restaurant and its depth."""
@@ -162,8 +222,9 @@ class _Layout:
         for length in range(1, grams.shape[1]):
             keys.append(_longer(keys[-1], grams[:, length]))
         restaurant, depth = np.zeros((2, len(grams)), np.int64)
-        inside = np.arange(len(grams))
+        inside = np.flatnonzero(self.is_crowded(grams[:, 1]))
         for length in range(1, len(self.shared)):
+            inside = inside.compress(self.is_crowded(grams[:, length][inside]))
             found, at = _find(self.shared[length], keys[length][inside])
             inside = inside[found]
             restaurant[inside], depth[inside] = self.firsts[length] + at, length
@@ -171,20 +232,32 @@ class _Layout:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "text", _BATCH_BYTES):
-        rows, tokens, hashes = _tokenize(batch)
-        learnt = batch["learn"].to_numpy(zero_copy_only=False)[rows]
-        counts = [np.bincount(own, minlength=len(hashes)) for own in (tokens, tokens[learnt])]
-        yield pa.record_batch([hashes, *counts], ["key", "tokens", "learnt"]).filter(counts[0] > 0)
-
-
-def _count_contexts(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the contexts that extend a shared one by a crowded word; no others can be crowded."""
+    def split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        sizes, hashes = _tokenize(batch)
+        learnt = _by_token(batch, "learn", sizes)
+        return hashes[~learnt], hashes[learnt]
+
+    for both in _slice_by_slice(batches, split):
+        for learnt, hashes in enumerate(both):
+            keys, counts = np.unique(hashes, return_counts=True)
+            yield pa.record_batch([keys, counts, counts * learnt], ["key", "tokens", "learnt"])
+
+
+def _count_contexts(
+    layout_fields: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count the contexts that extend a shared one by a crowded word."""
+    layout = _Layout(**layout_fields.value)
     length = len(layout.shared)
-    for batch in by_bytes(batches, "text", _BATCH_BYTES):
+
+    def crowded(batch: pa.RecordBatch) -> list[np.ndarray]:
         grams = layout.grams(batch, length + 1)[1]
-        crowded = (grams[:, 1:] > 0) & (grams[:, 1:] <= len(layout.shared[1]))
-        keys, parent, depth = layout.descend(grams[crowded.all(axis=1)])
+        for back in range(1, length + 1):
+            grams = grams.compress(layout.is_crowded(grams[:, back]), axis=0)
+        return [grams]
+
+    for (grams,) in _slice_by_slice(batches, crowded):
+        keys, parent, depth = layout.descend(grams)
         keys, parent = keys[length][depth == length - 1], parent[depth == length - 1]
         keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
         yield pa.record_batch([keys, parent[first], counts], ["key", "parent", "tokens"])
@@ -211,8 +284,9 @@ def _lay_out(texts: DataFrame, sampling: Sampling) -> _Layout:
     by_hash, crowded = np.argsort(hashes), np.flatnonzero(tokens > crowd) + 1
     root = np.ones(1, np.int64)
     layout = _Layout(
-        hashes=hashes[by_hash],
-        codes=by_hash.astype(np.int32) + 1,
+        hashes=np.append(hashes[by_hash], 0),
+        codes=np.append(by_hash + 1, 0).astype(np.int32),
+        index=np.searchsorted(_slot(hashes[by_hash]), np.arange(1 << _INDEX_BITS)).astype(np.int32),
         counts=np.append(0, learnt),
         shared=(root, np.sort(_longer(root, crowded))),
         parents=np.zeros(1 + len(crowded), np.int64),
@@ -223,7 +297,8 @@ def _lay_out(texts: DataFrame, sampling: Sampling) -> _Layout:
     for _ in sampling.priors[2:]:
         keys = parents = root[:0]
         if len(layout.shared[-1]):
-            count = partial(_count_contexts, layout)
+            so_far = texts.sparkSession.sparkContext.broadcast(vars(layout))
+            count = partial(_count_contexts, so_far)
             counts = texts.mapInArrow(count, "key long, parent long, tokens long")
             contexts = counts.groupBy("key", "parent").agg(F.sum("tokens").alias("tokens"))
             keys, parents = commonest(contexts.where(F.col("tokens") > crowd), "key", "parent")
@@ -258,16 +333,21 @@ class _Turn:
     def deal_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each token to the shard of its shortest context that is not shared."""
         layout = self.layout
-        for batch in by_bytes(batches, "text", _BATCH_BYTES):
-            rows, grams = layout.grams(batch, len(self.sampling.priors))
-            ids = batch["id"].to_numpy()[rows]
-            learnt = batch["learn"].to_numpy(zero_copy_only=False)[rows]
-            keys, _, depth = layout.descend(grams)
+
+        def address(batch: pa.RecordBatch) -> list[np.ndarray]:
+            sizes, grams = layout.grams(batch, len(self.sampling.priors))
+            (keys, _, depth), ids = layout.descend(grams), _by_token(batch, "id", sizes)
             # A token with only shared contexts could go anywhere, and goes with its document.
-            home = np.choose(depth, [*keys[1:], _longer(keys[0][:1], ids)])
+            home = np.repeat(_longer(1, batch["id"].to_numpy()), sizes)
+            for length, key in enumerate(keys[1:]):
+                home = np.where(depth == length, key, home)
+            shard = (home.view(np.uint64) >> 32) * layout.shards >> 32
+            return [shard.astype(np.int32), grams, ids, _by_token(batch, "learn", sizes)]
+
+        for shards, *columns in _slice_by_slice(batches, address):
             yield as_batch(
-                Parcel(shard, "tokens", _pack_words(grams[own], ids[own], learnt[own]))
-                for shard, own in by_part(home.view(np.uint64) % layout.shards)
+                Parcel(shard, "tokens", _pack_words(*(c.take(own, axis=0) for c in columns)))
+                for shard, own in by_part(shards)
             )
 
     def _local_shard(
@@ -275,20 +355,20 @@ class _Turn:
     ) -> tuple[Franchise, np.ndarray, np.ndarray, np.ndarray]:
         """A shard after this turn's sweeps, and its base dishes' chance, restaurant and word."""
         keys, restaurant, depth = self.layout.descend(grams)
-        words, word = np.unique(grams[:, 0], return_inverse=True)
-        ordered, base = np.unique(restaurant * len(words) + word, return_inverse=True)
-        restaurant, word = ordered // len(words), words[ordered % len(words)]
-        levels = (
-            (prior, depth < length, keys[length][depth < length])
-            for length, prior in enumerate(self.sampling.priors[1:], 1)
-        )
+        ordered, base = factorize(_longer(restaurant << 32, grams[:, 0]))
+        example = np.empty(len(ordered), np.int64)
+        example[base] = np.arange(len(base))
+        restaurant, word, levels = restaurant[example], grams[:, 0][example], []
+        for length, prior in enumerate(self.sampling.priors[1:], 1):
+            local = np.flatnonzero(depth < length)
+            levels.append((prior, local, keys.pop(1)[local]))
         franchise = Franchise(base, levels, learnt, self._rng(0, inbox))
 
         # Until the first offers come, the chain starts from the shard's own frequencies.
         orders = franchise.customers[: franchise.n_base]
         chance = orders / np.bincount(restaurant, orders).clip(1)[restaurant]
         if "offers" in inbox:
-            asked = np.argsort(self._smaller_part(word), kind="stable")
+            asked = np.concatenate([own for _, own in by_part(self._smaller_part(word))])
             chance[asked] = inbox.columns("offers")[0].astype(np.int32).view(np.float32)
             franchise.seat(inbox.columns("seating")[0])
         for _ in range(self.sampling.sweeps):
@@ -308,10 +388,10 @@ class _Turn:
         word, restaurant, customers = _unpack_words(inbox, "orders")
         levels = []
         for prior, first in reversed(list(zip(self.sampling.priors, self.layout.firsts))):
-            reaching = restaurant >= first
+            reaching = np.flatnonzero(restaurant >= first)
             levels.insert(0, (prior, reaching, restaurant[reaching]))
             restaurant[reaching] = self.layout.parents[restaurant[reaching]]
-        base = np.unique(word.ravel(), return_inverse=True)[1]
+        base = _distinct_words(word.ravel())[1]
         return Franchise(base, levels, customers, self._rng(1, inbox))
 
     def seat_shared(self, inbox: Inbox) -> Iterator[Parcel]:
@@ -345,15 +425,15 @@ class _Turn:
 
         # A text's tokens are also the words before its tokens, with its end for its start. So the
         # unigram is taken of the word before, whose every occurrence is here unless it has a code.
-        before, word = np.unique(grams[:, 1], return_inverse=True)
+        before, word = _distinct_words(grams[:, 1])
         count = np.where(before > 0, layout.counts[before.clip(0)], np.bincount(word, learnt))
         base = -np.log10((count + 1) / (layout.train_tokens + layout.train_words + 1))
         starts = run_starts(ids)
         measures = (
             np.ones(len(ids)),
             (count > 0).astype(float)[word],
-            base[word] * _FIXED_POINT,
-            -np.log10(chance) * _FIXED_POINT,
+            base[word] / _BASE_UNIT,
+            np.log10(chance) / -_SCORE_UNIT,
         )
         sums = (np.add.reduceat(measure, starts).round().clip(0) for measure in measures)
         return deal(self._smaller_part(ids[starts]), "sums", ids[starts], *sums)
@@ -361,15 +441,15 @@ class _Turn:
 
 def _sum_documents(inbox: Inbox) -> pa.Table:
     ids, *measures = inbox.columns("sums")
-    ids, document = np.unique(ids, return_inverse=True)
+    ids, document = factorize(ids)
     tokens, known, base, model = (np.bincount(document, measure) for measure in measures)
     return pa.table(
         {
             "id": ids,
             "n_tokens": tokens.astype(np.int64),
             "n_known": known.astype(np.int64),
-            "base_score": base / -_FIXED_POINT,
-            "score": model / -_FIXED_POINT,
+            "base_score": base * -_BASE_UNIT,
+            "score": model * -_SCORE_UNIT,
         }
     )
 

@@ -12,13 +12,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from palate.llm.batches import changes, factorize
+
 _TABULATED = 512
 _CHOICES = 16
 
+_tables: dict[float, np.ndarray] = {}
+
 
 class Prior(NamedTuple):
     """The Pitman-Yor parameters of all restaurants with contexts of one length."""
@@ -27,6 +32,19 @@ class Prior(NamedTuple):
     strength: float
 
 
+def _tabulate(discount: float) -> np.ndarray:
+    """``log S(customers, tables) - log S(customers, 1)``, from the ratios of neighbouring terms."""
+    ratios, taken = np.ones((_TABULATED + 1, _TABULATED + 1)), discount * np.arange(1, _TABULATED)
+    ratios[:, 1] = np.inf
+    for seated in range(1, _TABULATED):
+        row = ratios[seated, 1 : seated + 1]
+        growth = 1 / row + (seated - taken[:seated])
+        ratios[seated + 1, 2 : seated + 1] = row[1:] * growth[1:] / growth[:-1]
+        ratios[seated + 1, seated + 1] = 1 / growth[-1]
+    ratios[:, 1] = 1.0
+    return np.log(ratios).cumsum(axis=1)
+
+
 class TableSampler:
     """Draws a dish's number of tables ``t`` in proportion to ``S(customers, t) * weight ** t``.
 
@@ -36,12 +54,9 @@ class TableSampler:
 
     def __init__(self, discount: float, rng: np.random.Generator) -> None:
         self.discount, self.rng = discount, rng
-        self._table = np.full((_TABULATED + 1, _TABULATED + 1), -np.inf)
-        self._table[1, 1] = 0.0
-        for seated in range(1, _TABULATED):
-            row = self._table[seated, : seated + 1]
-            joins = row[1:] + np.log(seated - discount * np.arange(1, seated + 1))
-            self._table[seated + 1, 1 : seated + 2] = np.append(np.logaddexp(row[:-1], joins), 0.0)
+        if discount not in _tables:
+            _tables[discount] = _tabulate(discount)
+        self._table = _tables[discount]
         self._logits = np.linspace(-16, min(30 / (1 - discount), 600), 8192)
         # With few tables one of them seats nearly everybody, and the saddle point is off by a power
         # of their number. Shifting that number makes it exact in this limit too.
@@ -59,8 +74,8 @@ class TableSampler:
 
     def log_stirling(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """``log S`` for a column of table counts per dish, up to a constant for each dish."""
-        logs = self._table[np.minimum(customers, _TABULATED), np.minimum(tables, _TABULATED)]
-        large = customers > _TABULATED
+        logs = self._table.take(customers * (_TABULATED + 1) + tables, mode="clip")
+        large = np.flatnonzero(customers > _TABULATED)
         c, t = customers[large], tables[:, large]
         logit = np.interp(np.log((c - t + 1 / 6) / t), self._excesses, self._logits)
         total, _, variance = self._table_size(logit)
@@ -73,8 +88,9 @@ class TableSampler:
         possible = (options >= 1) & (options <= customers)
         options = options.clip(1, customers)
         logs = self.log_stirling(customers, options) + options * np.log(weight)
-        logs[~possible] = -np.inf
-        mass = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
+        mass = np.exp(logs - logs.max(axis=0)) * possible
+        for earlier, later in pairwise(mass):
+            later += earlier
         chosen = (mass < mass[-1] * self.rng.random(len(customers))).sum(axis=0)
         return options[chosen, np.arange(len(customers))]
 
@@ -111,6 +127,29 @@ class _Level(NamedTuple):
     parent: np.ndarray
 
 
+class _Unsettled(NamedTuple):
+    """The dishes of a level that were ordered more than once; the others have one table for good.
+
+    ``restaurant`` numbers their restaurants, which have ``contexts`` and so many ``settled``
+    tables.
+    """
+
+    dishes: np.ndarray
+    parent: np.ndarray
+    restaurant: np.ndarray
+    contexts: np.ndarray
+    settled: np.ndarray
+
+    @classmethod
+    def of(cls, level: _Level, occurrences: np.ndarray) -> _Unsettled:
+        own = np.flatnonzero(occurrences > 1)
+        new = changes(level.restaurant[own])
+        involved = level.restaurant[own[new]]
+        settled = np.bincount(level.restaurant, occurrences == 1)[involved]
+        dishes, contexts = level.dishes.start + own, level.contexts[involved]
+        return cls(dishes, level.parent[own], np.cumsum(new) - 1, contexts, settled)
+
+
 class Franchise:
     """Trees of restaurants beneath some base dishes, whose probabilities come from outside.
 
@@ -133,19 +172,20 @@ class Franchise:
         self.rng, self.levels, self.dish = rng, [], base.copy()
         self.n_base = size = int(base.max()) + 1
         for prior, records, keys in levels:
-            contexts, restaurant = np.unique(keys, return_inverse=True)
-            served, dish = np.unique(restaurant * size + self.dish[records], return_inverse=True)
+            contexts, restaurant = factorize(keys)
+            served, dish = factorize(restaurant * size + self.dish[records])
             self.dish[records] = size + dish
             dishes, sampler = slice(size, size + len(served)), TableSampler(prior.discount, rng)
-            self.levels.append(_Level(prior, sampler, contexts, dishes, *np.divmod(served, size)))
+            restaurant = served // size
+            parent = served - restaurant * size
+            self.levels.append(_Level(prior, sampler, contexts, dishes, restaurant, parent))
             size = dishes.stop
 
         self._guests = np.bincount(self.dish, guests, size).astype(np.int64)
         occurrences = self._guests.copy()
         for level in reversed(self.levels):
             np.add.at(occurrences, level.parent, occurrences[level.dishes].copy())
-        # A dish that was ordered once has one table for good.
-        self._open = [np.flatnonzero(occurrences[level.dishes] > 1) for level in self.levels]
+        self._unsettled = [_Unsettled.of(level, occurrences[level.dishes]) for level in self.levels]
         self.seat(np.minimum(occurrences, 1))
 
     def seat(self, tables: np.ndarray) -> None:
@@ -170,26 +210,28 @@ class Franchise:
         """Draw word distributions from the top down, then reseat the dishes from the bottom up."""
         gamma, share, weights = self.rng.standard_gamma, np.empty(len(self.tables)), []
         share[: self.n_base] = base
-        for level, own in zip(self.levels, self._open):
-            (d, strength), dishes = level.prior, level.dishes.start + own
-            involved, restaurant = np.unique(level.restaurant[own], return_inverse=True)
-            customers, tables = (total[involved] for total in self._totals(level, totals))
+        for level, unsettled in zip(self.levels, self._unsettled):
+            dishes, parent, restaurant, contexts, settled = unsettled
+            (d, strength), counts = level.prior, (self.customers[dishes], self.tables[dishes])
+            if totals is None:
+                customers, tables = (settled + np.bincount(restaurant, count) for count in counts)
+            else:
+                customers, tables = totals[:, contexts]
             scale = d * gamma(strength / d + tables)
-            weight = np.maximum(scale[restaurant] * share[level.parent[own]], np.finfo(float).tiny)
+            weight = np.maximum(scale[restaurant] * share[parent], np.finfo(float).tiny)
             weights.append(weight)
             if level is not self.levels[-1]:
                 # The mass of the tables yet to be opened is drawn with its exact mean and variance.
-                seated = self.customers[dishes] - d * self.tables[dishes]
+                seated = counts[0] - d * counts[1]
                 mass = gamma(seated) + (1 - d) * gamma(weight / (1 - d)) + np.finfo(float).tiny
                 rest = customers - d * tables + scale - np.bincount(restaurant, seated + weight)
                 whole = np.bincount(restaurant, mass) + gamma(rest.clip(0))
                 share[dishes] = mass / whole[restaurant]
 
-        for level, own, weight in reversed(list(zip(self.levels, self._open, weights))):
-            dishes = level.dishes.start + own
-            drawn = level.sampler.draw(self.customers[dishes], self.tables[dishes], weight)
-            np.add.at(self.customers, level.parent[own], drawn - self.tables[dishes])
-            self.tables[dishes] = drawn
+        for level, own, weight in reversed(list(zip(self.levels, self._unsettled, weights))):
+            before = self.tables[own.dishes]
+            self.tables[own.dishes] = level.sampler.draw(self.customers[own.dishes], before, weight)
+            np.add.at(self.customers, own.parent, self.tables[own.dishes] - before)
 
     def predict(self, base: np.ndarray | float, totals: np.ndarray | None = None) -> np.ndarray:
         """Each record's predictive probability under the current seating."""
