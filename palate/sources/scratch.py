@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +19,19 @@ _SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each query's shuffle files as it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEAN_UP)
-    spark.conf.set(_SHUFFLE_CLEAN_UP, "true")
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEAN_UP, before)
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark delete each query's shuffle files as it ends, not at some later collection."""
+    return session_setting(spark, _SHUFFLE_CLEAN_UP, "true")
 
 
 def _new_path(spark: SparkSession) -> str:
