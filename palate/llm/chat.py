@@ -84,12 +84,13 @@ def _maximal_turns(turns: DataFrame) -> DataFrame:
     with Scratch(spark) as scratch, releasing_shuffles(spark):
         prefixes = scratch.store(_prefixes(turns, scratch))
         continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
-        maximal = (
+        # Stored, so that equal conversations are merged before the join and not after it.
+        distinct = scratch.store(
             prefixes.where("is_last")
             .groupBy("prefix")
             .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
-            .join(continued, "prefix", "left_anti")
         )
+        maximal = distinct.join(continued, "prefix", "left_anti")
         kept = prefixes.join(scratch.store(maximal.drop("prefix")), "id")
         return store(kept.select("id", "order", "position", "n_copies"))
 
