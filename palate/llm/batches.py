@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from palate.sources.scratch import session_setting
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send text to tasks 8 MB at a time; a batch is held several times over outside the heap."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

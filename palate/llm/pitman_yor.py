@@ -17,6 +17,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palate.llm.batches import by_bytes, factorize, mix, ranges, run_starts
+from palate.llm.batches import by_bytes, factorize, mix, ranges, run_starts, small_batches
 from palate.llm.parcels import (
     PARCELS,
     Inbox,
@@ -344,12 +345,14 @@ class _Turn:
             shard = (home.view(np.uint64) >> 32) * layout.shards >> 32
             return [shard.astype(np.int32), grams, ids, _by_token(batch, "learn", sizes)]
 
-        for shards, *columns in _slice_by_slice(batches, address):
-            yield as_batch(
+        def wrap(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+            return as_batch(
                 Parcel(shard, "tokens", _pack_words(*(c.take(own, axis=0) for c in columns)))
                 for shard, own in by_part(shards)
             )
 
+        return starmap(wrap, _slice_by_slice(batches, address))
+
     def _local_shard(
         self, inbox: Inbox, grams: np.ndarray, learnt: np.ndarray
     ) -> tuple[Franchise, np.ndarray, np.ndarray, np.ndarray]:
@@ -498,7 +501,7 @@ def score_documents(
     def only(parcels: DataFrame, kind: str) -> DataFrame:
         return parcels.where(F.col("kind") == kind)
 
-    with Scratch(spark) as scratch, releasing_shuffles(spark):
+    with Scratch(spark) as scratch, releasing_shuffles(spark), small_batches(spark):
         layout = _lay_out(texts, sampling)
         turn = _Turn(spark.sparkContext.broadcast(vars(layout)), sampling)
         # Tokens are dealt anew for each turn, which costs less than storing a copy of them.
