@@ -8,13 +8,16 @@ Liu, 1968). Expectation maximisation learns the tree and the rates; known labels
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-_ITERATIONS = 30
+_ITERATIONS = 200
 _TOLERANCE = 1e-6
 
+# The errors of the first guess look like dependence, so the first steps take voters as independent.
+_INDEPENDENT_STEPS = 2
+
 
 def _joint_rates(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``[label, i, j, a, b]``: the chance that voter i does a and voter j does b, given the label.
@@ -55,11 +58,13 @@ class LabelModel:
         ``positive`` tells which voters vote for label 1. Their majority is the first guess.
         """
         guess = np.where(votes @ np.where(positive, 1, -1) > 0, 0.95, 0.01)
-        for _ in range(_ITERATIONS):
+        for step in range(_ITERATIONS):
             belief = np.where(np.isnan(labels), guess, labels)
             model = cls._maximise(votes, counts * np.stack([1 - belief, belief]))
+            if step < _INDEPENDENT_STEPS:
+                model = replace(model, edges=[])
             earlier, guess = guess, model.posterior(votes)
-            if np.allclose(earlier, guess, rtol=0, atol=_TOLERANCE):
+            if step >= _INDEPENDENT_STEPS and np.allclose(earlier, guess, rtol=0, atol=_TOLERANCE):
                 break
         return model
 
