@@ -189,8 +189,9 @@ def rebuild_texts(texts: DataFrame, kept_lines: DataFrame) -> DataFrame:
     """Each ``id`` with the ``text`` of its ``kept_lines``, its ``n_lines`` and ``n_dropped``."""
     numbers = kept_lines.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("kept"))
     kept = F.coalesce("kept", F.array().cast("array<int>"))
+    # Line numbers compress so well that Spark, going by the files, would broadcast far too many.
     return (
-        texts.join(store(numbers), "id", "left")
+        texts.join(store(numbers).hint("merge"), "id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "id",
