@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from palate.llm.batches import factorize
-from palate.llm.parcels import Inbox, Parcel, deal, pack, receive, relay
+from palate.llm.parcels import Inbox, Parcel, deal, pack, receive, relay, unpack
 from palate.settings import SEED
 from palate.sources.scratch import Scratch
 
@@ -31,13 +31,9 @@ from palate.sources.scratch import Scratch
 _MAX_RANGES = 50_000
 _SAMPLES_PER_RANGE = 40
 
-# A rank is its range in the upper half of a long and its place there in the lower half. So ranks
-# have gaps, but need no second pass to count the ranges before. Symbol and rank 0 are padding.
-_HALF = 32
-
 # The keys of a merge are many times larger than the text, so they are shuffled a share at a time.
 _MERGE_WAVES = 3
-_MIN_RANGES_PER_WAVE = 16
+_MIN_RANGES_PER_WAVE = 3
 
 Columns = list[np.ndarray]
 
@@ -45,27 +41,49 @@ Columns = list[np.ndarray]
 Choice = Callable[[np.ndarray], np.ndarray]
 
 
-def _dense(values: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, ranks = factorize(values)
-    return ranks, len(distinct)
+def _count(ranks: np.ndarray) -> int:
+    return int(ranks.max(initial=-1)) + 1
+
+
+def _examples(ranks: np.ndarray) -> np.ndarray:
+    """The index of one record for each rank, or -1 if there is none."""
+    examples = np.full(_count(ranks), -1)
+    examples[ranks] = np.arange(len(ranks))
+    return examples
+
+
+def _close_gaps(ranks: np.ndarray) -> np.ndarray:
+    used = np.zeros(_count(ranks), bool)
+    used[ranks] = True
+    return (np.cumsum(used) - 1)[ranks]
 
 
 def _tuple_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Rank records by several columns, as many of them at a time as fit into one integer."""
-    keys, size = np.zeros(len(columns[0]), np.int64), 1
-    for column in columns:
-        if column.max(initial=0) >> _HALF:
-            lower = column & ((1 << _HALF) - 1)
-            column = (column >> _HALF) * (lower.max() + 1) + lower
-        width = int(column.max(initial=0)) + 1
-        if size * width >> 63:
-            keys, size = _dense(keys)
-        if size * width >> 63:
-            column, width = _dense(column)
-        keys *= width
-        keys += column
-        size *= width
-    return _dense(keys)[0]
+    """Rank records by several columns, from 0 and without gaps.
+
+    As many columns as fit into one integer are sorted at once. The others are looked at only where
+    they tell records of one rank apart.
+    """
+    keys, *rest = columns
+    if rest and _count(keys) * _count(rest[0]) >> 63:
+        keys, rest[0] = factorize(keys)[1], factorize(rest[0])[1]
+    size = _count(keys)
+    while rest and not (size := size * (width := _count(rest[0]))) >> 63:
+        keys = keys * width + rest.pop(0)
+    ranks = factorize(keys)[1]
+    if not rest:
+        return ranks
+
+    peers, mixed = _examples(ranks)[ranks], np.zeros(_count(ranks), bool)
+    for column in rest:
+        mixed[ranks.compress(column != column[peers])] = True
+    own = np.flatnonzero(mixed[ranks])
+    finer = _tuple_ranks([column[own] for column in (ranks, *rest)])
+    whole_before = np.cumsum(~mixed) - ~mixed
+    finer_before = np.cumsum(np.bincount(ranks[own[_examples(finer)]], minlength=len(mixed)))
+    refined = (whole_before + finer_before)[ranks]
+    refined[own] = whole_before[ranks[own]] + finer
+    return refined
 
 
 def _padded(block: Inbox, depth: int) -> np.ndarray:
@@ -88,7 +106,8 @@ class ByTuples:
         whole = self.depth <= 4
         places = np.arange(len(symbols)) if whole else _sample(len(symbols))
         chosen = choose(symbols[places])
-        keys = [symbols[step:][places[chosen]] for step in range(self.depth if whole else 3)]
+        starts = places[chosen]
+        keys = [symbols[step:][starts] for step in range(self.depth if whole else 3)]
         return len(places), chosen, keys
 
     def ranks(self, keys: Columns) -> np.ndarray:
@@ -112,8 +131,9 @@ class ByCover:
         at_1, at_2 = np.split(block.columns("ranks")[0], [len(symbols[1::3])])
         places = choose(symbols)
         around = [symbols[step:][places] for step in (0, 1, *range(3 * self.triples, self.depth))]
-        next_ranks = at_1[(places + 1) // 3], at_2[places // 3]
-        return len(symbols), places, [*around, *next_ranks, places % 3]
+        triple = places // 3
+        next_ranks = at_1[(places + 1) // 3], at_2[triple]
+        return len(symbols), places, [*around, *next_ranks, places - 3 * triple]
 
     def ranks(self, keys: Columns) -> np.ndarray:
         """Merge the three residues: count, pair by pair of them, the suffixes below each."""
@@ -174,20 +194,19 @@ class RangeSort:
         """Send a block's distinct keys, sorted, to their ranges, and note where they belong."""
         places, chosen, keys = self.order.records(block, self.choose)
         ranks, range_of = self.locate(keys)
-        example = np.full(len(range_of), -1)
-        example[ranks] = np.arange(len(ranks))
-        used = example >= 0
-        numbers = np.cumsum(used)[ranks] - 1
-        yield Parcel(block.part, "numbers", pack(np.array([places]), chosen, numbers))
-        example = example[used]
-        yield from deal(range_of[used], "keys", *(column[example] for column in keys))
+        examples = _examples(ranks)
+        used, numbers = np.flatnonzero(examples >= 0), _close_gaps(ranks)
+        yield Parcel(block.part, f"numbers {self.wave}", pack(np.array([places]), chosen, numbers))
+        examples = examples[used]
+        yield from deal(range_of[used], "keys", *(column[examples] for column in keys))
 
     def answer(self, inbox: Inbox) -> Iterator[Parcel]:
         """Rank the keys of a range, and pass on the notes of the block with the same number."""
-        yield from (Parcel(inbox.part, "numbers", content) for content in inbox.contents["numbers"])
+        yield from inbox.forward(f"numbers {self.wave}")
         if "keys" in inbox:
-            ranks = self.order.ranks(inbox.columns("keys"))
-            yield from inbox.answer("keys", "answers", (inbox.part << _HALF) + ranks + 1)
+            ranks = _close_gaps(self.order.ranks(inbox.columns("keys")))
+            yield Parcel(inbox.part, "size", pack(np.array([_count(ranks)])))
+            yield from inbox.answer("keys", f"answers {self.wave}", ranks)
 
 
 @dataclass(frozen=True)
@@ -240,17 +259,24 @@ class SuffixSorter:
         return RangeSort(order, list(splitters.T))
 
     def _rank(self, blocks: DataFrame, sort: RangeSort, kind: str) -> DataFrame:
+        """Sort within ranges, then add the sizes of the ranges before. Padding gets rank 0."""
+        waves = sort.waves()
+        count = len(waves)
+
         def put_in_place(block: Inbox) -> Iterator[Parcel]:
-            (places,), chosen, numbers = block.columns("numbers")
-            ranks = block.columns(kind)[0] if kind in block else np.zeros(places, np.int64)
-            if len(chosen):
-                ranks[chosen] = block.columns("answers")[0][numbers]
+            notes = [block.columns(f"numbers {wave}") for wave in range(count)]
+            ranks = np.zeros(notes[0][0], np.int64)
+            for wave, (_, chosen, numbers) in enumerate(notes):
+                if len(chosen):
+                    (within,) = block.columns(f"answers {wave}")
+                    ranks[chosen] = (firsts[block.senders(f"answers {wave}")] + within)[numbers]
             yield Parcel(block.part, kind, pack(ranks))
 
-        done: list[DataFrame] = []
-        for wave in sort.waves():
-            answers = reduce(DataFrame.union, done, relay(relay(blocks, wave.ask), wave.answer))
-            ranked = self.scratch.store(relay(answers, put_in_place))
-            self.scratch.discard(*done)
-            done = [ranked]
-        return ranked
+        with Scratch(blocks.sparkSession) as inner:
+            answered = (relay(relay(blocks, wave.ask), wave.answer) for wave in waves)
+            answers = reduce(DataFrame.union, map(inner.store, answered))
+            sizes = np.zeros(_MAX_RANGES + _MERGE_WAVES, np.int64)
+            for row in answers.where("kind = 'size'").collect():
+                (sizes[row.part],) = unpack(row.content)[0]
+            firsts = np.cumsum(sizes) - sizes + 1
+            return self.scratch.store(relay(answers.where("kind != 'size'"), put_in_place))

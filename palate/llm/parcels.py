@@ -46,8 +46,9 @@ def pack(*columns: np.ndarray) -> bytes:
             values[1:] -= values[:-1]
             first, values[0] = int(values[0]), 0
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        octets = values.view(np.uint8)
-        own = [codec.compress(octets[byte::8].copy(), asbytes=True) for byte in range(width)]
+        values = values.astype(np.uint32) if width <= 4 else values
+        octets = ((values >> 8 * byte).astype(np.uint8) for byte in range(width))
+        own = [codec.compress(plane, asbytes=True) for plane in octets]
         header += [len(values), ascends, first, width, *map(len, own)]
         planes += own
     return b"".join([np.array([len(header), *header], _WORD).tobytes(), *planes])
@@ -102,30 +103,40 @@ def as_batch(parcels: Iterable[Parcel], sender: int = 0) -> pa.RecordBatch:
 
 
 class Inbox:
-    """The parcels of one ``part``: their ``contents`` and ``senders`` by kind, sorted by sender."""
+    """The parcels of one ``part``, by kind and in the order of their senders."""
 
     def __init__(self, rows: pa.Table) -> None:
         self.part: int = rows["part"][0].as_py()
-        self.contents: dict[str, list[bytes]] = defaultdict(list)
-        self.senders: dict[str, list[int]] = defaultdict(list)
+        self._contents: dict[str, list[bytes]] = defaultdict(list)
+        self._senders: dict[str, list[int]] = defaultdict(list)
         self._sizes: dict[str, list[int]] = {}
         for row in sorted(rows.to_pylist(), key=lambda row: row["sender"]):
-            self.contents[row["kind"]].append(row["content"])
-            self.senders[row["kind"]].append(row["sender"])
+            self._contents[row["kind"]].append(row["content"])
+            self._senders[row["kind"]].append(row["sender"])
+        # Arrow keeps the memory of earlier text batches, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
 
     def __contains__(self, kind: str) -> bool:
-        return bool(self.contents[kind])
+        return bool(self._contents[kind])
 
     def columns(self, kind: str) -> list[np.ndarray]:
         """The columns of all parcels of a kind, end to end."""
-        pieces = list(zip(*map(unpack, self.contents[kind])))
+        pieces = list(zip(*map(unpack, self._contents[kind])))
         self._sizes[kind] = [len(piece) for piece in pieces[0]]
         return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
 
+    def senders(self, kind: str) -> np.ndarray:
+        """The sender of each record in the ``columns`` of a kind."""
+        return np.repeat(self._senders[kind], self._sizes[kind])
+
+    def forward(self, kind: str) -> Iterator[Parcel]:
+        """The parcels of a kind, unopened, for the part with the same number in the next step."""
+        return (Parcel(self.part, kind, content) for content in self._contents[kind])
+
     def answer(self, asked: str, kind: str, values: np.ndarray) -> Iterator[Parcel]:
         """Return to the senders of the ``asked`` columns a value for each of their records."""
         shares = np.split(values, np.cumsum(self._sizes[asked])[:-1])
-        for sender, share in zip(self.senders[asked], shares):
+        for sender, share in zip(self._senders[asked], shares):
             yield Parcel(sender, kind, pack(share))
 
 

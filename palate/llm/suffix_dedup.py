@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palate.llm.batches import by_bytes, changes, factorize, mix, ranges
+from palate.llm.batches import by_bytes, changes, factorize, mix, ranges, small_batches
 from palate.llm.difference_cover import RangeSort, SuffixSorter
 from palate.llm.parcels import PARCELS, Inbox, Parcel, as_batch, deal, pack, receive, relay
 from palate.llm.rows import texts_by_id
@@ -30,8 +30,9 @@ from palate.operators.sizing import broadcast_if_small
 from palate.sources.scratch import Scratch, releasing_shuffles, store
 
 _SLICE_BYTES = 1 << 17
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 9 << 20
 _PLACE_BITS = 32
+_PLACE = (1 << _PLACE_BITS) - 1
 
 
 def _winnow(batch: pa.RecordBatch, length: int) -> np.ndarray:
@@ -44,7 +45,8 @@ def _winnow(batch: pa.RecordBatch, length: int) -> np.ndarray:
     words = np.ndarray(total + length, "<u8", data, strides=(1,)) & ((1 << 8 * word) - 1)
 
     # The least key of a sliding window names the leftmost place with the least hash.
-    least = (words * 0x9E3779B97F4A7C15) >> _PLACE_BITS << _PLACE_BITS
+    least = words * 0x9E3779B97F4A7C15
+    least &= _PLACE << _PLACE_BITS
     least |= np.arange(len(least), dtype=np.uint64)
     covered = 1
     while covered < choices:
@@ -57,7 +59,7 @@ def _winnow(batch: pa.RecordBatch, length: int) -> np.ndarray:
     row = np.searchsorted(ends, starts, "right")
     counts = np.minimum(np.append(starts[1:], total), ends[row] - length + 1) - starts
     starts, row, counts = starts[counts > 0], row[counts > 0], counts[counts > 0]
-    places, hashes = (least[starts] & ((1 << _PLACE_BITS) - 1)).view(np.int64), 0
+    places, hashes = (least[starts] & _PLACE).view(np.int64), 0
     for offset in range(0, anchor, word):
         hashes = mix(hashes + words[places + min(offset, anchor - word)])
     ids = batch["id"].to_numpy()[row]
@@ -85,7 +87,8 @@ class _Sieve:
     parts: int
 
     def to_documents(self, ids: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
-        return deal(mix(ids.view(np.uint64)) % self.parts, "spans", ids, *columns)
+        """Spans are several times fewer than anchors, and so are their parts."""
+        return deal(mix(ids.view(np.uint64)) % math.ceil(self.parts / 4), "spans", ids, *columns)
 
     def deal_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one run of each anchor to its part. The others, known to share it, scatter."""
@@ -120,7 +123,9 @@ def _passage_blocks(
     texts: DataFrame, sieve: _Sieve, block_size: int, scratch: Scratch
 ) -> tuple[DataFrame, int]:
     """Blocks of the ``symbols`` and ``origins`` of all strings that may repeat, and their size."""
-    shared = relay(texts.mapInArrow(sieve.deal_anchors, PARCELS), sieve.keep_shared)
+    # Where a run goes depends on its batch, so a task that runs again has to see the same batches.
+    runs = texts.sortWithinPartitions("id").mapInArrow(sieve.deal_anchors, PARCELS)
+    shared = relay(runs, sieve.keep_shared)
     piece, overlap = max(block_size // 16, 1), sieve.length - 1
     passages = scratch.store(
         receive(shared, sieve.join_runs, "id long, start long, end long, cluster long")
@@ -151,7 +156,7 @@ def _passage_blocks(
         return pa.table(as_batch(Parcel(number.as_py(), *item) for item in contents.items()))
 
     blocks = (
-        texts.join(wanted, "id")
+        texts.join(wanted.hint("merge"), "id")
         .select("id", "bytes", F.inline("passages"))
         .withColumn("bytes", F.expr("substring(bytes, int(start) + 1, int(size))"))
         .groupBy("block")
@@ -179,16 +184,16 @@ class _Scan:
         ids, starts = np.repeat(ids, counts)[chosen], ranges(starts, counts)[chosen]
         keys = self.sort.order.records(block, lambda _: places[chosen])[2]
         ranks, range_of = self.sort.locate(keys)
-        suffix_array = np.sort(ranks << _PLACE_BITS | np.arange(len(ranks))) % (1 << _PLACE_BITS)
+        suffix_array = np.sort(ranks << _PLACE_BITS | np.arange(len(ranks))) & _PLACE
         differs = changes(ranks[suffix_array])
-        first, later = suffix_array[differs], np.sort(suffix_array[~differs])
+        first, later = suffix_array.compress(differs), np.sort(suffix_array.compress(~differs))
         yield from self._remove(ids[later], starts[later])
         columns = (column[first] for column in (ids, starts, *keys))
         yield from deal(range_of[ranks[first]], "suffixes", *columns)
 
     def in_range(self, inbox: Inbox) -> Iterator[Parcel]:
         """Settle the repeats between blocks, and pass on the spans that are under way."""
-        yield from (Parcel(inbox.part, "spans", content) for content in inbox.contents["spans"])
+        yield from inbox.forward("spans")
         if "suffixes" in inbox:
             ids, starts, *keys = inbox.columns("suffixes")
             ranks = self.sort.order.ranks(keys)
@@ -206,7 +211,7 @@ def _repeated_spans(texts: DataFrame, length: int, block_size: int) -> DataFrame
     """The sorted maximal ``spans`` of each ``id`` whose ``bytes`` hold any repeat."""
     spark = texts.sparkSession
     texts = texts.where(F.length("bytes") >= length)
-    with Scratch(spark) as scratch, releasing_shuffles(spark):
+    with Scratch(spark) as scratch, releasing_shuffles(spark), small_batches(spark):
         digests = scratch.store(
             texts.select("id", F.sha2("bytes", 256).alias("digest"), F.length("bytes").alias("end"))
         )
@@ -218,7 +223,8 @@ def _repeated_spans(texts: DataFrame, length: int, block_size: int) -> DataFrame
         anchors = 2 * (originals.agg(F.sum("end")).first()[0] or 0) / (length // 3 + 2)
         sieve = _Sieve(length, math.ceil(anchors / block_size) or 1)
         blocks, size = _passage_blocks(distinct, sieve, block_size, scratch)
-        blocks, sort = SuffixSorter(scratch, block_size).prepare(blocks, length, size)
+        # A range can stand for more suffixes than a block, since blocks send it no repeats.
+        blocks, sort = SuffixSorter(scratch, 3 * block_size // 2).prepare(blocks, length, size)
         scans = (_Scan(wave, sieve) for wave in sort.waves())
         found = (relay(relay(blocks, scan.in_block), scan.in_range) for scan in scans)
         removed = reduce(DataFrame.union, map(scratch.store, found))
@@ -235,7 +241,7 @@ def remove_repeats(
     length: int = 100,
     key: str = "doc_id",
     text: str = "text",
-    block_size: int = 600_000,
+    block_size: int = 700_000,
 ) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that also starts earlier in the corpus.
 
@@ -270,7 +276,7 @@ def remove_repeats(
         F.array_append(spans["start"], n_bytes),
         between,
     )
-    return texts.join(found, "id", "left").select(
+    return texts.join(found.hint("merge"), "id", "left").select(
         F.col("id").alias(key),
         n_bytes.alias("n_bytes"),
         spans.alias("spans"),
