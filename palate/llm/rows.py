@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palate.operators.sizing import spread
+from palate.operators.sizing import broadcast_if_small, spread
+from palate.sources.scratch import store
 
 _COPIES_PER_RUN = 1024
 
@@ -25,11 +26,20 @@ def unit_hash(*values: Column) -> Column:
 
 
 def drop_repeated_keys(df: DataFrame, key: str, *order: str) -> DataFrame:
-    """Of rows that share a ``key``, keep the last in ``order``. If none do, no row moves."""
-    if not df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").count():
+    """Of rows that share a ``key``, keep the last in ``order``. Rows without a key all stay.
+
+    While the repeated keys fit a broadcast, only their own rows are shuffled.
+    """
+    counts = df.groupBy(F.col(key).alias("_key")).count().dropna()
+    repeated = counts.where(F.col("count") > 1).select("_key")
+    if not repeated.count():
         return df
-    last = F.max_by(F.struct(*(df[f"`{name}`"] for name in df.columns)), F.struct(*order))
-    return df.groupBy(F.col(key).alias("_key")).agg(last.alias("row")).select("row.*")
+    repeated = broadcast_if_small(store(repeated))
+    is_repeated = df[key] == repeated["_key"]
+    last = F.max_by(F.struct(*(F.col(f"`{name}`") for name in df.columns)), F.struct(*order))
+    rivals = df.join(repeated, is_repeated, "left_semi").groupBy(F.col(key).alias("_key"))
+    winners = store(rivals.agg(last.alias("row")).select("row.*"))
+    return df.join(repeated, is_repeated, "left_anti").union(winners)
 
 
 def one_per_id(df: DataFrame, key: str, **values: Column) -> DataFrame:
