@@ -144,8 +144,9 @@ def _links(tiles: DataFrame, grid: PopcountGrid, max_distance: int) -> DataFrame
         .withColumnsRenamed({"tile": "other_tile", "members": "others"})
     )
     within_tile = (F.col("other_tile") == F.col("tile")) & (F.size("members") > 1)
+    # Spark sizes the probes by the compressed tiles, as if each gave one, and would broadcast them.
     return (
-        tiles.join(probes, ["grid", "cell"])
+        tiles.join(probes.hint("merge"), ["grid", "cell"])
         .where((F.col("step") > 0) | (F.col("other_tile") < F.col("tile")) | within_tile)
         .repartition(shuffle_partitions(tiles.sparkSession), "cell", "step", "tile", "other_tile")
         .select("members", "others")

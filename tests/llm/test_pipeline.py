@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from palate.llm import simhash
 from tests.llm.corpus import as_documents, prose, with_odd_rows
+from tests.support import physical_plan
 
 TOXIC, NEAR_COPIES, LEAKS = range(60, 80), range(80, 90), range(90, 95)
 
@@ -62,3 +64,18 @@ def test_no_rows_give_no_rows(spark, source, name, stage):
     result = stage(spark, docs, source)
     assert not result.collect()
     assert name == "sharding" or result.dtypes == docs.dtypes
+
+
+def test_dropping_near_duplicates_broadcasts_no_fingerprints(spark, monkeypatch):
+    find_links, plans = simhash._links, []
+
+    def noting_plan(*arguments):
+        links = find_links(*arguments)
+        plans.append(physical_plan(links))
+        return links
+
+    monkeypatch.setattr(simhash, "_links", noting_plan)
+    docs = as_documents(spark, [(1, "a b c d"), (2, "A B C D"), (3, "e f g h")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
