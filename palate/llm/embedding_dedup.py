@@ -8,6 +8,8 @@ Spark joins down to blocks, then inside a task down to pieces that are multiplie
 
 The join is exact. How much it skips depends on the variance of the leading axes; vectors that
 spread evenly over many dimensions leave little to skip, and the work then grows quadratically.
+The disk does not: a task joins two *bands* of consecutive blocks, a *tile*, and the tiles are
+shuffled in waves that each hold a few copies of the vectors.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palate.llm.batches import run_starts
 from palate.llm.components import LINKS, Links, connected_components, contract
 from palate.llm.rows import one_per_id
 from palate.operators.ordering import number_rows
@@ -32,10 +36,16 @@ from palate.sources.scratch import Scratch, releasing_shuffles, store
 from palate.sources.workspace import temporary_checkpoints
 
 _FOUND = f"{LINKS}, n_links long"
+_MEMBER = ("node", "copies", "unit", "place")
 _FAN_OUT = 32
 _PIECE = 256
 _ROUNDING = 1e-9
 
+# A vector is shuffled once per band, so bands are as long as a task's memory and this number allow.
+_MIN_BANDS = 8
+_BAND_BYTES = 32 << 20
+_COPIES_PER_WAVE = 4
+
 
 class _Interval(NamedTuple):
     """Consecutive vectors of the sequence. Its halves are views, so they count into ``n_links``."""
@@ -47,15 +57,16 @@ class _Interval(NamedTuple):
     n_links: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.ListScalar) -> _Interval:
-        _, nodes, copies, *lists = block.values.flatten()
+    def of(cls, rows: pa.Table) -> _Interval:
+        nodes, copies, *lists = (rows[name].combine_chunks() for name in _MEMBER)
         units, places = (as_matrix(column, len(column[0])) for column in lists)
         return cls(nodes.to_numpy(), copies.to_numpy(), units, places, np.zeros(len(nodes), int))
 
     def halves(self) -> list[_Interval]:
         if len(self.nodes) <= _PIECE:
             return [self]
-        return [_Interval(*half) for half in zip(*(np.array_split(field, 2) for field in self))]
+        middle = math.ceil(len(self.nodes) / (2 * _PIECE)) * _PIECE
+        return [_Interval(*half) for half in zip(*(np.split(field, [middle]) for field in self))]
 
     def gap_to(self, other: _Interval) -> float:
         """The distance between the two bounding boxes."""
@@ -134,7 +145,16 @@ def _grid_order(
     units = scratch.store(points.select("node", "copies", normalise("vector").alias("unit")))
     placed = PrincipalAxes.fit(units, "unit", dimensions).transform(units, "unit", "place")
     placed = placed.withColumn("cell", F.transform("place", lambda x: F.floor(x / epsilon)))
-    return number_rows(placed, ["cell", "node"], "rank")
+    sequence = number_rows(placed, ["cell", "node"], "rank")
+    scratch.discard(units)
+    return sequence
+
+
+def _tiles(pairs: DataFrame, band: int) -> DataFrame:
+    """Each ``tile`` with every ``block`` of its close ``pairs``, for bands of so many blocks."""
+    left, right = f"(`left` div {band})", f"(`right` div {band})"
+    tile = F.expr(f"{right} * ({right} + 1) div 2 + {left}").alias("tile")
+    return pairs.select(tile, F.explode(F.array("left", "right")).alias("block")).distinct()
 
 
 def _find_links(
@@ -144,11 +164,13 @@ def _find_links(
     dimensions: int,
     block_size: int,
     scratch: Scratch,
-) -> DataFrame:
-    """Rows that connect ``node`` with ``parent`` and add ``n_links`` to the former."""
+) -> Iterator[DataFrame]:
+    """Each wave's rows that connect ``node`` with ``parent`` and add ``n_links`` to the former."""
 
-    def join_blocks(pair: pa.Table) -> pa.Table:
-        sides = [_Interval.of(block) for block in pair["members"]]
+    def join_bands(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("rank")
+        starts = run_starts(tile["rank"].to_numpy() // (band * block_size))
+        sides = [_Interval.of(tile[start:end]) for start, end in pairwise([*starts, len(tile)])]
         stars = contract(_join_intervals(sides[0], sides[-1], threshold))
         rows = [np.stack([nodes, parents, np.zeros_like(nodes)]) for nodes, parents in stars]
         rows += [np.stack([x.nodes, x.nodes, x.n_links])[:, x.n_links > 0] for x in sides]
@@ -158,18 +180,22 @@ def _find_links(
     sequence = _grid_order(points, width, dimensions, epsilon, scratch)
     corners = sequence.select("rank", "place", "place").toDF("interval", "low", "high")
     boxes = scratch.store(_boxes(corners, block_size, dimensions))
-    member = F.struct("rank", "node", "copies", "unit", "place")
-    blocks = sequence.groupBy(F.expr(f"rank div {block_size}").alias("block")).agg(
-        F.sort_array(F.collect_list(member)).alias("members")
-    )
-    return (
-        close_intervals(boxes, dimensions, epsilon, scratch)
-        .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-        .join(blocks, "block")
-        .repartition(shuffle_partitions(points.sparkSession), "left", "right")
-        .groupBy("left", "right")
-        .applyInArrow(join_blocks, _FOUND)
-    )
+    blocks, block_bytes = boxes.count(), 8 * (width + dimensions) * block_size
+    band = max(min(math.ceil(blocks / _MIN_BANDS), _BAND_BYTES // block_bytes), 1)
+    tiles = scratch.store(_tiles(close_intervals(boxes, dimensions, epsilon, scratch), band))
+    waves = math.ceil(tiles.count() / (_COPIES_PER_WAVE * blocks))
+
+    tasks = shuffle_partitions(points.sparkSession)
+    task = F.expr(f"int(tile div {waves} % {tasks})").alias("task")
+    members = sequence.withColumn("block", F.expr(f"rank div {block_size}"))
+    for wave in range(waves):
+        yield scratch.store(
+            members.join(broadcast_if_small(tiles.where(F.col("tile") % waves == wave)), "block")
+            .select(task, "tile", "rank", *_MEMBER)
+            .repartitionById(tasks, "task")
+            .groupBy("task", "tile")
+            .applyInArrow(join_bands, _FOUND)
+        )
 
 
 @temporary_checkpoints()
@@ -206,7 +232,7 @@ def group_similar_vectors(
         parts = [spark.createDataFrame([], _FOUND).limit(0)]
         for width in widths.column(0).to_pylist():
             alike = points.where(F.size("vector") == width)
-            parts.append(_find_links(alike, width, threshold, dimensions, block_size, scratch))
+            parts += _find_links(alike, width, threshold, dimensions, block_size, scratch)
         found = scratch.store(reduce(DataFrame.unionByName, parts))
         components = connected_components(found.where("n_links = 0").drop("n_links"), scratch)
         degrees = scratch.store(found.groupBy("node").agg(F.sum("n_links").alias("n_links")))
