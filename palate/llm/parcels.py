@@ -3,12 +3,17 @@
 Some operators have a record for every word or byte of the corpus. A Spark row for each would be
 many times larger than the text, so a task sends its records for one destination as a single row, a
 *parcel* of compressed integer columns. Spark shuffles, groups and stores the parcels.
+
+A larger corpus has more destinations and so smaller parcels. Records are therefore encoded for all
+their destinations at once, and decoded from all their senders at once, so that little is left to do
+for each parcel.
 """
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,6 +28,11 @@ PARCELS = "part int, kind string, content binary, sender int"
 
 _WORD = np.dtype("<u8")
 
+# A share starts with a mark that ``pack`` never writes, its records' count and its layout's length.
+_SHARE_MARK = b"\xff" * 4
+_SHARE_HEAD = "<4sIH"
+_TRIAL_BYTES = 2048
+
 
 class Parcel(NamedTuple):
     """Packed columns of some ``kind``, addressed to a ``part`` of the next step."""
@@ -32,6 +42,13 @@ class Parcel(NamedTuple):
     content: bytes
 
 
+def _planes(values: np.ndarray) -> list[np.ndarray]:
+    """The lowest byte of all values, the next, and so on while any value has one."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    values = values.astype(np.uint32) if width <= 4 else values
+    return [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns of any lengths.
 
@@ -45,11 +62,8 @@ def pack(*columns: np.ndarray) -> bytes:
         if ascends:
             values[1:] -= values[:-1]
             first, values[0] = int(values[0]), 0
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        values = values.astype(np.uint32) if width <= 4 else values
-        octets = ((values >> 8 * byte).astype(np.uint8) for byte in range(width))
-        own = [codec.compress(plane, asbytes=True) for plane in octets]
-        header += [len(values), ascends, first, width, *map(len, own)]
+        own = [codec.compress(plane, asbytes=True) for plane in _planes(values)]
+        header += [len(values), ascends, first, len(own), *map(len, own)]
         planes += own
     return b"".join([np.array([len(header), *header], _WORD).tobytes(), *planes])
 
@@ -75,18 +89,93 @@ def unpack(content: bytes) -> list[np.ndarray]:
     return columns
 
 
-def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part that occurs, in ascending order, with the ascending numbers of its records."""
+def _as_steps(values: np.ndarray, starts: np.ndarray) -> bool:
+    """Whether the values ascend from each start to the next. If so, they become their steps."""
+    rises = values[1:] >= values[:-1]
+    rises[starts[1:] - 1] = True
+    if not rises.all():
+        return False
+    firsts = values[starts]
+    values[1:] -= values[:-1]
+    values[starts] = firsts
+    return True
+
+
+def pack_shares(sizes: np.ndarray, columns: Iterable[np.ndarray]) -> Iterator[bytes]:
+    """Cut records into shares of the given ``sizes`` and compress each on its own.
+
+    The columns become steps and planes of bytes as in ``pack``, but once for all shares. Of each
+    share, the planes that shrink in a trial are compressed together, and the others are copied.
+    """
+    codec, ends = pa.Codec("zstd", 1), np.cumsum(sizes)
+    ascending, regular, noisy = [], {}, {}
+    for number, column in enumerate(columns):
+        values = column.astype(_WORD)
+        ascending.append(_as_steps(values, (ends - sizes)[sizes > 0]))
+        for place, plane in enumerate(_planes(values), 8 * number):
+            trial = plane[len(plane) // 2 :][:_TRIAL_BYTES]
+            (regular if len(codec.compress(trial)) < 0.85 * len(trial) else noisy)[place] = plane
+    layout = bytes([len(ascending), len(noisy), *ascending, *noisy, *regular])
+    copied, compressed = (
+        np.array(list(planes.values()), np.uint8).reshape(len(planes), sizes.sum())
+        for planes in (noisy, regular)
+    )
+    for start, end in pairwise([0, *ends.tolist()]):
+        head = struct.pack(_SHARE_HEAD, _SHARE_MARK, end - start, len(layout))
+        rest = codec.compress(compressed[:, start:end].tobytes(), asbytes=True)
+        yield b"".join([head, layout, copied[:, start:end].tobytes(), rest])
+
+
+def unpack_shares(contents: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sizes of shares from any senders, and their columns end to end, as in ``unpack``."""
+    codec, skip = pa.Codec("zstd"), struct.calcsize(_SHARE_HEAD)
+    _, sizes, lengths = zip(*(struct.unpack_from(_SHARE_HEAD, content) for content in contents))
+    layouts = [content[skip : skip + length] for content, length in zip(contents, lengths)]
+    count, distinct = layouts[0][0], set(layouts)
+    places = sorted({place for layout in distinct for place in layout[2 + count :]})
+    rows = {layout: np.searchsorted(places, list(layout[2 + count :])) for layout in distinct}
+
+    planes, end = np.zeros((len(places), sum(sizes)), np.uint8), 0
+    for content, layout, size in zip(contents, layouts, sizes):
+        own, first, end = rows[layout], skip + len(layout), end + size
+        last = first + layout[1] * size
+        rest = codec.decompress(content[last:], (len(own) - layout[1]) * size, asbytes=True)
+        octets = np.frombuffer(content[first:last] + rest, np.uint8)
+        planes[own, end - size : end] = octets.reshape(len(own), size)
+
+    sizes, columns = np.array(sizes), [np.zeros(end, _WORD) for _ in range(count)]
+    for place, plane in zip(places, planes):
+        columns[place // 8].view(np.uint8)[place % 8 :: 8] = plane
+    ascending = np.frombuffer(b"".join(layout[2 : 2 + count] for layout in layouts), bool)
+    for values, are_steps in zip(columns, ascending.reshape(len(sizes), count).T):
+        if are_steps.any():
+            sums = np.append(np.uint64(0), values).cumsum()
+            before = np.repeat(sums[np.cumsum(sizes) - sizes], sizes)
+            np.subtract(sums[1:], before, out=values, where=np.repeat(are_steps, sizes))
+    return sizes, [values.view(np.int64) for values in columns]
+
+
+def _sort_by_part(parts: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The parts that occur, the records' numbers in their order, and the bounds of each part's."""
     narrow = parts.astype(np.min_scalar_type(parts.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    for start, end in pairwise([*run_starts(narrow[order]), len(order)]):
-        yield int(narrow[order[start]]), order[start:end]
+    starts = run_starts(narrow[order])
+    return narrow[order[starts]].tolist(), order, np.append(starts, len(order))
+
+
+def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, in ascending order, with the ascending numbers of its records."""
+    occurring, order, bounds = _sort_by_part(parts)
+    for part, (start, end) in zip(occurring, pairwise(bounds)):
+        yield part, order[start:end]
 
 
 def deal(parts: np.ndarray, kind: str, *columns: np.ndarray) -> Iterator[Parcel]:
     """Pack records into a parcel for each of their ``parts``, keeping their order."""
-    for part, records in by_part(parts):
-        yield Parcel(part, kind, pack(*(column[records] for column in columns)))
+    occurring, order, bounds = _sort_by_part(parts)
+    shares = pack_shares(np.diff(bounds), (column[order] for column in columns))
+    for part, share in zip(occurring, shares):
+        yield Parcel(part, kind, share)
 
 
 def as_batch(parcels: Iterable[Parcel], sender: int = 0) -> pa.RecordBatch:
@@ -109,10 +198,11 @@ class Inbox:
         self.part: int = rows["part"][0].as_py()
         self._contents: dict[str, list[bytes]] = defaultdict(list)
         self._senders: dict[str, list[int]] = defaultdict(list)
-        self._sizes: dict[str, list[int]] = {}
-        for row in sorted(rows.to_pylist(), key=lambda row: row["sender"]):
-            self._contents[row["kind"]].append(row["content"])
-            self._senders[row["kind"]].append(row["sender"])
+        self._sizes: dict[str, np.ndarray] = {}
+        fields = (rows[name].to_numpy().tolist() for name in ("sender", "kind", "content"))
+        for sender, kind, content in sorted(zip(*fields), key=lambda row: row[0]):
+            self._contents[kind].append(content)
+            self._senders[kind].append(sender)
         # Arrow keeps the memory of earlier text batches, which NumPy cannot reuse.
         pa.default_memory_pool().release_unused()
 
@@ -121,8 +211,12 @@ class Inbox:
 
     def columns(self, kind: str) -> list[np.ndarray]:
         """The columns of all parcels of a kind, end to end."""
-        pieces = list(zip(*map(unpack, self._contents[kind])))
-        self._sizes[kind] = [len(piece) for piece in pieces[0]]
+        contents = self._contents[kind]
+        if contents[0].startswith(_SHARE_MARK):
+            self._sizes[kind], columns = unpack_shares(contents)
+            return columns
+        pieces = list(zip(*map(unpack, contents)))
+        self._sizes[kind] = np.array([len(piece) for piece in pieces[0]])
         return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
 
     def senders(self, kind: str) -> np.ndarray:
@@ -135,9 +229,9 @@ class Inbox:
 
     def answer(self, asked: str, kind: str, values: np.ndarray) -> Iterator[Parcel]:
         """Return to the senders of the ``asked`` columns a value for each of their records."""
-        shares = np.split(values, np.cumsum(self._sizes[asked])[:-1])
+        shares = pack_shares(self._sizes[asked], [values])
         for sender, share in zip(self._senders[asked], shares):
-            yield Parcel(sender, kind, pack(share))
+            yield Parcel(sender, kind, share)
 
 
 def receive(parcels: DataFrame, work: Callable[[Inbox], pa.Table], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from palate.llm import jobs
 from palate.llm.batches import factorize
 from palate.llm.difference_cover import SuffixSorter
-from palate.llm.parcels import Parcel, as_batch, pack, unpack
+from palate.llm.parcels import Inbox, Parcel, as_batch, deal, pack, unpack
 from palate.llm.suffix_dedup import remove_repeats
 from palate.sources.scratch import Scratch
 from tests.llm.corpus import as_documents, by_key, prose, read_documents, resolved, with_odd_rows
@@ -44,6 +44,34 @@ def test_parcels_round_trip(columns):
     assert [column.tolist() for column in unpack(content)] == columns
 
 
+@settings(deadline=None)
+@given(st.lists((LONGS | LONGS.map(sorted)).filter(len), min_size=1, max_size=4))
+def test_dealt_records_and_their_answers_arrive_in_order(sent):
+    columns = [np.repeat(values, 1 + 99 * (len(values) % 2)) for values in sent]
+    parcels = pa.Table.from_batches(
+        as_batch(deal(column % 3, "asked", column, column % 5, 0 * column), sender)
+        for sender, column in reversed(list(enumerate(columns)))
+    )
+    for part in set(parcels["part"].to_pylist()):
+        inbox = Inbox(parcels.filter(parcels["part"].to_numpy() == part))
+        shares = [column[column % 3 == part] for column in columns]
+        own = np.concatenate(shares)
+        np.testing.assert_array_equal(inbox.columns("asked"), [own, own % 5, 0 * own])
+        answers = {
+            parcel.part: Inbox(pa.table(as_batch([parcel]))).columns("answers")[0].tolist()
+            for parcel in inbox.answer("asked", "answers", own)
+        }
+        assert answers == {sender: x.tolist() for sender, x in enumerate(shares) if len(x)}
+
+
+def test_a_dealt_parcel_is_compressed_in_one_piece():
+    columns = np.random.default_rng(3).integers(1 << 24, size=(8, 5000))
+    contents = [parcel.content for parcel in deal(np.arange(5000) % 500, "keys", *columns)]
+    frame_start = pa.Codec("zstd").compress(b"", asbytes=True)[:4]
+    assert [content.count(frame_start) for content in contents] == [1] * 500
+    assert sum(map(len, contents)) < 1.5 * 3 * columns.size
+
+
 @settings(deadline=None)
 @given(LONGS | st.lists(st.integers(-9, 9) | st.just(2**63 - 1)))
 def test_factorize_agrees_with_numpy(values):
