@@ -65,6 +65,7 @@ def test_a_large_experiment_stores_no_dense_features(spark, corpus, experiment,
     "estimator, prepare",
     [
         (classifiers.decision_tree, index_vector),
+        (lambda: classifiers.logistic_regression(max_iterations=10), index_vector),
     ],
 )
 def test_a_model_is_the_same_however_its_features_are_stored(
