@@ -1,6 +1,7 @@
 """What model jobs keep on disk. The reviews are made up for the tests."""
 
 import random
+import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,7 @@ import pytest
 
 from palate.operators import classifiers
 from palate.operators.vectors import index_vector, min_max_scale
+from palate.plans import feature_sets
 from palate.plans.experiment import Experiment, ReviewExperiment
 from palate.plans.preparation import split_rows
 from palate.settings import Settings
@@ -81,3 +83,10 @@ def test_a_model_is_the_same_however_its_features_are_stored(
     for limit in (DENSE_BYTES, 0):
         monkeypatch.setattr(classifiers, "MAX_DENSE_BYTES", limit)
         np.testing.assert_allclose(probabilities(experiment), expected, atol=1e-9)
+
+
+def test_large_recipes_take_turns(corpus, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_DENSE_BYTES", DENSE_BYTES)
+    recipes = feature_sets._Recipes(corpus, [], SETTINGS, ["vocabulary"], ["text", "points"])
+    first, second = recipes.each(lambda _: threading.get_ident())
+    assert first == second
