@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palate.operators.sizing import broadcast_if_small
 from palate.sources.scratch import Scratch
 
 LINKS = "node long, parent long"
@@ -69,7 +70,7 @@ def _star_steps(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     def with_least(table: DataFrame, end: str) -> DataFrame:
         least = scratch.store(table.groupBy("node").agg(F.min("parent").alias("least")))
-        return table.join(least.withColumnRenamed("node", end), end, "left")
+        return table.join(broadcast_if_small(least.withColumnRenamed("node", end)), end, "left")
 
     hop = F.coalesce("least", "parent").alias("parent")
     large = scratch.store(with_least(links, "parent").select("node", hop).distinct())

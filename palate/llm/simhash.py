@@ -169,7 +169,7 @@ def group_fingerprints(
         tiles = scratch.store(_tiles(points.drop("copies"), grid, scratch))
         components = connected_components(scratch.store(_links(tiles, grid, max_distance)), scratch)
         shared = (
-            points.join(components, "node", "left")
+            points.join(broadcast_if_small(components), "node", "left")
             .where(F.col("component").isNotNull() | (F.col("copies") > 1))
             .select("fingerprint", F.coalesce("component", "node").alias("component"))
         )
