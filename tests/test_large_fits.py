@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from palate.operators import classifiers
 from palate.operators.classifiers import Classifier, logistic_regression
+from palate.operators.tuning import LogisticGrid, fold_accuracies
 from palate.plans.experiment import ReviewExperiment
 from palate.settings import Settings
 from palate.sources.scratch import checkpoint_table
@@ -61,3 +62,10 @@ def test_a_logistic_regression_needs_no_dense_rows(
     large.fit(logistic_regression(penalty, l1_share)).save(spark, str(tmp_path))
     saved = Classifier.load(spark, str(tmp_path))
     np.testing.assert_allclose(_probabilities(experiment, saved), expected, atol=1e-5)
+
+
+def test_a_logistic_search_needs_no_dense_rows(monkeypatch, dense, large):
+    grid = LogisticGrid(logistic_regression, {"max_iterations": (1, 3)})
+    expected = fold_accuracies(dense, grid)
+    _forbid_dense_fits(monkeypatch)
+    assert fold_accuracies(large, grid) == expected
