@@ -1,13 +1,25 @@
 """What whole model jobs store, and for how long."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
+
 from palate.operators import classifiers
 from palate.plans import classification, features
+from palate.plans.reports import roc_report
 from palate.settings import Settings
+from palate.sources.workspace import shared_folder
 from tests.support import assert_same_rows
 
 NARROW = Settings(components=8)
 
 
+def _files(spark, pattern="*"):
+    found = Path(urlparse(shared_folder(spark)).path).rglob(pattern)
+    return {path for path in found if path.is_file()}
+
+
 def test_large_components_are_published_as_their_factors(
     spark, workspace, awkward_tables, monkeypatch
 ):
@@ -23,3 +35,15 @@ def test_large_components_are_published_as_their_factors(
     for table, wanted in zip(results(), expected):
         assert_same_rows(table, wanted)
     assert workspace.read("reduced_reviews").columns == ["review_id", "variety", "features"]
+
+
+def test_curves_store_few_bytes_for_each_score(spark):
+    rows, labels = 3000, [f"class {index}" for index in range(30)]
+    scored = spark.range(rows, numPartitions=2).select(
+        F.lit("model").alias("model_name"),
+        (F.col("id") % len(labels)).alias("label"),
+        F.array(*map(F.rand, range(0, 10 * len(labels), 10))).alias("probability"),
+    )
+    before = _files(spark)
+    assert roc_report(scored, labels).select("curve_name").distinct().count() == len(labels) + 2
+    assert sum(path.stat().st_size for path in _files(spark) - before) < 50 * rows * len(labels)
