@@ -9,7 +9,7 @@ from palate.operators import classifiers
 from palate.plans import classification, features
 from palate.plans.reports import roc_report
 from palate.settings import Settings
-from palate.sources.workspace import shared_folder
+from palate.sources.workspace import Workspace, shared_folder
 from tests.support import assert_same_rows
 
 NARROW = Settings(components=8)
@@ -20,6 +20,17 @@ def _files(spark, pattern="*"):
     return {path for path in found if path.is_file()}
 
 
+def _new_files_at_each_publication(spark, monkeypatch, pattern):
+    before, publishing, found = _files(spark, pattern), Workspace.publishing, {}
+
+    def noting_files(workspace, name, *origin):
+        found[name] = _files(spark, pattern) - before
+        return publishing(workspace, name, *origin)
+
+    monkeypatch.setattr(Workspace, "publishing", noting_files)
+    return found
+
+
 def test_large_components_are_published_as_their_factors(
     spark, workspace, awkward_tables, monkeypatch
 ):
@@ -47,3 +58,9 @@ def test_curves_store_few_bytes_for_each_score(spark):
     before = _files(spark)
     assert roc_report(scored, labels).select("curve_name").distinct().count() == len(labels) + 2
     assert sum(path.stat().st_size for path in _files(spark) - before) < 50 * rows * len(labels)
+
+
+def test_training_rows_are_gone_before_predictions_are_written(spark, awkward_tables, monkeypatch):
+    checkpoints = _new_files_at_each_publication(spark, monkeypatch, "rdd-*/part-*")
+    classification.classify_by_naive_bayes(spark, awkward_tables, NARROW)
+    assert not checkpoints["bayes_predictions"]
