@@ -1,6 +1,8 @@
 """Fits on rows that are too many to be stored dense. The reviews are made up for the tests."""
 
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from palate.operators import classifiers
-from palate.operators.classifiers import Classifier, logistic_regression
+from palate.operators.classifiers import Classifier, logistic_regression, random_forest
 from palate.operators.tuning import LogisticGrid, fold_accuracies
 from palate.plans.experiment import ReviewExperiment
 from palate.settings import Settings
@@ -69,3 +71,22 @@ def test_a_logistic_search_needs_no_dense_rows(monkeypatch, dense, large):
     expected = fold_accuracies(dense, grid)
     _forbid_dense_fits(monkeypatch)
     assert fold_accuracies(large, grid) == expected
+
+
+def _shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path for own in folders.localDirsString() for path in Path(own).rglob("shuffle_*.data")}
+
+
+def _assert_leaves_no_shuffle(spark, work):
+    before = _shuffle_files(spark)
+    result = work()
+    deadline = time.monotonic() + 10
+    while (left := _shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    return result
+
+
+def test_a_forest_leaves_no_histograms_on_disk(spark, large):
+    _assert_leaves_no_shuffle(spark, lambda: large.fit(random_forest()))
