@@ -1,17 +1,18 @@
 """Fits on rows that are too many to be stored dense. The reviews are made up for the tests."""
 
 import random
+import threading
 import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 
 from palate.operators import classifiers
 from palate.operators.classifiers import Classifier, logistic_regression, random_forest
-from palate.operators.tuning import LogisticGrid, fold_accuracies
+from palate.operators.tuning import Grid, LogisticGrid, fold_accuracies
 from palate.plans.experiment import ReviewExperiment
 from palate.settings import Settings
 from palate.sources.scratch import checkpoint_table
@@ -90,3 +91,16 @@ def _assert_leaves_no_shuffle(spark, work):
 
 def test_a_forest_leaves_no_histograms_on_disk(spark, large):
     _assert_leaves_no_shuffle(spark, lambda: large.fit(random_forest()))
+
+
+def test_the_trees_of_a_search_take_turns_on_disk(spark, large, monkeypatch):
+    fit_model, threads = classifiers.TrainingSet.fit_model, []
+
+    def checked(training, estimator, rows):
+        assert isinstance(estimator, DecisionTreeClassifier)
+        threads.append(threading.get_ident())
+        return _assert_leaves_no_shuffle(spark, lambda: fit_model(training, estimator, rows))
+
+    monkeypatch.setattr(classifiers.TrainingSet, "fit_model", checked)
+    fold_accuracies(large, Grid(classifiers.decision_tree, {}))
+    assert threads == 3 * threads[:1]
