@@ -3,10 +3,12 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from palate.operators import classifiers
-from palate.plans import classification, features
+from palate.operators.tuning import Grid
+from palate.plans import classification, features, tuning
 from palate.plans.reports import roc_report
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, shared_folder
@@ -31,6 +33,20 @@ def _new_files_at_each_publication(spark, monkeypatch, pattern):
     return found
 
 
+def _stored_probabilities_at_each_report(spark, monkeypatch):
+    pattern = "scratch-*/**/*.parquet"
+    before, report, found = _files(spark, pattern), Workspace.report, {}
+
+    def counting(workspace, name, df):
+        tables = (pq.ParquetFile(path).read() for path in _files(spark, pattern) - before)
+        lists = (table["probability"] for table in tables if "probability" in table.column_names)
+        found[name] = sum(len(own.drop_null()) for own in lists)
+        return report(workspace, name, df)
+
+    monkeypatch.setattr(Workspace, "report", counting)
+    return found
+
+
 def test_large_components_are_published_as_their_factors(
     spark, workspace, awkward_tables, monkeypatch
 ):
@@ -64,3 +80,10 @@ def test_training_rows_are_gone_before_predictions_are_written(spark, awkward_ta
     checkpoints = _new_files_at_each_publication(spark, monkeypatch, "rdd-*/part-*")
     classification.classify_by_naive_bayes(spark, awkward_tables, NARROW)
     assert not checkpoints["bayes_predictions"]
+
+
+def test_tuning_stores_no_probabilities(spark, awkward_tables, monkeypatch):
+    monkeypatch.setitem(tuning.GRIDS, "forest_tuned", Grid(classifiers.random_forest, {}))
+    stored = _stored_probabilities_at_each_report(spark, monkeypatch)
+    assert tuning.tune_random_forest(spark, awkward_tables, NARROW).first().test_error is not None
+    assert stored == {"forest_tuned_metrics": 0}
