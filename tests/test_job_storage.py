@@ -87,3 +87,12 @@ def test_tuning_stores_no_probabilities(spark, awkward_tables, monkeypatch):
     stored = _stored_probabilities_at_each_report(spark, monkeypatch)
     assert tuning.tune_random_forest(spark, awkward_tables, NARROW).first().test_error is not None
     assert stored == {"forest_tuned_metrics": 0}
+
+
+def test_an_ensemble_stores_only_test_probabilities(spark, workspace, awkward_tables, monkeypatch):
+    stored = _stored_probabilities_at_each_report(spark, monkeypatch)
+    rows = classification.classify_by_ensemble(spark, awkward_tables, NARROW).collect()
+    assert all(None not in row.member_confidences for row in rows)
+    tested = sum(row.split_name == "test" for row in rows)
+    assert stored["ensemble_metrics"] == 4 * tested
+    assert workspace.read("ensemble_test_predictions").dropna().count() == tested
