@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from palate.operators import classifiers
 from palate.operators.tuning import Grid
-from palate.plans import classification, features, tuning
+from palate.plans import classification, feature_sets, features, tuning
 from palate.plans.reports import roc_report
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, shared_folder
@@ -96,3 +96,10 @@ def test_an_ensemble_stores_only_test_probabilities(spark, workspace, awkward_ta
     tested = sum(row.split_name == "test" for row in rows)
     assert stored["ensemble_metrics"] == 4 * tested
     assert workspace.read("ensemble_test_predictions").dropna().count() == tested
+
+
+def test_comparing_feature_sets_stores_no_probabilities(spark, awkward_tables, monkeypatch):
+    monkeypatch.setitem(feature_sets.CHOICES, "feature_set", ("points",))
+    stored = _stored_probabilities_at_each_report(spark, monkeypatch)
+    feature_sets.compare_feature_sets(spark, awkward_tables, NARROW)
+    assert stored == {"feature_sets_metrics": 0}
