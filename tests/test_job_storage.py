@@ -103,3 +103,10 @@ def test_comparing_feature_sets_stores_no_probabilities(spark, awkward_tables, m
     stored = _stored_probabilities_at_each_report(spark, monkeypatch)
     feature_sets.compare_feature_sets(spark, awkward_tables, NARROW)
     assert stored == {"feature_sets_metrics": 0}
+
+
+def test_comparing_extractors_stores_only_test_probabilities(spark, awkward_tables, monkeypatch):
+    monkeypatch.setitem(feature_sets.CHOICES, "extractor", ("vocabulary",))
+    stored = _stored_probabilities_at_each_report(spark, monkeypatch)
+    (row,) = feature_sets.compare_text_features(spark, awkward_tables, NARROW).collect()
+    assert stored == {"text_feature_comparison": row.test_rows} and row.micro_auc is not None
