@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from palate.operators import classifiers
 from palate.operators.tuning import Grid
-from palate.plans import classification, feature_sets, features, tuning
+from palate.plans import classification, feature_sets, features, scoring, tuning
 from palate.plans.reports import roc_report
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, shared_folder
@@ -110,3 +110,9 @@ def test_comparing_extractors_stores_only_test_probabilities(spark, awkward_tabl
     stored = _stored_probabilities_at_each_report(spark, monkeypatch)
     (row,) = feature_sets.compare_text_features(spark, awkward_tables, NARROW).collect()
     assert stored == {"text_feature_comparison": row.test_rows} and row.micro_auc is not None
+
+
+def test_the_corpus_is_gone_before_the_feed_is_scored(spark, awkward_tables, monkeypatch):
+    tables = _new_files_at_each_publication(spark, monkeypatch, "scratch-*/**/*.parquet")
+    scoring.score_feed_with_saved_model(spark, awkward_tables, NARROW)
+    assert tables["logistic_model"] and not tables["feed_predictions"]
