@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from palate.operators import classifiers
 from palate.operators.tuning import Grid
-from palate.plans import classification, feature_sets, features, scoring, tuning
+from palate.plans import classification, feature_sets, features, scoring, tuning, upkeep
 from palate.plans.reports import roc_report
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, shared_folder
@@ -116,3 +116,9 @@ def test_the_corpus_is_gone_before_the_feed_is_scored(spark, awkward_tables, mon
     tables = _new_files_at_each_publication(spark, monkeypatch, "scratch-*/**/*.parquet")
     scoring.score_feed_with_saved_model(spark, awkward_tables, NARROW)
     assert tables["logistic_model"] and not tables["feed_predictions"]
+
+
+def test_the_features_are_gone_before_two_models_compete(spark, awkward_tables, monkeypatch):
+    vectors = _new_files_at_each_publication(spark, monkeypatch, "split_name=*/*.parquet")
+    upkeep.retrain_and_promote_model(spark, awkward_tables, NARROW)
+    assert vectors["retrained_model"] and not vectors["promotion_predictions"]
