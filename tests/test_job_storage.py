@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from palate.operators import classifiers
 from palate.operators.tuning import Grid
-from palate.plans import classification, feature_sets, features, scoring, tuning, upkeep
+from palate.plans import classification, feature_sets, features, scoring, text, tuning, upkeep
 from palate.plans.reports import roc_report
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, shared_folder
@@ -122,3 +122,9 @@ def test_the_features_are_gone_before_two_models_compete(spark, awkward_tables,
     vectors = _new_files_at_each_publication(spark, monkeypatch, "split_name=*/*.parquet")
     upkeep.retrain_and_promote_model(spark, awkward_tables, NARROW)
     assert vectors["retrained_model"] and not vectors["promotion_predictions"]
+
+
+def test_averaging_keeps_no_uncompressed_words(spark, awkward_tables):
+    before = _files(spark, "rdd-*/part-*")
+    assert text.average_word_vectors(spark, awkward_tables).where("known_count > 0").count() > 0
+    assert not _files(spark, "rdd-*/part-*") - before
