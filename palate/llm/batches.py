@@ -58,8 +58,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(values))
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct integers and each value's index there, faster than by ``np.unique``.
+def _sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted integers, and where each came from.
 
     A plain sort beats an indirect one several times over, so positions ride in the values' low
     bits.
@@ -67,20 +67,44 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     position_bits, lowest = len(values).bit_length(), values.min(initial=np.iinfo(np.int64).max)
     keys = (values - lowest).view(np.uint64)
     lost_bits = max(0, int(keys.max(initial=0)).bit_length() + position_bits - 64)
-    keys >>= lost_bits
+    if lost_bits:
+        keys >>= lost_bits
     keys <<= position_bits
-    keys |= np.arange(len(keys), dtype=np.uint64)
+    order = np.arange(len(keys))
+    keys |= order.view(np.uint64)
     keys.sort()
-    keys &= (1 << position_bits) - 1
-    order = keys.view(np.int64)
-    ordered = values[order]
-    if lost_bits and (ordered[1:] < ordered[:-1]).any():
+    np.bitwise_and(keys, (1 << position_bits) - 1, out=order.view(np.uint64))
+    ordered = keys.view(values.dtype)
+    if not lost_bits:
+        keys >>= position_bits
+        ordered += lowest
+        return ordered, order
+    values.take(order, out=ordered, mode="clip")
+    if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, kind="stable")
-        order, ordered = order[mended], ordered[mended]
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def _number_runs(new: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Number from 0 the runs that start where ``new`` holds, and undo the sort of ``order``."""
+    new[:1] = False
+    numbers = np.empty(len(new), np.min_scalar_type(len(new)))
+    numbers[order] = np.cumsum(new, dtype=numbers.dtype)
+    return numbers.astype(np.int64)
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct integers and each value's index there, faster than by ``np.unique``."""
+    ordered, order = _sort_with_order(values)
     new = changes(ordered)
-    distinct, new[:1] = ordered.compress(new), False
-    ordered[order] = np.cumsum(new)
-    return distinct, ordered
+    return ordered.compress(new), _number_runs(new, order)
+
+
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """The indices of ``factorize`` alone."""
+    ordered, order = _sort_with_order(values)
+    return _number_runs(changes(ordered), order)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from palate.llm.batches import factorize
+from palate.llm.batches import dense_ranks
 from palate.llm.parcels import Inbox, Parcel, deal, pack, receive, relay, unpack
 from palate.settings import SEED
 from palate.sources.scratch import Scratch
@@ -55,7 +55,11 @@ def _examples(ranks: np.ndarray) -> np.ndarray:
 def _close_gaps(ranks: np.ndarray) -> np.ndarray:
     used = np.zeros(_count(ranks), bool)
     used[ranks] = True
-    return (np.cumsum(used) - 1)[ranks]
+    if used.all():
+        return ranks
+    taken, numbers = np.flatnonzero(used), np.empty(len(used), np.int64)
+    numbers[taken] = np.arange(len(taken))
+    return numbers[ranks]
 
 
 def _tuple_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -65,24 +69,32 @@ def _tuple_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
     they tell records of one rank apart.
     """
     keys, *rest = columns
-    if rest and _count(keys) * _count(rest[0]) >> 63:
-        keys, rest[0] = factorize(keys)[1], factorize(rest[0])[1]
-    size = _count(keys)
-    while rest and not (size := size * (width := _count(rest[0]))) >> 63:
-        keys = keys * width + rest.pop(0)
-    ranks = factorize(keys)[1]
+    size, *widths = map(_count, columns)
+    if rest and size * widths[0] >> 63:
+        keys, rest[0] = dense_ranks(keys), dense_ranks(rest[0])
+        size, widths[0] = _count(keys), _count(rest[0])
+    while rest and not (size := size * widths[0]) >> 63:
+        keys = keys * widths.pop(0)
+        keys += rest.pop(0)
+    ranks = dense_ranks(keys)
     if not rest:
         return ranks
 
-    peers, mixed = _examples(ranks)[ranks], np.zeros(_count(ranks), bool)
+    examples = _examples(ranks)
+    is_tied, mixed = np.ones(len(ranks), bool), np.zeros(len(examples), bool)
+    is_tied[examples] = False
+    tied = np.flatnonzero(is_tied)
+    peers = examples[ranks[tied]]
     for column in rest:
-        mixed[ranks.compress(column != column[peers])] = True
+        mixed[ranks[tied.compress(column[tied] != column[peers])]] = True
     own = np.flatnonzero(mixed[ranks])
     finer = _tuple_ranks([column[own] for column in (ranks, *rest)])
-    whole_before = np.cumsum(~mixed) - ~mixed
-    finer_before = np.cumsum(np.bincount(ranks[own[_examples(finer)]], minlength=len(mixed)))
-    refined = (whole_before + finer_before)[ranks]
-    refined[own] = whole_before[ranks[own]] + finer
+
+    # Each rank that is split pushes all later ones up by the ranks that it gains.
+    split, pieces = np.unique(ranks[own[_examples(finer)]], return_counts=True)
+    gained = np.append(0, np.cumsum(pieces - 1))
+    refined = ranks + np.repeat(gained, np.diff(split, prepend=0, append=len(mixed)))[ranks]
+    refined[own] = np.repeat(split - np.arange(len(split)), pieces)[finer] + finer
     return refined
 
 
@@ -138,19 +150,26 @@ class ByCover:
     def ranks(self, keys: Columns) -> np.ndarray:
         """Merge the three residues: count, pair by pair of them, the suffixes below each."""
         *symbols, rank_at_1, rank_at_2, residue = keys
-        below = np.zeros(len(residue), np.int64)
+        members, counts = [np.flatnonzero(residue == own) for own in range(3)], [0, 0, 0]
         for shift in range(3):
-            ones, twos = (np.flatnonzero(residue == (target - shift) % 3) for target in (1, 2))
+            ones, twos = members[1 - shift], members[2 - shift]
             both = np.concatenate([ones, twos])
             rank = np.concatenate([rank_at_1[ones], rank_at_2[twos]])
             before = [column[both] for column in symbols[:shift]]
             after = [column[both] for column in symbols[2 + shift :]]
             merged = _tuple_ranks([*before, rank, *after])
             of_ones, of_twos = np.split(merged, [len(ones)])
+            # One sum counts both kinds in its low half, and those shifted to 1 in its high half.
+            tally = np.zeros(_count(merged) + 1, np.int64)
+            np.add.at(tally[1:], of_ones, 1 << 32 | 1)
+            np.add.at(tally[1:], of_twos, 1)
+            tally = tally.cumsum()
             # Every residue is shifted to 1 once, and counts its own kind only then.
-            for own, theirs, counted in ((ones, of_ones, merged), (twos, of_twos, of_ones)):
-                counts = np.bincount(counted, minlength=len(both))
-                below[own] += (np.cumsum(counts) - counts)[theirs]
+            counts[1 - shift] += tally[of_ones] & 0xFFFFFFFF
+            counts[2 - shift] += tally[of_twos] >> 32
+        below = np.empty(len(residue), np.int64)
+        for own, count in zip(members, counts):
+            below[own] = count
         return below
 
 
@@ -188,7 +207,8 @@ class RangeSort:
             return self.order.ranks(keys), np.zeros(len(keys[0]), np.int64)
         ranks = self.order.ranks([np.concatenate(pair) for pair in zip(self.splitters, keys)])
         cuts, own = np.split(ranks, [len(self.splitters[0])])
-        return own, self.wave + np.cumsum(np.bincount(cuts, minlength=len(ranks)))
+        sizes = np.diff(np.sort(cuts), prepend=0, append=len(ranks))
+        return own, np.repeat(self.wave + np.arange(len(sizes), dtype=np.int32), sizes)
 
     def ask(self, block: Inbox) -> Iterator[Parcel]:
         """Send a block's distinct keys, sorted, to their ranges, and note where they belong."""

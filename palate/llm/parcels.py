@@ -45,8 +45,19 @@ class Parcel(NamedTuple):
 def _planes(values: np.ndarray) -> list[np.ndarray]:
     """The lowest byte of all values, the next, and so on while any value has one."""
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    values = values.astype(np.uint32) if width <= 4 else values
-    return [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
+    values = values.astype(np.min_scalar_type((1 << 8 * width) - 1), copy=False)
+    return [(values >> 8 * byte if byte else values).astype(np.uint8) for byte in range(width)]
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    """The values of ``_planes``, put together in the narrowest integers that hold them."""
+    if not len(planes):
+        return np.zeros(planes.shape[1], _WORD)
+    values = planes[-1].astype(np.min_scalar_type((1 << 8 * len(planes)) - 1))
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values.astype(_WORD, copy=False)
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -122,8 +133,9 @@ def pack_shares(sizes: np.ndarray, columns: Iterable[np.ndarray]) -> Iterator[by
     )
     for start, end in pairwise([0, *ends.tolist()]):
         head = struct.pack(_SHARE_HEAD, _SHARE_MARK, end - start, len(layout))
-        rest = codec.compress(compressed[:, start:end].tobytes(), asbytes=True)
-        yield b"".join([head, layout, copied[:, start:end].tobytes(), rest])
+        # A copy moves whole rows, where ``tobytes`` of a slice would go byte by byte.
+        rest = codec.compress(compressed[:, start:end].ravel(), asbytes=True)
+        yield b"".join([head, layout, copied[:, start:end].ravel(), rest])
 
 
 def unpack_shares(contents: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -143,12 +155,15 @@ def unpack_shares(contents: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarra
         octets = np.frombuffer(content[first:last] + rest, np.uint8)
         planes[own, end - size : end] = octets.reshape(len(own), size)
 
-    sizes, columns = np.array(sizes), [np.zeros(end, _WORD) for _ in range(count)]
-    for place, plane in zip(places, planes):
-        columns[place // 8].view(np.uint8)[place % 8 :: 8] = plane
+    sizes, firsts = np.array(sizes), np.searchsorted(places, 8 * np.arange(count + 1))
+    columns = [_from_planes(planes[first:last]) for first, last in pairwise(firsts)]
     ascending = np.frombuffer(b"".join(layout[2 : 2 + count] for layout in layouts), bool)
     for values, are_steps in zip(columns, ascending.reshape(len(sizes), count).T):
-        if are_steps.any():
+        if end and are_steps.all():
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            values[starts[1:]] -= np.add.reduceat(values, starts)[:-1]
+            values[:] = values.cumsum()
+        elif are_steps.any():
             sums = np.append(np.uint64(0), values).cumsum()
             before = np.repeat(sums[np.cumsum(sizes) - sizes], sizes)
             np.subtract(sums[1:], before, out=values, where=np.repeat(are_steps, sizes))

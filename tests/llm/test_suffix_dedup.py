@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from palate.llm import jobs
-from palate.llm.batches import factorize
-from palate.llm.difference_cover import SuffixSorter
+from palate.llm.batches import dense_ranks, factorize
+from palate.llm.difference_cover import ByTuples, SuffixSorter
 from palate.llm.parcels import Inbox, Parcel, as_batch, deal, pack, unpack
 from palate.llm.suffix_dedup import remove_repeats
 from palate.sources.scratch import Scratch
@@ -123,3 +123,12 @@ def test_job_matches_brute_force(spark, small_tables):
 
 def test_no_rows_give_no_rows(no_documents):
     assert not remove_repeats(no_documents).collect()
+
+
+@pytest.mark.parametrize("records", [0, 1, 255, 256, 3000])
+@pytest.mark.parametrize("spacing", [1, 1 << 25, 1 << 58])
+def test_tuples_are_ranked_without_gaps(records, spacing):
+    rows = np.random.default_rng(records).integers(0, [30, 30, 2, 2], (records, 4)) * spacing
+    by_all, by_first = ByTuples(4).ranks(list(rows.T)), dense_ranks(rows[:, 0])
+    for ranks, keys in ((by_all, rows), (by_first, rows[:, :1])):
+        np.testing.assert_array_equal(ranks, np.unique(keys, axis=0, return_inverse=True)[1])
