@@ -4,6 +4,8 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from palate.operators import classifiers
@@ -12,6 +14,7 @@ from palate.plans import classification, feature_sets, features, scoring, text,
 from palate.plans.reports import roc_report
 from palate.settings import Settings
 from palate.sources.workspace import Workspace, shared_folder
+from palate.streaming.jobs import stream_score_reviews
 from tests.support import assert_same_rows
 
 NARROW = Settings(components=8)
@@ -47,6 +50,12 @@ def _stored_probabilities_at_each_report(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def no_dense_fits(monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_DENSE_BYTES", 0)
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("dense rows are cached"))
+
+
 def test_large_components_are_published_as_their_factors(
     spark, workspace, awkward_tables, monkeypatch
 ):
@@ -128,3 +137,9 @@ def test_averaging_keeps_no_uncompressed_words(spark, awkward_tables):
     before = _files(spark, "rdd-*/part-*")
     assert text.average_word_vectors(spark, awkward_tables).where("known_count > 0").count() > 0
     assert not _files(spark, "rdd-*/part-*") - before
+
+
+def test_a_stream_keeps_no_training_rows(spark, small_tables, monkeypatch, no_dense_fits):
+    checkpoints = _new_files_at_each_publication(spark, monkeypatch, "rdd-*/part-*")
+    assert stream_score_reviews(spark, small_tables, NARROW).where("confidence > 0").count() > 0
+    assert not checkpoints["model"]
