@@ -143,3 +143,11 @@ def test_a_stream_keeps_no_training_rows(spark, small_tables, monkeypatch, no_de
     checkpoints = _new_files_at_each_publication(spark, monkeypatch, "rdd-*/part-*")
     assert stream_score_reviews(spark, small_tables, NARROW).where("confidence > 0").count() > 0
     assert not checkpoints["model"]
+
+
+def test_hashed_terms_need_no_dense_rows(spark, small_tables, no_dense_fits):
+    settings = Settings(vocabulary_size=400, components=NARROW.components)
+    rows = classification.classify_with_hashed_terms(spark, small_tables, settings).toPandas()
+    trained = rows[rows.split_name == "train"]
+    share = (trained.variety == rows.variety.mode()[0]).mean()
+    assert trained.probability.str[0].mean() == pytest.approx(share, abs=1e-3)
