@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 
 from palate.llm.batches import run_starts
 from palate.operators.sizing import shuffle_partitions
+from palate.sources.scratch import session_setting
+from palate.sources.workspace import checkpoint
 
 PARCELS = "part int, kind string, content binary, sender int"
 
@@ -249,12 +251,37 @@ class Inbox:
             yield Parcel(sender, kind, share)
 
 
+def _to_parts(parcels: DataFrame) -> DataFrame:
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "part")
+
+
 def receive(parcels: DataFrame, work: Callable[[Inbox], pa.Table], schema: str) -> DataFrame:
     """Shuffle parcels to their parts and turn each part's into rows."""
-    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "part")
-    return dealt.groupBy("part").applyInArrow(lambda rows: work(Inbox(rows)), schema)
+    return _to_parts(parcels).groupBy("part").applyInArrow(lambda rows: work(Inbox(rows)), schema)
 
 
 def relay(parcels: DataFrame, work: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
     """Shuffle parcels to their parts and turn each part's into further parcels."""
     return receive(parcels, lambda inbox: pa.table(as_batch(work(inbox), inbox.part)), PARCELS)
+
+
+def station(parcels: DataFrame) -> DataFrame:
+    """Shuffle parcels to their parts and checkpoint them there, for any number of visits."""
+    # A checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with session_setting(parcels.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(_to_parts(parcels).sortWithinPartitions("part"))
+
+
+def visit(
+    stationed: DataFrame, arriving: DataFrame | None, work: Callable[[Inbox], Iterable[Parcel]]
+) -> DataFrame:
+    """A ``relay`` of ``stationed`` and ``arriving`` parcels, in which only the latter move."""
+
+    def run(*tables: pa.Table) -> pa.Table:
+        inbox = Inbox(pa.concat_tables(tables, promote_options="default"))
+        return pa.table(as_batch(work(inbox), inbox.part))
+
+    if arriving is None:
+        return stationed.groupBy("part").applyInArrow(lambda own: run(own), PARCELS)
+    both = stationed.groupBy("part").cogroup(_to_parts(arriving).groupBy("part"))
+    return both.applyInArrow(lambda own, new: run(own, new), PARCELS)

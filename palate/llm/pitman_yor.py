@@ -36,12 +36,15 @@ from palate.llm.parcels import (
     pack,
     receive,
     relay,
+    station,
     unpack,
+    visit,
 )
 from palate.llm.restaurants import Franchise, Prior
 from palate.llm.rows import texts_by_id
 from palate.settings import SEED
 from palate.sources.scratch import Scratch, releasing_shuffles, store
+from palate.sources.workspace import temporary_checkpoints
 
 TRIGRAM_PRIORS = (Prior(0.7, 10.0), Prior(0.85, 10.0), Prior(0.9, 10.0))
 
@@ -501,15 +504,19 @@ def score_documents(
     def only(parcels: DataFrame, kind: str) -> DataFrame:
         return parcels.where(F.col("kind") == kind)
 
-    with Scratch(spark) as scratch, releasing_shuffles(spark), small_batches(spark):
+    with (
+        Scratch(spark) as scratch,
+        temporary_checkpoints(),
+        releasing_shuffles(spark),
+        small_batches(spark),
+    ):
         layout = _lay_out(texts, sampling)
         turn = _Turn(spark.sparkContext.broadcast(vars(layout)), sampling)
-        # Tokens are dealt anew for each turn, which costs less than storing a copy of them.
-        tokens = texts.mapInArrow(turn.deal_tokens, PARCELS)
-        to_local = to_shared = tokens.limit(0)
+        tokens = station(texts.mapInArrow(turn.deal_tokens, PARCELS))
+        to_local, to_shared = None, tokens.limit(0)
         earlier: list[DataFrame] = []
         for number in range(sampling.exchanges):
-            local = scratch.store(relay(tokens.union(to_local), turn.seat_local))
+            local = scratch.store(visit(tokens, to_local, turn.seat_local))
             orders = only(local, "orders")
             shared = scratch.store(relay(orders.union(to_shared), turn.seat_shared))
             totals = _gather_totals(only(shared, "totals"), sampling.samples, len(layout.parents))
@@ -519,7 +526,7 @@ def score_documents(
             to_local = scratch.store(offers.union(only(local, "seating")))
             scratch.discard(local, *earlier)
             earlier = [shared, to_local]
-        sums = relay(tokens.union(to_local), turn.score_tokens)
+        sums = visit(tokens, to_local, turn.score_tokens)
         schema = "id long, n_tokens long, n_known long, base_score double, score double"
         scores = store(receive(sums, _sum_documents, schema))
     return scores.select(

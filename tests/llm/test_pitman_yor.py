@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from palate.llm import jobs
+from palate.llm import jobs, pitman_yor
 from palate.llm.pitman_yor import Sampling, score_documents
 from palate.llm.restaurants import Franchise, Prior, TableSampler
+from palate.sources.scratch import Scratch
 from tests.llm.corpus import as_documents, by_key, prose, read_documents, resolved, with_odd_rows
+from tests.support import physical_plan
 
 END = b""
 
@@ -151,3 +153,15 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, no_documents):
     assert not score_documents(no_documents, sampling=quick).collect()
     scores = score_documents(as_documents(spark, [(1, "a b")]), F.lit(None), sampling=quick)
     assert scores.collect() == [(1, 3, 0, 0, 0.0, 0.0, 1.0)]
+
+
+def test_no_turn_deals_or_shuffles_the_tokens_again(spark, monkeypatch):
+    store, plans = Scratch.store, []
+    monkeypatch.setattr(
+        Scratch, "store", lambda own, df: plans.append(physical_plan(df)) or store(own, df)
+    )
+    docs = as_documents(spark, [(1, "a b a b c"), (2, "b c a")])
+    assert sorted(row.n_tokens for row in score_documents(docs).collect()) == [4, 6]
+    first, _, _, second, _, _ = plans[-6:]
+    assert [plan.count("Exchange") for plan in (first, second)] == [0, 1]
+    assert not any(pitman_yor._Turn.deal_tokens.__name__ in plan for plan in plans)
