@@ -86,9 +86,17 @@ def test_curves_store_few_bytes_for_each_score(spark):
 
 
 def test_training_rows_are_gone_before_predictions_are_written(spark, awkward_tables, monkeypatch):
-    checkpoints = _new_files_at_each_publication(spark, monkeypatch, "rdd-*/part-*")
+    checkpoint, training_files = classifiers.checkpoint, set()
+
+    def noting_files(rows):
+        before, stored = _files(spark), checkpoint(rows)
+        training_files.update(_files(spark) - before)
+        return stored
+
+    monkeypatch.setattr(classifiers, "checkpoint", noting_files)
+    files = _new_files_at_each_publication(spark, monkeypatch, "*")
     classification.classify_by_naive_bayes(spark, awkward_tables, NARROW)
-    assert not checkpoints["bayes_predictions"]
+    assert training_files and not training_files & files["bayes_predictions"]
 
 
 def test_tuning_stores_no_probabilities(spark, awkward_tables, monkeypatch):
