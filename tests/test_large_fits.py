@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.sql import functions as F
 
-from palate.operators import classifiers
+from palate.operators import classifiers, pca
 from palate.operators.classifiers import Classifier, logistic_regression, random_forest
+from palate.operators.terms import hashing_tf
 from palate.operators.tuning import Grid, LogisticGrid, fold_accuracies
 from palate.plans.experiment import ReviewExperiment
 from palate.settings import Settings
@@ -104,3 +106,29 @@ def test_the_trees_of_a_search_take_turns_on_disk(spark, large, monkeypatch):
     monkeypatch.setattr(classifiers.TrainingSet, "fit_model", checked)
     fold_accuracies(large, Grid(classifiers.decision_tree, {}))
     assert threads == 3 * threads[:1]
+
+
+def _hashed_counts(spark, splits):
+    words = F.expr("array(string(id % 7), string(id % 31), string(id % 53))").alias("words")
+    return hashing_tf(spark.range(600, numPartitions=splits).select(words), "words", "counts", 300)
+
+
+def test_more_splits_shuffle_no_more_covariance_matrices(spark, monkeypatch):
+    add_matrices, matrices = pca._add_matrices, []
+
+    def counting(stripes, size):
+        matrices.append(stripes.where("stripe = 0").count())
+        return add_matrices(stripes, size)
+
+    monkeypatch.setattr(pca, "_add_matrices", counting)
+    cores = spark.sparkContext.defaultParallelism
+    counts = [row.counts.toArray() for row in _hashed_counts(spark, 1).collect()]
+    for splits in (cores, 4 * cores):
+        found = pca.covariance(_hashed_counts(spark, splits), "counts", 300)
+        np.testing.assert_allclose(found, np.cov(counts, rowvar=False), atol=1e-12)
+    assert matrices == [cores, cores]
+
+
+def test_a_covariance_leaves_no_matrices_on_disk(spark):
+    counts = _hashed_counts(spark, 2)
+    _assert_leaves_no_shuffle(spark, lambda: pca.covariance(counts, "counts", 300))
