@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from palate.llm.batches import dense_ranks
 from palate.llm.parcels import Inbox, Parcel, deal, pack, receive, relay, unpack
@@ -35,7 +35,14 @@ _SAMPLES_PER_RANGE = 40
 _MERGE_WAVES = 3
 _MIN_RANGES_PER_WAVE = 3
 
+# A prefix of so few symbols is hardly larger than the key of a merge, so the recursion ends there.
+_DIRECT_DEPTH = 10
+
+# Starting a Python task costs about as much as a step's work on one range.
+_RANGES_PER_TASK = 16
+
 Columns = list[np.ndarray]
+Step = Callable[[Inbox], Iterator[Parcel]]
 
 # Given the first symbols at all places of a block, picks the indices of some that are not padding.
 Choice = Callable[[np.ndarray], np.ndarray]
@@ -98,6 +105,12 @@ def _tuple_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
     return refined
 
 
+def _tasks(spark: SparkSession, ranges: int) -> int:
+    """How many tasks share a step over so many ranges: the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(ranges / (cores * _RANGES_PER_TASK))
+
+
 def _padded(block: Inbox, depth: int) -> np.ndarray:
     return np.pad(block.columns("symbols")[0], (0, depth + 3))
 
@@ -108,18 +121,21 @@ def _sample(length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ByTuples:
-    """The order of the sampled triples, or of all suffixes where ``depth`` is 4 at most."""
+    """The order of the sampled triples, or of all suffixes where ``depth`` is small."""
 
     depth: int
 
+    @property
+    def whole(self) -> bool:
+        return self.depth <= _DIRECT_DEPTH
+
     def records(self, block: Inbox, choose: Choice) -> tuple[int, np.ndarray, Columns]:
         """The number of places to be ranked, the chosen ones and their keys, first symbol first."""
         symbols = _padded(block, self.depth)
-        whole = self.depth <= 4
-        places = np.arange(len(symbols)) if whole else _sample(len(symbols))
+        places = np.arange(len(symbols)) if self.whole else _sample(len(symbols))
         chosen = choose(symbols[places])
         starts = places[chosen]
-        keys = [symbols[step:][starts] for step in range(self.depth if whole else 3)]
+        keys = [symbols[step:][starts] for step in range(self.depth if self.whole else 3)]
         return len(places), chosen, keys
 
     def ranks(self, keys: Columns) -> np.ndarray:
@@ -178,25 +194,30 @@ Order = ByTuples | ByCover
 
 @dataclass(frozen=True)
 class RangeSort:
-    """An ``order`` cut into ranges by the keys of some ``splitters``.
+    """An ``order`` cut into ranges by the keys of some ``splitters``, for so many ``tasks``.
 
     A ``wave`` of it sorts the records whose first symbols are in ``firsts``, in ranges of its own.
     """
 
     order: Order
     splitters: Columns
+    tasks: int
     wave: int = 0
     firsts: tuple[int, int] = (1, np.iinfo(np.int64).max)
 
     def waves(self) -> list[RangeSort]:
-        """Waves of about equal size that make up the whole sort."""
-        if not self.splitters or isinstance(self.order, ByTuples):
+        """Waves of about equal size that make up the whole sort. Narrow keys need only one."""
+        if len(self.splitters) <= 4:
             return [self]
         firsts = self.splitters[0]
         count = min(_MERGE_WAVES, len(firsts) // _MIN_RANGES_PER_WAVE)
         cuts = sorted({*self.firsts, *(firsts[i * len(firsts) // count] for i in range(1, count))})
         return [replace(self, wave=wave, firsts=own) for wave, own in enumerate(pairwise(cuts))]
 
+    def exchange(self, blocks: DataFrame, in_block: Step, in_range: Step) -> DataFrame:
+        """Work on every block, and then on what the blocks have sent to each range."""
+        return relay(relay(blocks, in_block, self.tasks), in_range, self.tasks)
+
     def choose(self, symbols: np.ndarray) -> np.ndarray:
         """The places of this wave."""
         return np.flatnonzero((symbols >= self.firsts[0]) & (symbols < self.firsts[1]))
@@ -247,20 +268,21 @@ class SuffixSorter:
 
     def prepare(self, blocks: DataFrame, depth: int, size: float) -> tuple[DataFrame, RangeSort]:
         """All but the last merge: the blocks with their samples' ranks, and how to sort them."""
-        order = ByCover(depth)
-        if order.triples < 1:
-            return blocks, self._split(blocks, ByTuples(depth), size)
+        order, tuples = ByCover(depth), ByTuples(depth)
+        if tuples.whole:
+            return blocks, self._split(blocks, tuples, size)
         with Scratch(blocks.sparkSession) as inner:
-            triples = self._split(blocks, ByTuples(depth), 2 * size / 3)
+            triples = self._split(blocks, tuples, 2 * size / 3)
             names = SuffixSorter(inner, self.range_size)._rank(blocks, triples, "symbols")
             blocks = blocks.union(self.suffix_ranks(names, order.triples, 2 * size / 3))
         return blocks, self._split(blocks, order, size)
 
     def _split(self, blocks: DataFrame, order: Order, size: float) -> RangeSort:
         """Choose splitters from a random sample, which is small whatever the size."""
-        ranges = min(math.ceil(size / self.range_size), _MAX_RANGES)
+        wanted = math.ceil(size / self.range_size) or 1
+        ranges, tasks = min(wanted, _MAX_RANGES), _tasks(blocks.sparkSession, wanted)
         if ranges < 2:
-            return RangeSort(order, [])
+            return RangeSort(order, [], tasks)
 
         def draw(block: Inbox) -> pa.Table:
             rng = np.random.default_rng([SEED, block.part])
@@ -273,10 +295,11 @@ class SuffixSorter:
             rows = list(np.column_stack(order.records(block, choose)[2]))
             return pa.table({"key": pa.array(rows, pa.list_(pa.int64()))})
 
-        sample = np.stack(receive(blocks, draw, "key array<long>").toArrow()["key"].to_numpy())
+        drawn = receive(blocks, draw, "key array<long>", tasks)
+        sample = np.stack(drawn.toArrow()["key"].to_numpy())
         in_order = np.argsort(order.ranks(list(sample.T)))
         splitters = sample[in_order[np.arange(1, ranges) * len(sample) // ranges]]
-        return RangeSort(order, list(splitters.T))
+        return RangeSort(order, list(splitters.T), tasks)
 
     def _rank(self, blocks: DataFrame, sort: RangeSort, kind: str) -> DataFrame:
         """Sort within ranges, then add the sizes of the ranges before. Padding gets rank 0."""
@@ -293,10 +316,11 @@ class SuffixSorter:
             yield Parcel(block.part, kind, pack(ranks))
 
         with Scratch(blocks.sparkSession) as inner:
-            answered = (relay(relay(blocks, wave.ask), wave.answer) for wave in waves)
+            answered = (wave.exchange(blocks, wave.ask, wave.answer) for wave in waves)
             answers = reduce(DataFrame.union, map(inner.store, answered))
             sizes = np.zeros(_MAX_RANGES + _MERGE_WAVES, np.int64)
             for row in answers.where("kind = 'size'").collect():
                 (sizes[row.part],) = unpack(row.content)[0]
             firsts = np.cumsum(sizes) - sizes + 1
-            return self.scratch.store(relay(answers.where("kind != 'size'"), put_in_place))
+            ranked = relay(answers.where("kind != 'size'"), put_in_place, sort.tasks)
+            return self.scratch.store(ranked)

@@ -89,12 +89,12 @@ def unpack(content: bytes) -> list[np.ndarray]:
     rest = memoryview(content)[8 + 8 * fields :]
     for length in header:
         ascends, first, width = next(header), next(header), next(header)
-        values = np.zeros(length, _WORD)
-        octets = values.view(np.uint8)
-        for byte in range(width):
+        planes = np.empty((width, length), np.uint8)
+        for plane in planes:
             size = next(header)
-            octets[byte::8] = np.frombuffer(codec.decompress(rest[:size], length), np.uint8)
+            plane[:] = np.frombuffer(codec.decompress(rest[:size], length), np.uint8)
             rest = rest[size:]
+        values = _from_planes(planes)
         if ascends:
             values[0] = first
             values = values.cumsum()
@@ -234,6 +234,8 @@ class Inbox:
             return columns
         pieces = list(zip(*map(unpack, contents)))
         self._sizes[kind] = np.array([len(piece) for piece in pieces[0]])
+        if len(contents) == 1:
+            return [column for (column,) in pieces]
         return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
 
     def senders(self, kind: str) -> np.ndarray:
@@ -251,18 +253,26 @@ class Inbox:
             yield Parcel(sender, kind, share)
 
 
-def _to_parts(parcels: DataFrame) -> DataFrame:
-    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "part")
+def _to_parts(parcels: DataFrame, tasks: int | None = None) -> DataFrame:
+    return parcels.repartitionById(tasks or shuffle_partitions(parcels.sparkSession), "part")
 
 
-def receive(parcels: DataFrame, work: Callable[[Inbox], pa.Table], schema: str) -> DataFrame:
-    """Shuffle parcels to their parts and turn each part's into rows."""
-    return _to_parts(parcels).groupBy("part").applyInArrow(lambda rows: work(Inbox(rows)), schema)
+def receive(
+    parcels: DataFrame, work: Callable[[Inbox], pa.Table], schema: str, tasks: int | None = None
+) -> DataFrame:
+    """Shuffle parcels to their parts and turn each part's into rows.
+
+    The parts are dealt over so many ``tasks``, by default the session's shuffle partitions.
+    """
+    parts = _to_parts(parcels, tasks).groupBy("part")
+    return parts.applyInArrow(lambda rows: work(Inbox(rows)), schema)
 
 
-def relay(parcels: DataFrame, work: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
+def relay(
+    parcels: DataFrame, work: Callable[[Inbox], Iterable[Parcel]], tasks: int | None = None
+) -> DataFrame:
     """Shuffle parcels to their parts and turn each part's into further parcels."""
-    return receive(parcels, lambda inbox: pa.table(as_batch(work(inbox), inbox.part)), PARCELS)
+    return receive(parcels, lambda own: pa.table(as_batch(work(own), own.part)), PARCELS, tasks)
 
 
 def station(parcels: DataFrame) -> DataFrame:

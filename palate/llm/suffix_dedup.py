@@ -226,7 +226,7 @@ def _repeated_spans(texts: DataFrame, length: int, block_size: int) -> DataFrame
         # A range can stand for more suffixes than a block, since blocks send it no repeats.
         blocks, sort = SuffixSorter(scratch, 3 * block_size // 2).prepare(blocks, length, size)
         scans = (_Scan(wave, sieve) for wave in sort.waves())
-        found = (relay(relay(blocks, scan.in_block), scan.in_range) for scan in scans)
+        found = (sort.exchange(blocks, scan.in_block, scan.in_range) for scan in scans)
         removed = reduce(DataFrame.union, map(scratch.store, found))
         spans = receive(removed, _as_spans, "id long, start long, end long")
         return store(
@@ -246,7 +246,7 @@ def remove_repeats(
     """Remove every byte in a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller key, or before in the same one. Strings may overlap,
-    never cross documents and are judged on the input. A task sorts about ``block_size`` suffixes.
+    never cross documents and are judged on the input. A block has about ``block_size`` suffixes.
 
     Returns ``key``, ``n_bytes``, ``spans`` (the maximal removed ranges of bytes, half-open),
     ``kept_bytes`` (all the others) and ``text``: those without any character that was cut through.

@@ -15,7 +15,7 @@ from palate.llm.batches import dense_ranks, factorize
 from palate.llm.difference_cover import ByTuples, SuffixSorter
 from palate.llm.parcels import Inbox, Parcel, as_batch, deal, pack, unpack
 from palate.llm.suffix_dedup import remove_repeats
-from palate.sources.scratch import Scratch
+from palate.sources.scratch import Scratch, session_setting
 from tests.llm.corpus import as_documents, by_key, prose, read_documents, resolved, with_odd_rows
 
 
@@ -96,6 +96,41 @@ def test_suffixes_are_ranked_as_by_sorting_them(spark):
     assert list(prefixes) == sorted(set(prefixes))
 
 
+def _blocks_of(spark, strings):
+    parcels = (Parcel(part, "symbols", pack(np.array(own))) for part, own in enumerate(strings))
+    return spark.createDataFrame(pa.table(as_batch(parcels)))
+
+
+def test_short_prefixes_are_ranked_by_one_sort_in_waves(spark, monkeypatch):
+    rank, waves = SuffixSorter._rank, []
+
+    def noting_waves(sorter, blocks, sort, kind):
+        waves.append(len(sort.waves()))
+        return rank(sorter, blocks, sort, kind)
+
+    monkeypatch.setattr(SuffixSorter, "_rank", noting_waves)
+    passage, depth = random.Random(4).choices([1, 2, 3, 4, 5, 1 << 30], k=60), 10
+    strings = [passage, passage[:40] + passage[5:30], passage[::-1]]
+    with Scratch(spark) as scratch:
+        ranked = SuffixSorter(scratch, 8).suffix_ranks(_blocks_of(spark, strings), depth, 185)
+        found = {row.part: unpack(row.content)[0].tolist() for row in ranked.collect()}
+    prefixes = [[tuple(own[at : at + depth]) for at in range(len(own))] for own in strings]
+    in_order = sorted(set(itertools.chain(*prefixes)))
+    for part, own in enumerate(prefixes):
+        assert found[part][: len(own)] == [in_order.index(prefix) + 1 for prefix in own]
+    assert waves == [3]
+
+
+def test_the_tasks_of_a_sort_follow_its_size_and_not_the_session(spark):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    with Scratch(spark) as scratch, session_setting(spark, "spark.sql.shuffle.partitions", "500"):
+        for size in (cores, 80 * cores):
+            blocks = _blocks_of(spark, [range(1, size + 1)])
+            _, sort = SuffixSorter(scratch, range_size=2).prepare(blocks, 3, size)
+            tasks.append(sort.exchange(blocks, sort.ask, sort.answer).rdd.getNumPartitions())
+    assert tasks == [cores, 3 * cores]
+
+
 @pytest.mark.parametrize("length, block_size", [(3, 5000), (100, 600)])
 def test_odd_rows_match_brute_force(spark, length, block_size):
     rng = random.Random(9)
