@@ -1,9 +1,19 @@
 """How word vector training is shared out. The words are made up for the tests."""
 
+import random
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
-from palate.operators import word_vectors
+from palate.operators import classifiers, skip_gram, word_vectors
+from palate.plans.experiment import ReviewExperiment
+from palate.plans.preparation import split_rows
 from palate.plans.review_model import fit_word_vectors
 from palate.settings import Settings
 
@@ -23,3 +33,64 @@ def test_a_longer_text_shuffles_no_more_copies_of_the_model(spark, monkeypatch):
         learned = fit_word_vectors(text, "words", Settings(word_vector_passes=1)).table.collect()
         assert len(learned) == 6 and sum(row.occurrences for row in learned) == 2 * rows
     assert tasks == [4, 12, 12]
+
+
+def test_a_long_text_is_trained_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(Word2Vec, "fit", lambda *_: pytest.fail("trained pair by pair"))
+    monkeypatch.setattr(word_vectors, "_MAX_WORDS_PAIR_BY_PAIR", 1000)
+    monkeypatch.setattr(word_vectors, "_WORDS_PER_TASK", 20_000)
+    sentences = 3000 * ["red plum oak", "red fig oak", "white lime zest", "white pear zest"]
+    words = [*map(str.split, [*sentences, *5 * ["alone"], "once", ""]), None]
+    text = spark.createDataFrame(pa.table({"words": words}))
+    learned = fit_word_vectors(text, "words", Settings()).table.collect()
+
+    unit = {row.word: row.vector / np.linalg.norm(row.vector) for row in learned}
+    assert set(unit) == set("red plum fig oak white lime pear zest alone".split())
+    assert np.isfinite(list(unit.values())).all()
+    for word, alike, other in [("plum", "fig", "lime"), ("pear", "lime", "fig")]:
+        assert unit[word] @ unit[alike] > 0.8 > unit[word] @ unit[other] + 0.2
+
+
+def test_batches_hold_every_pair_of_a_window_once():
+    rng = random.Random(3)
+    lengths = [0, 1, 5000, *(rng.randrange(40) for _ in range(300))]
+    sentences = [rng.choices(range(50), k=length) for length in lengths]
+    expected, found = np.zeros((2, 50, 50))
+    for words in sentences:
+        for distance in range(1, 6):
+            np.add.at(expected, (words[:-distance], words[distance:]), (6 - distance) / 5)
+    for runs, weights in skip_gram._steps(pa.array(sentences)):
+        np.add.at(found, (runs[:, 5:-5, None], runs[:, None]), weights)
+    np.testing.assert_allclose(found, expected + expected.T, rtol=1e-6)
+
+
+def test_each_row_is_averaged_over_the_shares_that_trained_it():
+    rng = np.random.default_rng(4)
+    rows = rng.permutation(np.repeat(np.arange(20), np.arange(20)))
+    values = rng.random((len(rows), 3), np.float32)
+    averaged = skip_gram._average(pa.table({"row": rows, "values": list(values)})).to_pydict()
+    assert averaged["row"] == list(range(1, 20))
+    expected = [values[rows == row].mean(axis=0) for row in averaged["row"]]
+    np.testing.assert_allclose(averaged["values"], expected, rtol=1e-5)
+
+
+def test_a_large_experiment_stores_words_and_reads_their_averages(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_DENSE_BYTES", 0)
+    reviews, settings = 1000, Settings(extractor="word_vectors")
+    corpus = spark.range(reviews, numPartitions=2).selectExpr(
+        "id AS review_id",
+        "string(id % 3) AS variety",
+        "string(id % 23) AS country",
+        "int(id % 29) AS points",
+        "array(string(id % 7), string(id % 31), string(id % 53), string(-id)) AS stems",
+    )
+    experiment = ReviewExperiment.of_corpus(corpus, [], settings)
+    stored = sum(Path(urlparse(file).path).stat().st_size for file in experiment.rows.inputFiles())
+    assert stored < reviews * settings.word_vector_size
+
+    dense = split_rows(experiment.stages.transform(corpus), "review_id", settings)
+    expected, found = (
+        Counter(tuple(row.features.toArray()) for row in rows.select("features").collect())
+        for rows in (dense.where("split_name = 'train'"), experiment.training().rows)
+    )
+    assert found == expected
